@@ -13,7 +13,9 @@ from indicator_mart.operators.observations import indicators_side_by_side
 from indicator_mart.sources.scratch import materialize
 
 _FEATURES = ("level", "last_step", "above_recent", "volatility")
-_RECENT_YEARS = 4
+_RECENT_YEARS = 5
+# Coverage behaved differently while programmes were being built up, so old cases count less.
+_HALF_LIFE_YEARS = 4
 # Steps are capped at this many points, so that a slipped decimal point does not dominate.
 _MAX_STEP = 20.0
 _PENALTY = 0.001
@@ -42,7 +44,7 @@ def _cases(fact: DataFrame, indicator: str, drop: float) -> DataFrame:
     series = Window.partitionBy("country_code").orderBy("year")
     year, coverage, level = F.col("year"), F.col("coverage"), F.col("level")
     has_next_year = years_between(year, F.lead(year).over(series)) == 1
-    recent = F.avg(level).over(series.rowsBetween(-_RECENT_YEARS, -1))
+    recent = F.percentile(level, 0.5).over(series.rowsBetween(1 - _RECENT_YEARS, 0))
     return (
         indicators_side_by_side(fact, {"coverage": indicator})
         .withColumn("level", clipped(coverage, 0.0, 100.0))
@@ -59,14 +61,18 @@ def _cases(fact: DataFrame, indicator: str, drop: float) -> DataFrame:
 
 
 def _learn_log_odds(training: DataFrame) -> Column:
-    drops, others = training.agg(F.count_if("dropped"), F.count_if(~F.col("dropped"))).first()
+    dropped = F.col("dropped")
+    drops, others, newest = training.agg(
+        F.count_if(dropped), F.count_if(~dropped), F.max("year")
+    ).first()
     if not (drops and others):
         return F.lit(math.log((drops + 1) / (others + 1)))
     examples = training.select(
         array_to_vector(F.array(*_FEATURES)).alias("features"),
-        F.col("dropped").cast("double").alias("label"),
+        dropped.cast("double").alias("label"),
+        F.pow(0.5, years_between(F.col("year"), F.lit(newest)) / _HALF_LIFE_YEARS).alias("weight"),
     )
-    model = LogisticRegression(regParam=_PENALTY).fit(examples)
+    model = LogisticRegression(regParam=_PENALTY, weightCol="weight").fit(examples)
     terms = (
         F.col(feature) * round(float(coefficient), _COEFFICIENT_PLACES)
         for feature, coefficient in zip(_FEATURES, model.coefficients, strict=True)

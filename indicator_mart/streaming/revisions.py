@@ -156,23 +156,23 @@ def start_group_averages(
     up afresh, with the winning revisions in their place, so no rounding error builds up.
     """
     cell = ["country_code", "year"]
-    sums = [F.count("*").alias("rows"), F.count("value").alias("values"), F.sum("value").alias("sum")]
-    stored = materialize(observations(fact, indicator, TOTAL).groupBy(*cell).agg(*sums), "sums")
+    stored = observations(fact, indicator, TOTAL).groupBy(*cell).agg(_sums(F.lit(True), "stored"))
+    stored = materialize(stored, "stored-sums")
 
     def write(winners: DataFrame, release: Release) -> None:
-        with cached(winners):
-            revised = winners.where("NOT withdrawn").groupBy(*cell).agg(*sums)
-            averages = (
-                stored.join(winners, cell, "left_anti")
-                .union(revised)
-                .join(countries, "country_code")
-                .groupBy("income_group", "year")
-                .agg(
-                    F.try_divide(F.sum("sum"), F.sum("values")).alias("avg_mortality_rate"),
-                    F.sum("rows").alias("country_count"),
-                )
+        averages = (
+            winners.groupBy(*cell)
+            .agg(_sums(~F.col("withdrawn"), "revised"))
+            .join(stored, cell, "full")
+            .withColumn("now", F.coalesce("revised", "stored"))
+            .join(countries, "country_code")
+            .groupBy("income_group", "year")
+            .agg(
+                F.try_divide(F.sum("now.sum"), F.sum("now.values")).alias("avg_mortality_rate"),
+                F.sum("now.rows").alias("country_count"),
             )
-            release.write(_AVERAGES, averages)
+        )
+        release.write(_AVERAGES, averages.where("country_count > 0"))
 
     winning = winning_revisions(observations(revisions, indicator, TOTAL), ["value"])
     return runner.publish_batches(winning, target, "complete", write, every)
@@ -187,6 +187,14 @@ def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     return revisions.select("revision_id", *columns).dropDuplicates(["revision_id"])
 
 
+def _sums(counts: Column, name: str) -> Column:
+    """Aggregate: the number of rows that count, of their values, and the values' sum."""
+    value = F.when(counts, F.col("value"))
+    return F.struct(
+        F.count_if(counts).alias("rows"), F.count(value).alias("values"), F.sum(value).alias("sum")
+    ).alias(name)
+
+
 def _hours(count: int) -> Column:
     return F.make_dt_interval(hours=F.lit(count))
 
