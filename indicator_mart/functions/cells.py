@@ -50,18 +50,21 @@ def unit_label(cell: Column | str) -> Column:
 
 def status_label(cell: Column | str) -> Column:
     """Only the second delimited piece, or the whole cell if there is no delimiter."""
-    second_piece = F.split_part(cell, F.lit(DELIMITER), F.lit(2))
-    return F.when(has_label(cell), second_piece).otherwise(text(cell))
+    return F.substring_index(F.substring_index(text(cell), DELIMITER, 2), DELIMITER, -1)
 
 
 def year(cell: Column | str) -> Column:
     """The year that a period starts with; null if it is unreadable or overflows 32 bits."""
-    return F.regexp_extract(cell, _YEAR, 1).try_cast("int")
+    head = F.substring_index(cell, "-", 1)
+    # Four bytes that cast to 1000 or more are four digits. Nearly all periods start so, and
+    # this test is several times cheaper than the pattern.
+    is_plain = (F.octet_length(head) == 4) & (head.try_cast("int") >= 1000)
+    return F.when(is_plain, head).otherwise(F.regexp_extract(cell, _YEAR, 1)).try_cast("int")
 
 
 def is_number(cell: Column | str) -> Column:
     """Whether the cell is decimal, exponent or infinity text."""
-    return (F.octet_length(text(cell)) > 0) & F.rlike(text(cell), F.lit(_NUMBER))
+    return (F.octet_length(text(cell)) > 0) & F.rlike(cell, F.lit(_NUMBER))
 
 
 def number(cell: Column | str) -> Column:

@@ -12,7 +12,7 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_CELL = r'\G((?:[^",]++|"[^"]*+")*+),'
+_CELL = r'\G((?:"[^"]*+")++|[^,]*+),'
 
 
 def without_byte_order_mark(content: Column) -> Column:

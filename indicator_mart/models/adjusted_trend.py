@@ -14,9 +14,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.models.batches import ship_with_tasks, to_matrix
+from indicator_mart.models.batches import ship_with_tasks, to_matrix, whole_groups
 from indicator_mart.operators.observations import current_totals
 
+_SERIES = ("indicator_code", "country_code")
 _OVERLAPS = """
     indicator_code string, year int, other_year int,
     overlap double, countries bigint, value_sum double, deviation_sum double
@@ -31,10 +32,8 @@ def coverage_adjusted_trend(fact: DataFrame, sweeps: int = 10) -> DataFrame:
     sums = ("overlap", "countries", "value_sum", "deviation_sum")
     return (
         current_totals(fact)
-        .groupBy("indicator_code", "country_code")
-        .agg(F.collect_list(F.struct("year", "value")).alias("series"))
-        .drop("country_code")
-        .sortWithinPartitions("indicator_code")
+        .repartition(*_SERIES)
+        .sortWithinPartitions(*_SERIES)
         .mapInArrow(_overlaps, _OVERLAPS)
         .groupBy("indicator_code", "year", "other_year")
         .agg(*(F.sum(name).alias(name) for name in sums))
@@ -48,9 +47,9 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     A year's own sums ride on the row that pairs it with itself.
     """
-    for batch in batches:
+    for batch in whole_groups(batches, _SERIES):
         for code in pc.unique(batch["indicator_code"]):
-            years, values = to_matrix(batch["series"].filter(pc.equal(batch["indicator_code"], code)))
+            years, values = to_matrix(batch.filter(pc.equal(batch["indicator_code"], code)), "year")
             reported = ~np.isnan(values)
             overlap = reported.T @ (reported / reported.sum(axis=1, keepdims=True))
             deviations = values - np.nanmean(values, axis=1, keepdims=True)

@@ -1,6 +1,8 @@
 """Helpers for the NumPy steps that run inside tasks, on one Arrow batch at a time."""
 
 import sys
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,36 @@ def unpack(lists: pa.Array) -> tuple[np.ndarray, ...]:
     return pc.list_parent_indices(lists).to_numpy(), *fields
 
 
-def to_matrix(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Lay out lists of (key, value) as rows of a matrix, NaN where a row lacks a key.
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by ``keys`` so that no group is split between two.
 
-    Returns the keys in ascending order, one for each column, and the matrix.
+    Adds a column ``group`` that numbers the groups of each batch from 0.
     """
-    keys, values = lists.flatten().flatten()
-    columns = pc.unique(keys).sort()
-    matrix = np.full((len(lists), len(columns)), np.nan)
-    rows = pc.list_parent_indices(lists).to_numpy()
-    matrix[rows, pc.index_in(keys, columns).to_numpy()] = values.to_numpy()
-    return columns, matrix
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        changes = [pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys]
+        group = np.append(0, np.cumsum(reduce(pc.or_, changes)))
+        last_start = np.searchsorted(group, group[-1])
+        unfinished = [rows[last_start:]]
+        if last_start:
+            yield rows[:last_start].append_column("group", group[:last_start])
+    for rows in unfinished:
+        yield rows.append_column("group", np.zeros(len(rows), np.int64))
+
+
+def to_matrix(rows: pa.RecordBatch, across: str) -> tuple[pa.Array, np.ndarray]:
+    """Lay out ``value`` with a row per ``group`` and a column per ``across``, NaN where absent.
+
+    Returns the columns' labels in ascending order, and the matrix.
+    """
+    labels = pc.unique(rows[across]).sort()
+    group = rows["group"].to_numpy()
+    matrix = np.full((group[-1] - group[0] + 1, len(labels)), np.nan)
+    matrix[group - group[0], pc.index_in(rows[across], labels).to_numpy()] = rows["value"]
+    return labels, matrix
 
 
 ship_with_tasks(__name__)

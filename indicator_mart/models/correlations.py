@@ -5,17 +5,20 @@ it to centred moments per pair of indicators, and Spark pools those.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.models.batches import ship_with_tasks, to_matrix
+from indicator_mart.models.batches import ship_with_tasks, to_matrix, whole_groups
 from indicator_mart.operators.observations import current_totals
 from indicator_mart.sources.scratch import materialize
 
 _PAIR = ["indicator_a", "indicator_b"]
+# A spread below this share of the sum of squares has lost four digits or more.
+_CANCELLATION = 1e-4
 _MOMENTS = """
     indicator_a string, indicator_b string, points bigint,
     mean_a double, spread_a double, mean_b double, spread_b double, co_spread double
@@ -32,8 +35,9 @@ def pairwise_correlations(rows: DataFrame, point: Sequence[str], min_points: int
 
     The correlation is null where either indicator is constant over the shared points.
     """
-    points = rows.groupBy(*point).agg(F.collect_list(F.struct("indicator_code", "value")))
-    moments = materialize(points.drop(*point).mapInArrow(_moments, _MOMENTS), "moments")
+    by_point = rows.select(*point, "indicator_code", "value").repartition(*point)
+    moments = by_point.sortWithinPartitions(*point).mapInArrow(partial(_moments, point), _MOMENTS)
+    moments = materialize(moments, "moments")
     weight = F.col("points")
     centres = moments.groupBy(*_PAIR).agg(
         *((F.sum(weight * F.col(f"mean_{s}")) / F.sum(weight)).alias(f"centre_{s}") for s in "ab")
@@ -59,38 +63,41 @@ def pairwise_correlations(rows: DataFrame, point: Sequence[str], min_points: int
     )
 
 
-def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, matrix = to_matrix(batch.column(0))
-        for a in range(len(codes)):
-            rows = matrix[~np.isnan(matrix[:, a])]
-            partners = a + 1 + np.flatnonzero(~np.isnan(rows[:, a + 1 :]).all(axis=0))
-            shared = ~np.isnan(rows[:, partners])
-            mean_a, off_a = _centred(np.broadcast_to(rows[:, [a]], shared.shape), shared)
-            mean_b, off_b = _centred(rows[:, partners], shared)
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "indicator_a": pa.repeat(codes[a], len(partners)),
-                    "indicator_b": codes.take(partners),
-                    "points": shared.sum(axis=0),
-                    "mean_a": mean_a,
-                    "spread_a": (off_a * off_a).sum(axis=0),
-                    "mean_b": mean_b,
-                    "spread_b": (off_b * off_b).sum(axis=0),
-                    "co_spread": (off_a * off_b).sum(axis=0),
-                }
-            )
-
-
-def _centred(values: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each column's mean over its used cells, and their deviations from it (0 elsewhere).
-
-    Measuring from a value of the column keeps both exact when the column is constant.
-    """
-    origin = values[used.argmax(axis=0), np.arange(values.shape[1])]
-    shifted = np.where(used, values - origin, 0)
-    shift = shifted.sum(axis=0) / used.sum(axis=0)
-    return origin + shift, np.where(used, shifted - shift, 0)
+def _moments(point: Sequence[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In each matrix, cell [a, b] is about indicator a over the points that it shares with b."""
+    for batch in whole_groups(batches, point):
+        codes, matrix = to_matrix(batch, "indicator_code")
+        is_present = ~np.isnan(matrix)
+        present, values = is_present.astype(float), np.where(is_present, matrix, 0)
+        points = present.T @ present
+        mean = values.T @ present / np.maximum(points, 1)
+        squares = (values * values).T @ present
+        spread = squares - points * mean * mean
+        co_spread = values.T @ values - points * mean * mean.T
+
+        # Those differences lose their digits where a side barely varies. Such pairs are done
+        # again from one of their own points, which is exact for a constant side.
+        is_flat = (spread <= _CANCELLATION * squares) & (points > 1)
+        for a, b in zip(*np.nonzero(np.triu(is_flat | is_flat.T, 1)), strict=True):
+            shared = matrix[np.ix_(is_present[:, a] & is_present[:, b], [a, b])]
+            centre = shared[0] + (shared - shared[0]).mean(axis=0)
+            deviations = shared - centre
+            mean[a, b], mean[b, a] = centre
+            (spread[a, b], co_spread[a, b]), (_, spread[b, a]) = deviations.T @ deviations
+
+        a, b = np.nonzero(np.triu(points, 1))
+        yield pa.RecordBatch.from_pydict(
+            {
+                "indicator_a": codes.take(a),
+                "indicator_b": codes.take(b),
+                "points": points[a, b].astype(np.int64),
+                "mean_a": mean[a, b],
+                "spread_a": spread[a, b],
+                "mean_b": mean[b, a],
+                "spread_b": spread[b, a],
+                "co_spread": co_spread[a, b],
+            }
+        )
 
 
 ship_with_tasks(__name__)

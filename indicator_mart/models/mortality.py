@@ -160,7 +160,8 @@ def _fit_bins(points: DataFrame, min_years: int, *finer: Column) -> DataFrame:
 
     def add_doubt(doubt: Column, merged: Column) -> Column:
         low, high = (merged[end] - _on_line(merged["point"]["x"]) for end in ("low", "high"))
-        straddles = F.lit(_STRAY_BEYOND).between(low, high) | F.lit(-_STRAY_BEYOND).between(low, high)
+        limit = F.lit(_STRAY_BEYOND)
+        straddles = limit.between(low, high) | (-limit).between(low, high)
         return doubt + F.when(straddles, merged["point"]["weight"] * (high - low)).otherwise(0)
 
     merged_bin = F.when(F.col("low") < F.col("high"), F.struct("point", "low", "high"))

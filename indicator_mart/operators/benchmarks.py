@@ -16,7 +16,7 @@ from indicator_mart.operators.observations import (
     indicators_side_by_side,
     observations,
 )
-from indicator_mart.operators.ordering import value_block, with_running_total
+from indicator_mart.operators.ordering import sort_slice, with_mid_rank
 
 # A value must beat a mean by more than this share of it, which is beyond summation error.
 _MEAN_TOLERANCE = 1e-9
@@ -120,27 +120,17 @@ def top_countries(fact: DataFrame, countries: DataFrame, places: int = 5) -> Dat
 
 
 def domain_percentile_score(fact: DataFrame, indicators: DataFrame) -> DataFrame:
-    """A country's mean percentile over a domain's indicators, which is free of their units.
-
-    Percentiles are worked out once per distinct value, so ties cost nothing.
-    """
+    """A country's mean percentile over a domain's indicators, which is free of their units."""
+    field = ["indicator_code", "year"]
+    sizes = observations(fact, sex=TOTAL).groupBy(*field).count()
+    (largest_field,) = sizes.agg(F.zeroifnull(F.max("count"))).first()
     rows = with_indicator(current_totals(fact), indicators, "domain")
-    position = ["indicator_code", "year", "value"]
-    ranked = with_running_total(
-        rows.groupBy(*position).count(),
-        "count",
-        group=["indicator_code", "year"],
-        order="value",
-        block=value_block("value"),
-    )
-    beaten = F.col("weight_before") + (F.col("count") - 1) / 2
-    percentiles = ranked.where("group_weight > 1").select(
-        *position, (100 * beaten / (F.col("group_weight") - 1)).alias("percentile")
-    )
+    percentile = 100 * F.col("beaten") / (F.col("group_size") - 1)
     return (
-        rows.join(percentiles, position)
+        with_mid_rank(rows, field, largest_field)
+        .where("group_size > 1")
         .groupBy("country_code", "domain", "year")
-        .agg(F.count("*").alias("indicator_count"), F.avg("percentile").alias("mean_percentile"))
+        .agg(F.count("*").alias("indicator_count"), F.avg(percentile).alias("mean_percentile"))
     )
 
 
@@ -148,7 +138,7 @@ def _against_mean(named: DataFrame, averaged: DataFrame) -> DataFrame:
     mean = averaged.agg(F.avg("value")).scalar()
     return (
         named.withColumn("mortality_rate", rounded("value"))
-        .orderBy(F.desc("mortality_rate"), "country_name", "id")
+        .transform(sort_slice, F.desc("mortality_rate"), "country_name")
         .select(
             "country_name",
             "mortality_rate",

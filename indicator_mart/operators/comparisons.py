@@ -1,7 +1,6 @@
 """One indicator compared across countries and years, row by row as it is stored.
 
-Repeated keys give repeated rows, and countries that the dimension lacks are left out. Sorts
-end in the id, which makes them repeatable and lets Spark split a long run of equal keys.
+Repeated keys give repeated rows, and countries that the dimension lacks are left out.
 """
 
 from collections.abc import Sequence
@@ -13,7 +12,7 @@ from indicator_mart.codes import MORTALITY, SNAPSHOT_YEAR, STEP_YEARS, TOTAL, VA
 from indicator_mart.functions.measures import percent_change, rounded
 from indicator_mart.operators.joins import with_country
 from indicator_mart.operators.observations import observations
-from indicator_mart.operators.ordering import id_block, with_neighbour
+from indicator_mart.operators.ordering import id_block, sort_slice, with_neighbour
 
 
 def indicator_series(
@@ -26,7 +25,7 @@ def indicator_series(
 ) -> DataFrame:
     """Each country's values in order of year, for all years or the given ones."""
     rows = with_country(observations(fact, indicator, sex, years), countries, "country_name")
-    listed = rows.orderBy("country_name", "year", "id")
+    listed = sort_slice(rows, "country_name", "year")
     return listed.select("country_name", "year", F.col("value").alias(measure))
 
 
@@ -40,7 +39,7 @@ def indicator_snapshot(
 ) -> DataFrame:
     """The countries in one year, highest value first."""
     rows = with_country(observations(fact, indicator, sex, year), countries, "country_name")
-    ranked = rows.orderBy(F.desc("value"), "country_name", "id")
+    ranked = sort_slice(rows, F.desc("value"), "country_name")
     return ranked.select("country_name", "year", F.col("value").alias(measure))
 
 
@@ -52,7 +51,7 @@ def load_check(
     return snapshot.select("country_name", rounded("value", 1).alias("mortality_rate"))
 
 
-def period_change(
+def period_steps(
     fact: DataFrame,
     countries: DataFrame,
     indicator: str = MORTALITY,
@@ -60,7 +59,7 @@ def period_change(
     sex: str = TOTAL,
     measure: str = "deaths_per_1000_live_births",
 ) -> DataFrame:
-    """Values at the step years, each with the one before it and the change in percent.
+    """Facts at the step years, each with the value before it and the change in percent.
 
     "Before" means the previous row of the country name by year and id, so a missing step
     year is skipped and a repeated one is compared with its own repeat.
@@ -74,10 +73,16 @@ def period_change(
         order=["year", "id"],
         block=["year", id_block("id")],
     )
-    return stepped.orderBy("country_name", "year", "id").select(
+    return stepped.select(
+        "id",
         "country_name",
         "year",
         rounded("value").alias(measure),
         rounded("previous").alias("prev_decade_rate"),
         rounded(percent_change(F.col("value"), F.col("previous"))).alias("pct_change"),
     )
+
+
+def period_change(steps: DataFrame) -> DataFrame:
+    """The rows of ``period_steps`` as a report, by country and year."""
+    return steps.orderBy("country_name", "year", "id").drop("id")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from indicator_mart.errors import BrokenConstraints
+from indicator_mart.functions import bitsets
 from indicator_mart.schemas import Table
 
 
@@ -37,12 +38,7 @@ def require_constraints(rows: DataFrame, table: Table) -> None:
 
 
 def _key_buckets(rows: DataFrame, key: str) -> tuple[Column, Column]:
-    """How to group rows by key, and the aggregate that counts a group's distinct keys.
-
-    Integer keys travel as bits, 64 neighbours to a word, which shrinks the shuffle of a
-    table of dense ids by that factor.
-    """
+    """How to group rows by key, and the aggregate that counts a group's distinct keys."""
     if not isinstance(rows.schema[key].dataType, IntegralType):
         return F.col(key), F.lit(1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(key, F.lit(64)).cast("int"))
-    return F.shiftright(key, 6), F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(1))
+    return bitsets.word_of(key), F.coalesce(F.bit_count(bitsets.word_bits(key)), F.lit(1))

@@ -5,14 +5,14 @@ that the dimension lacks. The fact table is summed up by country code first, so
 dimension is joined to a few rows per country and a dominant country causes no skew.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.codes import TOTAL, VACCINE_COVERAGE
 from indicator_mart.functions.measures import years_between
 from indicator_mart.operators.joins import with_indicator
 from indicator_mart.operators.observations import measured, observations
-from indicator_mart.schemas import NATURAL_KEY, SERIES_KEY
+from indicator_mart.schemas import SERIES_KEY
 
 SPARSE_BELOW = 10
 
@@ -102,11 +102,12 @@ def country_domain_completeness(
     # The domains are a short configured list that does not grow with the data.
     domains = indicators.groupBy("domain").agg(F.count("*").alias("indicators_total"))
     checklist = domains.agg(F.collect_list(F.struct("domain", "indicators_total"))).scalar()
-    expected = countries.withColumn("domains", checklist).select("country_code", F.inline("domains"))
     records = F.col("record_count")
     status = F.when(records == 0, "missing").when(records < threshold, "sparse").otherwise("ok")
     return (
-        expected.join(reported, ["country_code", "domain"], "left")
+        countries.withColumn("domains", checklist)
+        .select("country_code", F.inline("domains"))
+        .join(reported, ["country_code", "domain"], "left")
         .fillna(0, ["record_count", "indicators_reported"])
         .select(*reported.columns, "indicators_total", status.alias("status"))
     )
@@ -133,22 +134,30 @@ def indicator_coverage(
 
 def series_coverage(fact: DataFrame) -> DataFrame:
     """The year span of every series, and the runs of absent years inside it."""
-    series = Window.partitionBy(*SERIES_KEY).orderBy("year")
-    whole_series = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    year, gap = F.col("year"), F.col("gap_after")
-    years = (
-        measured(fact)
-        .groupBy(*NATURAL_KEY)
-        .count()
-        .withColumn("gap_after", years_between(year, F.lead(year).over(series)) - 1)
-        .withColumn("is_longest", (gap > 0) & (gap == F.max(gap).over(whole_series)))
+    # Bounded by the calendar, however many rows a series has.
+    years = F.sort_array(F.collect_set("year"))
+    absent_after = F.transform(
+        "years", lambda year, place: years_between(year, F.get("years", place + 1)) - 1
     )
-    return years.groupBy(*SERIES_KEY).agg(
-        F.min(year).alias("earliest_year"),
-        F.max(year).alias("latest_year"),
-        F.sum("count").alias("record_count"),
-        F.count("*").alias("years_present"),
-        F.count_if(gap > 0).alias("gap_count"),
-        F.coalesce(F.max(gap), F.lit(0)).alias("longest_gap"),
-        F.min(F.when(F.col("is_longest"), year + 1)).alias("longest_gap_start"),
+    longest = F.col("longest_gap")
+    year_before_longest = F.element_at("years", F.array_position("gaps", longest).cast("int"))
+    return (
+        measured(fact)
+        .groupBy(*SERIES_KEY)
+        .agg(
+            F.min("year").alias("earliest_year"),
+            F.max("year").alias("latest_year"),
+            F.count("*").alias("record_count"),
+            years.alias("years"),
+        )
+        .withColumn("gaps", absent_after)
+        .withColumns(
+            {
+                "years_present": F.size("years").cast("bigint"),
+                "gap_count": F.size(F.filter("gaps", lambda gap: gap > 0)).cast("bigint"),
+                "longest_gap": F.zeroifnull(F.array_max("gaps")),
+            }
+        )
+        .withColumn("longest_gap_start", F.when(longest > 0, year_before_longest + 1))
+        .drop("years", "gaps")
     )

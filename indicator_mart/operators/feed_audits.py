@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions import cells
 from indicator_mart.operators import staging
 from indicator_mart.operators.joins import lookup_join, with_indicator
+from indicator_mart.operators.staging import COUNTRY_CELLS, INDICATOR_CELLS
 from indicator_mart.schemas import NATURAL_KEY
 from indicator_mart.sources.scratch import materialize
 
@@ -23,34 +24,32 @@ def indicator_row_counts(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_indicator(counts, catalog, "domain", how="left")
 
 
-def extract_funnel(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """How many rows were read, kept by the allowlist and filtered out."""
-    total = F.coalesce(F.sum("row_count"), F.lit(0))
-    kept = F.coalesce(F.sum(F.when(F.isnotnull("domain"), F.col("row_count"))), F.lit(0))
-    return indicator_row_counts(feed, catalog).agg(
+def extract_funnel(counts: DataFrame) -> DataFrame:
+    """From ``indicator_row_counts``, the rows read, kept by the allowlist and filtered out."""
+    total = F.zeroifnull(F.sum("row_count"))
+    kept = F.zeroifnull(F.sum(F.when(F.isnotnull("domain"), F.col("row_count"))))
+    return counts.agg(
         total.alias("rows_total"), kept.alias("rows_kept"), (total - kept).alias("rows_filtered")
     )
 
 
-def staged_domain_counts(feed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Kept rows per domain, before validation."""
-    return (
-        with_indicator(staging.with_indicator_code(feed), catalog, "domain")
-        .groupBy("domain")
-        .agg(F.count("*").alias("row_count"))
-        .orderBy("domain")
-    )
+def staged_domain_counts(counts: DataFrame) -> DataFrame:
+    """From ``indicator_row_counts``, the kept rows per domain, before validation."""
+    kept = counts.where("domain IS NOT NULL")
+    return kept.groupBy("domain").agg(F.sum("row_count").alias("row_count")).orderBy("domain")
 
 
 def discovered_members(loadable: DataFrame) -> DataFrame:
     """The countries of the feed, each with the feed's exact numbers of countries and indicators."""
-    countries = staging.country_names(loadable)
-    indicators = loadable.select("indicator_code").distinct()
-    return countries.select(
-        "*",
-        countries.agg(F.count("*")).scalar().alias("n_countries"),
-        indicators.agg(F.count("*")).scalar().alias("n_indicators"),
-    ).orderBy("country_code")
+    spelt = materialize(staging.spellings(loadable, COUNTRY_CELLS, ["indicator"]), "spellings")
+
+    def distinct_codes(column: str) -> Column:
+        return spelt.where(F.isnotnull(column)).agg(F.count_distinct(cells.code(column))).scalar()
+
+    countries = staging.country_names(spelt).orderBy("country_code")
+    return countries.withColumns(
+        {"n_countries": distinct_codes("ref_area"), "n_indicators": distinct_codes("indicator")}
+    )
 
 
 def cell_readings(feed: DataFrame, column: str, **readers: Callable[[str], Column]) -> DataFrame:
@@ -82,20 +81,23 @@ def label_conflicts(loadable: DataFrame) -> DataFrame:
     def entry(field: str, code: Column, label: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), code.alias("code"), label.alias("label"))
 
-    entries = F.array(
-        entry("country", cells.code("ref_area"), cells.label("ref_area")),
-        entry("indicator", cells.code("indicator"), cells.label("indicator")),
-        entry("unit", cells.code("indicator"), cells.unit_label("unit_measure")),
+    entries = F.when(
+        F.isnotnull("ref_area"),
+        F.array(entry("country", cells.code("ref_area"), cells.label("ref_area"))),
+    ).otherwise(
+        F.array(
+            entry("indicator", cells.code("indicator"), cells.label("indicator")),
+            entry("unit", cells.code("indicator"), cells.unit_label("unit_measure")),
+        )
     )
     labels = (
-        loadable.groupBy("ref_area", "indicator", "unit_measure")
-        .agg(F.count("*").alias("rows"), F.min("seq").alias("first"), F.max("seq").alias("last"))
-        .select(F.inline(entries), "rows", "first", "last")
+        staging.spellings(loadable, COUNTRY_CELLS, INDICATOR_CELLS)
+        .select("*", F.inline(entries))
         .groupBy("field", "code", "label")
         .agg(
-            F.sum("rows").alias("row_count"),
-            F.min("first").alias("first_seq"),
-            F.max("last").alias("last_seq"),
+            F.sum("row_count").alias("row_count"),
+            F.min("first_seq").alias("first_seq"),
+            F.max("last_seq").alias("last_seq"),
         )
     )
     labels = materialize(labels, "labels")

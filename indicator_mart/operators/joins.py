@@ -1,9 +1,13 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from indicator_mart.sources.tables import inline_table
 
 BROADCAST_LIMIT_SETTING = "spark.indicator_mart.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
@@ -11,6 +15,7 @@ _DEFAULT_BROADCAST_LIMIT = 8 * 1024 * 1024
 # A key is hot if it holds more than one of this many equal shares of the rows, so there
 # are always fewer hot keys than shares.
 _SHARES = 4096
+_HOT_KEY_SAMPLE = 0.01
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
@@ -24,6 +29,11 @@ def fits_broadcast(lookup: DataFrame) -> bool:
     return int(size) <= int(limit)
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """For a join whose keys cannot be hot, and that may therefore fall back to a plain shuffle."""
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -67,18 +77,25 @@ def not_in(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     return unmatched.where(no_members | (no_null_member & F.col(key).isNotNull()))
 
 
+def _hot_keys(rows: DataFrame, keys: list[str]) -> list[tuple[int, int]]:
+    """The hash of each hot key and its number of shares, estimated from a sample.
+
+    The estimate only steers how work is spread. Every row is joined whatever it says.
+    """
+    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("hash"))
+    largest = dict(counts.rollup("hash").count().orderBy(F.desc("count")).take(_SHARES + 1))
+    total = largest.pop(None, 0)
+    shares = {key: math.ceil(count * _SHARES / total) for key, count in largest.items()}
+    return [(key, salts) for key, salts in shares.items() if salts > 1]
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .withColumn("_salts", F.ceil(F.col("count") / rows.agg(F.count("*")).scalar() * _SHARES))
-        .where("_salts > 1")
-        .drop("count")
-    )
+    schema = StructType().add("_key_hash", "long").add("_salts", "integer")
+    hot_keys = F.broadcast(inline_table(rows.sparkSession, _hot_keys(rows, keys), schema))
 
     def with_salts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(hot_keys), "_key_hash", "left").drop("_key_hash")
+        return hashed.join(hot_keys, "_key_hash", "left").drop("_key_hash")
 
     # Salting by input partition also spreads identical rows, and gives a retried task the
     # same salts as its first attempt.

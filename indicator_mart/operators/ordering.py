@@ -7,14 +7,26 @@ border on a table of one or two rows per block. The results are exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from indicator_mart.functions import bitsets
+from indicator_mart.operators.joins import broadcast_if_small, lookup_join
+from indicator_mart.sources.scratch import materialize
+
+GROUP_LIMIT_SETTING = "spark.indicator_mart.groupLimitRows"
+_DEFAULT_GROUP_LIMIT = 200_000
+
 _ID_BLOCK_BITS = 16
 _VALUE_BLOCKS_PER_DOUBLING = 64
 _LOWEST_BINARY_EXPONENT = -1075
 
 
+def fits_one_task(spark: SparkSession, group_rows: int) -> bool:
+    """Whether groups of up to this size are small enough to do without blocks."""
+    return group_rows <= int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
+
+
 def id_block(position: Column | str) -> Column:
     """Blocks of 65,536 consecutive integers, which bounds a block of unique ids."""
     return F.shiftright(position, _ID_BLOCK_BITS)
@@ -27,6 +39,21 @@ def value_block(value: Column | str) -> Column:
     return F.coalesce(block, F.lit(0))
 
 
+def whole(window: WindowSpec) -> WindowSpec:
+    """An ordered window, widened from the rows so far to all rows."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def sort_slice(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort rows that were picked out of the fact table, ties by ``id``.
+
+    The id makes the order repeatable and lets Spark split a long run of equal keys. A sort
+    reads its input twice, first to sample it; shuffling the slice beforehand means that the
+    slice is read twice and not the whole table.
+    """
+    return rows.repartition("id").orderBy(*order, "id")
+
+
 def with_running_total(
     rows: DataFrame, weight: str, *, group: Sequence[str], order: str, block: Column
 ) -> DataFrame:
@@ -37,7 +64,6 @@ def with_running_total(
     """
     blocked = rows.withColumn("_block", block)
     across = Window.partitionBy(*group).orderBy("_block")
-    whole_group = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     brought_forward = (
         blocked.groupBy(*group, "_block")
         .agg(F.sum(weight).alias("_size"))
@@ -45,7 +71,7 @@ def with_running_total(
             *group,
             "_block",
             (F.sum("_size").over(across) - F.col("_size")).alias(weight),
-            F.sum("_size").over(whole_group).alias("_total"),
+            F.sum("_size").over(whole(across)).alias("_total"),
         )
     )
     within = (
@@ -66,18 +92,45 @@ def with_running_total(
     )
 
 
-def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Number the rows 1..N by a unique integer column, which may have gaps."""
-    blocked = rows.withColumn("_ids", id_block(order))
-    offsets = with_running_total(
-        blocked.groupBy("_ids").count(), "count", group=(), order="_ids", block=id_block("_ids")
-    )
-    return (
-        blocked.withColumn("_place", F.row_number().over(Window.partitionBy("_ids").orderBy(order)))
-        .join(offsets.select("_ids", "weight_before"), "_ids")
-        .withColumn(name, F.col("weight_before") + F.col("_place"))
-        .drop("_ids", "_place", "weight_before")
+def with_mid_rank(rows: DataFrame, group: Sequence[str], largest_group: int) -> DataFrame:
+    """Add ``group_size`` and ``beaten``: the rows with a smaller value, and half the other ties.
+
+    Large groups are ranked once per distinct value, so ties cost nothing there either.
+    """
+    if fits_one_task(rows.sparkSession, largest_group):
+        ranking = Window.partitionBy(*group).orderBy("value")
+        beaten = (F.rank().over(ranking) + F.count("*").over(ranking)) / 2 - 1
+        return rows.withColumns({"beaten": beaten, "group_size": F.count("*").over(whole(ranking))})
+    rows, position = materialize(rows, "ranked-rows"), [*group, "value"]
+    ranks = with_running_total(
+        rows.groupBy(*position).count(),
+        "count",
+        group=group,
+        order="value",
+        block=value_block("value"),
+    ).select(
+        *position,
+        (F.col("weight_before") + (F.col("count") - 1) / 2).alias("beaten"),
+        F.col("group_weight").alias("group_size"),
     )
+    return lookup_join(rows, materialize(ranks, "ranks"), position)
+
+
+def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Number the rows 1..N by a unique integer column, which may have gaps.
+
+    A first pass turns that column into a bitset with running counts, from which any row can
+    read off its number. The rows themselves are never sorted by it, and are not shuffled
+    either while the bitset is small enough to broadcast.
+    """
+    in_words = rows.withColumn("_word", bitsets.word_of(order))
+    bits = bitsets.word_bits(order)
+    words = in_words.groupBy("_word").agg(bits.alias("_bits"), F.bit_count(bits).alias("_count"))
+    counted = with_running_total(words, "_count", group=(), order="_word", block=id_block("_word"))
+    index = materialize(counted.select("_word", "_bits", "weight_before"), "row-numbers")
+    number = F.col("weight_before") + bitsets.count_up_to("_bits", order)
+    indexed = in_words.join(broadcast_if_small(index), "_word")
+    return indexed.select(*rows.columns, number.alias(name))
 
 
 def with_neighbour(

@@ -1,12 +1,12 @@
 """Trends in every series of the warehouse.
 
 Repeats are resolved to current values first. A series then has one row per year, so the
-windows and arrays here are bounded by the calendar and not by the volume of reports.
+windows here are bounded by the calendar and not by the volume of reports.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.codes import STEP_YEARS, TOTAL
@@ -18,7 +18,7 @@ from indicator_mart.operators.observations import (
     measured,
     observations,
 )
-from indicator_mart.schemas import NATURAL_KEY, SERIES_KEY
+from indicator_mart.schemas import SERIES_KEY
 from indicator_mart.sources.scratch import materialize
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
@@ -46,14 +46,17 @@ def first_to_last_change(fact: DataFrame) -> DataFrame:
     first, last = F.col("first_value"), F.col("last_value")
     span = years_between(F.col("first_year"), F.col("last_year"))
     yearly = F.when((first > 0) & (last > 0), 100 * (F.pow(last / first, 1 / span) - 1))
+    # Within either year the highest id counts, so the minimum runs over its complement.
+    earliest = F.min(F.struct("year", F.bitwise_not("id"), "value"))
+    latest = F.max(F.struct("year", "id", "value"))
     return (
-        current_values(fact)
+        measured(fact)
         .groupBy(*SERIES_KEY)
         .agg(
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            F.min_by("value", "year").alias("first_value"),
-            F.max_by("value", "year").alias("last_value"),
+            earliest["year"].alias("first_year"),
+            latest["year"].alias("last_year"),
+            earliest["value"].alias("first_value"),
+            latest["value"].alias("last_value"),
         )
         .where("first_year < last_year")
         .withColumns({"pct_change": percent_change(last, first), "annual_pct": yearly})
@@ -98,20 +101,15 @@ def peaks_and_reversals(fact: DataFrame, min_years: int = 3) -> DataFrame:
 
 def outliers(fact: DataFrame, min_years: int = 8, max_score: float = 3.5) -> DataFrame:
     """Values whose modified z-score sets them apart from their series."""
-    median = F.col("series_median")
-    distances = F.transform("points.value", lambda value: F.abs(value - median))
-    score = F.try_divide(_MODIFIED_Z_SCALE * (F.col("value") - median), "series_mad")
+    series = Window.partitionBy(*SERIES_KEY)
+    deviation = F.col("value") - F.col("series_median")
+    median = F.when(F.count("*").over(series) >= min_years, F.median("value").over(series))
     return (
         current_values(fact)
-        .groupBy(*SERIES_KEY)
-        .agg(F.collect_list(F.struct("year", "value")).alias("points"))
-        .where(F.size("points") >= min_years)
-        .withColumn("values", F.sort_array("points.value"))
-        .withColumn("series_median", _middle("values"))
-        .withColumn("distances", F.sort_array(distances))
-        .withColumn("series_mad", _middle("distances"))
-        .select("*", F.inline("points"))
-        .select(*NATURAL_KEY, "value", median, "series_mad", score.alias("score"))
+        .withColumn("series_median", median)
+        .where("series_median IS NOT NULL")
+        .withColumn("series_mad", F.median(F.abs(deviation)).over(series))
+        .withColumn("score", F.try_divide(_MODIFIED_Z_SCALE * deviation, "series_mad"))
         .where(F.abs("score") > max_score)
     )
 
@@ -174,9 +172,3 @@ def _latest(rows: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
     """The year and the given columns of each group's last row by year and id."""
     last = rows.groupBy(*keys).agg(F.max(F.struct("year", "id", *columns)).alias("last"))
     return last.select(*keys, "last.*").drop("id")
-
-
-def _middle(ordered: str) -> Column:
-    """The median of a sorted array that is not empty."""
-    size = F.size(ordered)
-    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2

@@ -12,6 +12,7 @@ from indicator_mart.operators.observations import (
     observations,
     sexes_side_by_side,
 )
+from indicator_mart.operators.ordering import sort_slice
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.scratch import materialize
 
@@ -26,10 +27,9 @@ def breakdown_by_sex(
 ) -> DataFrame:
     """One year's values for each country and each known sex other than the total."""
     parts = observations(fact, indicator, year=year).where(F.col("sex_code") != TOTAL)
-    return (
-        with_country(lookup_join(parts, sexes, "sex_code"), countries, "country_name")
-        .orderBy("country_name", "sex_name", "id")
-        .select("country_name", "sex_name", rounded("value").alias(f"{measure}_{year}"))
+    named = with_country(lookup_join(parts, sexes, "sex_code"), countries, "country_name")
+    return sort_slice(named, "country_name", "sex_name").select(
+        "country_name", "sex_name", rounded("value").alias(f"{measure}_{year}")
     )
 
 

@@ -6,6 +6,9 @@ Repeats, unknown sexes and unreadable numbers are no faults. ``seq`` carries the
 the export, which decides ids and, where a code has several labels, the one that is used.
 """
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,10 @@ from indicator_mart.functions import cells
 from indicator_mart.operators.joins import with_indicator
 from indicator_mart.operators.ordering import with_row_number
 
+# The feed columns that each dimension is read from.
+COUNTRY_CELLS = ("ref_area",)
+INDICATOR_CELLS = ("indicator", "unit_measure")
+
 
 def with_optional_columns(feed: DataFrame) -> DataFrame:
     """Make absent or missing optional cells empty. Fails if a required column is absent."""
@@ -80,20 +87,36 @@ def fact_table(loadable: DataFrame) -> DataFrame:
     return numbered.select(*schemas.FACT.columns)
 
 
-def country_names(loadable: DataFrame) -> DataFrame:
-    """Each country's last name in the export. Only distinct spellings are parsed."""
-    spellings = loadable.groupBy("ref_area").agg(F.max("seq").alias("seq"))
-    return spellings.groupBy(cells.code("ref_area").alias("country_code")).agg(
-        F.max_by(cells.label("ref_area"), "seq").alias("country_name")
+def spellings(loadable: DataFrame, *columns: Sequence[str]) -> DataFrame:
+    """The distinct texts in each given set of columns, with their rows and range of ``seq``.
+
+    One scan serves all sets. The columns of the other sets are null.
+    """
+    return loadable.groupingSets(columns, *chain(*columns)).agg(
+        F.count("*").alias("row_count"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
     )
 
 
-def indicator_labels(loadable: DataFrame) -> DataFrame:
-    """The name and unit on each indicator's first row in the export."""
-    spellings = loadable.groupBy("indicator", "unit_measure").agg(F.min("seq").alias("seq"))
-    return spellings.groupBy(cells.code("indicator").alias("indicator_code")).agg(
-        F.min_by(cells.label("indicator"), "seq").alias("indicator_name"),
-        F.min_by(cells.unit_label("unit_measure"), "seq").alias("unit_of_measure"),
+def country_names(spelt: DataFrame) -> DataFrame:
+    """From ``spellings``, each country's last name in the export."""
+    return (
+        spelt.where("ref_area IS NOT NULL")
+        .groupBy(cells.code("ref_area").alias("country_code"))
+        .agg(F.max_by(cells.label("ref_area"), "last_seq").alias("country_name"))
+    )
+
+
+def indicator_labels(spelt: DataFrame) -> DataFrame:
+    """From ``spellings``, the name and unit on each indicator's first row in the export."""
+    return (
+        spelt.where("indicator IS NOT NULL")
+        .groupBy(cells.code("indicator").alias("indicator_code"))
+        .agg(
+            F.min_by(cells.label("indicator"), "first_seq").alias("indicator_name"),
+            F.min_by(cells.unit_label("unit_measure"), "first_seq").alias("unit_of_measure"),
+        )
     )
 
 
@@ -110,9 +133,9 @@ def with_country_meta(countries: DataFrame, country_meta: DataFrame) -> DataFram
     return joined.select(*countries.columns, *attributes)
 
 
-def country_dimension(loadable: DataFrame, country_meta: DataFrame) -> DataFrame:
-    return with_country_meta(country_names(loadable), country_meta)
+def country_dimension(spelt: DataFrame, country_meta: DataFrame) -> DataFrame:
+    return with_country_meta(country_names(spelt), country_meta)
 
 
-def indicator_dimension(loadable: DataFrame, catalog: DataFrame) -> DataFrame:
-    return with_indicator(indicator_labels(loadable), catalog, "domain")
+def indicator_dimension(spelt: DataFrame, catalog: DataFrame) -> DataFrame:
+    return with_indicator(indicator_labels(spelt), catalog, "domain")

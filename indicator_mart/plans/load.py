@@ -14,6 +14,7 @@ from indicator_mart.schemas import Table
 from indicator_mart.session import run_together
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Release, Target
+from indicator_mart.sources.scratch import materialize
 from indicator_mart.sources.tables import Lookups, Warehouse
 from indicator_mart.sources.views import Views
 
@@ -81,28 +82,21 @@ def load_feed(
     if options.strict:
         _refuse_bad_rows(rejected)
 
-    dimensions = {
-        schemas.DIM_COUNTRY: staging.country_dimension(loadable, lookups.country_meta),
-        schemas.DIM_INDICATOR: staging.indicator_dimension(loadable, lookups.catalog),
-        schemas.DIM_SEX: lookups.sex_codes,
-        schemas.DIM_DOMAIN: lookups.programme_map,
-    }
-    side_outputs = {
-        REJECTED_ROWS: rejected,
-        "extract_funnel": feed_audits.extract_funnel(feed, lookups.catalog),
-        "domain_counts": feed_audits.staged_domain_counts(feed, lookups.catalog),
-    }
     with Target(spark, target).new_release() as release:
         run_together(
             spark,
-            partial(_store_fact, release, staging.fact_table(loadable), options),
-            *(partial(store, release, table, rows) for table, rows in dimensions.items()),
-            *(partial(release.write, name, rows) for name, rows in side_outputs.items()),
+            partial(_store_fact, release, loadable, options),
+            partial(_store_found_dimensions, release, loadable, lookups),
+            partial(store, release, schemas.DIM_SEX, lookups.sex_codes),
+            partial(store, release, schemas.DIM_DOMAIN, lookups.programme_map),
+            partial(release.write, REJECTED_ROWS, rejected),
+            partial(_report_extract, release, feed, lookups.catalog),
             partial(require_constraints, lookups.catalog, schemas.INDICATOR_CATALOG),
             partial(require_constraints, lookups.country_meta, schemas.COUNTRY_META),
         )
         warehouse = Warehouse.of_release(release)
-        release.write("mortality_check", comparisons.load_check(warehouse.fact, warehouse.countries))
+        check = comparisons.load_check(warehouse.fact, warehouse.countries)
+        release.write("mortality_check", check)
 
     views = Views(spark, options.database)
     views.drop(marts.BENCHMARK_VIEW)
@@ -126,13 +120,27 @@ def store(release: Release, table: Table, rows: DataFrame, *partition_by: str) -
     require_constraints(release.read(table.name, table.schema), table)
 
 
-def _store_fact(release: Release, fact: DataFrame, options: LoadOptions) -> None:
+def _store_fact(release: Release, loadable: DataFrame, options: LoadOptions) -> None:
+    fact = staging.fact_table(loadable)
     if options.partition_by_indicator:
-        store(release, schemas.FACT, fact.hint("rebalance", "indicator_code"), "indicator_code")
+        store(release, schemas.FACT, marts.by_indicator(fact), "indicator_code")
     else:
         store(release, schemas.FACT, fact.sortWithinPartitions("indicator_code"))
 
 
+def _store_found_dimensions(release: Release, loadable: DataFrame, lookups: Lookups) -> None:
+    spelt = staging.spellings(loadable, staging.COUNTRY_CELLS, staging.INDICATOR_CELLS)
+    spelt = materialize(spelt, "spellings")
+    store(release, schemas.DIM_COUNTRY, staging.country_dimension(spelt, lookups.country_meta))
+    store(release, schemas.DIM_INDICATOR, staging.indicator_dimension(spelt, lookups.catalog))
+
+
+def _report_extract(release: Release, feed: DataFrame, catalog: DataFrame) -> None:
+    counts = materialize(feed_audits.indicator_row_counts(feed, catalog), "indicator-counts")
+    release.write("extract_funnel", feed_audits.extract_funnel(counts))
+    release.write("domain_counts", feed_audits.staged_domain_counts(counts))
+
+
 def _refuse_bad_rows(rejected: DataFrame) -> None:
     rows_by_reason = dict(rejected.groupBy("reason").count().collect())
     if rows_by_reason:

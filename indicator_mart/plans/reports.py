@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart import codes
+from indicator_mart.functions import cells
 from indicator_mart.operators import benchmarks, comparisons, coverage, integrity, sex_gaps, staging
 from indicator_mart.operators.observations import observations
 from indicator_mart.plans import marts
@@ -63,20 +64,22 @@ def trend_report_from_feed(
 ) -> DataFrame:
     """Publish the trend report, and the rows set aside, without storing a warehouse first."""
     spark = feed.sparkSession
-    loadable = staging.loadable_rows(staging.with_optional_columns(feed), catalog)
+    complete = staging.with_optional_columns(feed)
+    spelt = staging.spellings(staging.loadable_rows(complete, catalog), staging.COUNTRY_CELLS)
+    wanted = staging.loadable_rows(complete.where(cells.code("indicator") == indicator), catalog)
     # Ids only order the rows here, and seq does that without the cost of numbering them.
-    fact = staging.typed_observations(loadable, F.col("seq").alias("id"))
+    fact = staging.typed_observations(wanted, F.col("seq").alias("id"))
     with Target(spark, output).new_release() as release:
 
         def write_report() -> DataFrame:
-            countries = materialize(staging.country_names(loadable), "country-names")
-            report = comparisons.period_change(fact, countries, indicator, years)
+            countries = materialize(staging.country_names(spelt), "country-names")
+            report = comparisons.period_steps(fact, countries, indicator, years)
             release.write(TREND_REPORT, report)
             return release.read(TREND_REPORT, report.schema)
 
         set_aside = partial(release.write, REJECTED_ROWS, staging.rejected_rows(feed, catalog))
         published, _ = run_together(spark, write_report, set_aside)
-    return published.orderBy("country_name", "year")
+    return comparisons.period_change(published)
 
 
 def _reports(
@@ -106,7 +109,9 @@ def _reports(
         "indicator_series": lambda: comparisons.indicator_series(*on_vaccine),
         "indicator_snapshot": lambda: comparisons.indicator_snapshot(*on_vaccine, year),
         "indicator_at_years": lambda: comparisons.indicator_series(*on_vaccine, steps),
-        TREND_REPORT: lambda: comparisons.period_change(*on_mortality, steps),
+        TREND_REPORT: lambda: comparisons.period_change(
+            comparisons.period_steps(*on_mortality, steps)
+        ),
         "breakdown_by_sex": lambda: sex_gaps.breakdown_by_sex(
             headline, countries, sexes, mortality, year
         ),

@@ -52,7 +52,7 @@ INDICATOR_AT_YEARS_SQL = f"{INDICATOR_SERIES_SQL} AND year IN {sql.STEP_YEARS}"
 def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Under-five mortality at ten-year steps, with the previous rate and the change."""
     data = DataFolder(spark, data_dir)
-    return comparisons.period_change(data.fact, data.countries)
+    return comparisons.period_change(comparisons.period_steps(data.fact, data.countries))
 
 
 PERIOD_CHANGE_SQL = sql.trend_report("stored_fact", "stored_country")

@@ -159,7 +159,8 @@ SERIES_COVERAGE_SQL = f"""
            count(*) FILTER (gap > 0) AS gap_count, greatest(max(gap), 0) AS longest_gap,
            first(year ORDER BY gap DESC, year) FILTER (gap > 0) + 1 AS longest_gap_start
     FROM (
-        SELECT *, lead(year::BIGINT) OVER (PARTITION BY {sql.SERIES} ORDER BY year) - year - 1 AS gap
+        SELECT *,
+               lead(year::BIGINT) OVER (PARTITION BY {sql.SERIES} ORDER BY year) - year - 1 AS gap
         FROM stored_fact WHERE isfinite(value)
     )
     GROUP BY {sql.SERIES}

@@ -110,13 +110,15 @@ FEED_INDICATOR_DOMAINS_SQL = f"""
 def builtin_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed rows per domain that a load would keep under the built-in lookups."""
     feed = DataFolder(spark, data_dir).feed
-    return feed_audits.staged_domain_counts(feed, default_lookups(spark).catalog)
+    counts = feed_audits.indicator_row_counts(feed, default_lookups(spark).catalog)
+    return feed_audits.staged_domain_counts(counts)
 
 
 def last_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that a load gives each country: the last one in the export."""
     data = DataFolder(spark, data_dir)
-    return staging.country_names(staging.loadable_rows(data.feed, data.catalog))
+    loadable = staging.loadable_rows(data.feed, data.catalog)
+    return staging.country_names(staging.spellings(loadable, staging.COUNTRY_CELLS))
 
 
 LAST_COUNTRY_NAMES_SQL = f"SELECT * FROM {sql.FEED_COUNTRIES}"
@@ -125,7 +127,8 @@ LAST_COUNTRY_NAMES_SQL = f"SELECT * FROM {sql.FEED_COUNTRIES}"
 def first_indicator_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and unit that a load gives each indicator: the first ones in the export."""
     data = DataFolder(spark, data_dir)
-    return staging.indicator_labels(staging.loadable_rows(data.feed, data.catalog))
+    loadable = staging.loadable_rows(data.feed, data.catalog)
+    return staging.indicator_labels(staging.spellings(loadable, staging.INDICATOR_CELLS))
 
 
 FIRST_INDICATOR_LABELS_SQL = f"SELECT * EXCLUDE (domain) FROM {sql.FEED_INDICATORS}"

@@ -11,7 +11,7 @@ from indicator_mart.sources.tables import DataFolder
 def extract_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many feed rows were read, kept by the indicator allowlist and filtered out."""
     data = DataFolder(spark, data_dir)
-    return feed_audits.extract_funnel(data.feed, data.catalog)
+    return feed_audits.extract_funnel(feed_audits.indicator_row_counts(data.feed, data.catalog))
 
 
 EXTRACT_FUNNEL_SQL = f"""
@@ -37,7 +37,8 @@ DISCOVERED_MEMBERS_SQL = f"""
 def staged_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept feed rows per domain."""
     data = DataFolder(spark, data_dir)
-    return feed_audits.staged_domain_counts(data.feed, data.catalog)
+    counts = feed_audits.indicator_row_counts(data.feed, data.catalog)
+    return feed_audits.staged_domain_counts(counts)
 
 
 STAGED_DOMAIN_COUNTS_SQL = f"SELECT domain, count(*) AS row_count FROM {sql.KEPT} GROUP BY ALL"

@@ -42,7 +42,8 @@ def build_dim_country(spark: SparkSession, data_dir: str, target: str | None = N
     """Publish the feed's countries with their last name, region and income group."""
     data = DataFolder(spark, data_dir)
     loadable = staging.loadable_rows(data.feed, data.catalog)
-    countries = staging.country_dimension(loadable, data.country_meta)
+    spelt = staging.spellings(loadable, staging.COUNTRY_CELLS)
+    countries = staging.country_dimension(spelt, data.country_meta)
     return publish(DIM_COUNTRY.name, DIM_COUNTRY.conform(countries), target)
 
 
@@ -53,7 +54,8 @@ def build_dim_indicator(spark: SparkSession, data_dir: str, target: str | None =
     """Publish the feed's indicators with their first name and unit, and their domain."""
     data = DataFolder(spark, data_dir)
     loadable = staging.loadable_rows(data.feed, data.catalog)
-    indicators = staging.indicator_dimension(loadable, data.catalog)
+    spelt = staging.spellings(loadable, staging.INDICATOR_CELLS)
+    indicators = staging.indicator_dimension(spelt, data.catalog)
     return publish(DIM_INDICATOR.name, DIM_INDICATOR.conform(indicators), target)
 
 

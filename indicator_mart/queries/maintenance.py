@@ -15,7 +15,8 @@ _OBSERVATION = f"{sql.KEY}, value, lower_bound, upper_bound, data_source, obs_st
 
 def adopt_warehouse(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish a checked copy of the five stored tables, and count what was written."""
-    copy = maintenance.adopt_warehouse(DataFolder(spark, data_dir), target_or_scratch(spark, target))
+    data = DataFolder(spark, data_dir)
+    copy = maintenance.adopt_warehouse(data, target_or_scratch(spark, target))
     return integrity.row_counts(copy.tables())
 
 
@@ -95,7 +96,8 @@ def merge_dim_country(spark: SparkSession, data_dir: str, target: str | None = N
     """Publish the country dimension with the feed's countries upserted, marking each change."""
     data = DataFolder(spark, data_dir)
     loadable = staging.loadable_rows(data.feed, data.catalog)
-    incoming = staging.country_dimension(loadable, data.country_meta)
+    spelt = staging.spellings(loadable, staging.COUNTRY_CELLS)
+    incoming = staging.country_dimension(spelt, data.country_meta)
     return publish(DIM_COUNTRY.name, revisions.merge_countries(data.countries, incoming), target)
 
 

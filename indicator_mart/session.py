@@ -11,20 +11,35 @@ Result = TypeVar("Result")
 
 _PARALLEL_JOBS = 8
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every Column costs more than planning most queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Applied only where the cluster or the caller has not chosen otherwise.
+_SQL_DEFAULTS = {
+    # Indicator tables compress so well that a few megabytes are work for several cores.
+    "spark.sql.files.openCostInBytes": "512k",
+    # The state of the revision streams outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Results never depend on these settings; any session will do."""
-    builder = SparkSession.builder.appName("indicator-mart").config(
-        map={
-            "spark.ui.enabled": "false",
-            # Recording a call site for every Column costs more than planning most queries.
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("indicator-mart")
+    builder = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in _SQL_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

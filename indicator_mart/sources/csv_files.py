@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from indicator_mart.errors import MissingColumns
 from indicator_mart.functions import cells, csv_text
 from indicator_mart.operators.joins import lookup_join
+from indicator_mart.operators.ordering import whole
 from indicator_mart.schemas import FEED_HEADERS, OPTIONAL_HEADERS, REQUIRED_HEADERS
 from indicator_mart.sources.scratch import materialize
 from indicator_mart.sources.tables import inline_table
@@ -52,10 +53,10 @@ def records_of_folder(
     file's id is a hash of its path, and so stays the same from run to run.
     """
     name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    whole = spark.read.text(path, wholetext=True)
-    small = whole.where(size <= whole_file_bytes).select(*_identify(name), "value")
+    texts = spark.read.text(path, wholetext=True)
+    small = texts.where(size <= whole_file_bytes).select(*_identify(name), "value")
     # Scans pass over files of no bytes, which only the listing shows.
-    listing = inline_table(spark, zip(whole.inputFiles()), StructType().add("path", "string"))
+    listing = inline_table(spark, zip(texts.inputFiles()), StructType().add("path", "string"))
     scanned = spark.read.format("binaryFile").load(path).select(*_identify(name))
     empty = listing.select(*_identify(F.col("path"))).join(scanned, list(_FILE), "left_anti")
     contents = small.unionByName(empty, allowMissingColumns=True)
@@ -175,7 +176,8 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     )
     records = numbered.where(~is_piece).select(*_FILE, "record_no", text).union(rejoined)
     layouts = _with_layout(records.where("record_no = 0"), F.col("record"))
-    return lookup_join(records, materialize(layouts.select("file_id", *_LAYOUT), "layouts"), "file_id")
+    layouts = materialize(layouts.select("file_id", *_LAYOUT), "csv-layouts")
+    return lookup_join(records, layouts, "file_id")
 
 
 def _number_records(lines: DataFrame) -> DataFrame:
@@ -201,9 +203,8 @@ def _number_records(lines: DataFrame) -> DataFrame:
     )
 
     in_file = Window.partitionBy("file_id").orderBy("block")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     unclosed = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
-    block_quoted = F.when(F.sum("quotes").over(whole_file) % 2 == 1, unclosed).otherwise(
+    block_quoted = F.when(F.sum("quotes").over(whole(in_file)) % 2 == 1, unclosed).otherwise(
         (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
     )
     begun = F.when(F.col("block_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))

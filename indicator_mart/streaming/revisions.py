@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indicator_mart.codes import FEMALE, MALE, MORTALITY, TOTAL
 from indicator_mart.functions.measures import percent_change
-from indicator_mart.operators.joins import lookup_join
+from indicator_mart.operators.joins import fits_broadcast, lookup_join
 from indicator_mart.operators.observations import TOTAL_KEY, current_values, measured, observations
 from indicator_mart.operators.revisions import has_complete_key, winning_revisions
 from indicator_mart.schemas import NATURAL_KEY
@@ -93,10 +93,15 @@ def start_alerts(
     value, stored = F.col("value"), F.col("stored_value")
 
     def write(batch: DataFrame, release: Release) -> None:
-        with cached(batch), cached(batch.select(*NATURAL_KEY).distinct()) as keys:
-            revised = current_values(lookup_join(fact, keys, NATURAL_KEY, "left_semi"))
+        key_hash = F.xxhash64(*NATURAL_KEY)
+        with cached(batch), cached(batch.select(key_hash.alias("revised_key"))) as hashes:
+            candidates = fact
+            if fits_broadcast(hashes):
+                is_revised = key_hash == F.col("revised_key")
+                candidates = fact.join(F.broadcast(hashes), is_revised, "left_semi")
             alerts = (
-                revised.withColumnRenamed("value", "stored_value")
+                current_values(candidates)
+                .withColumnRenamed("value", "stored_value")
                 .join(batch, list(NATURAL_KEY))
                 .where(F.abs(value - stored) > F.abs(stored) * min_move)
                 .select("revision_id", *NATURAL_KEY, stored, value)
@@ -119,13 +124,12 @@ def start_sex_gaps(revisions: DataFrame, target: str, every: str | None = None)
     and the neighbouring hours, however often its observation is revised.
     """
     published = revisions.where(has_complete_key() & ~F.col("withdrawn"))
+    figures = ("issued_at", "value")
 
     def side(prefix: str, sex: str, hours: Column) -> DataFrame:
-        return _once(observations(published, sex=sex), *TOTAL_KEY, "issued_at", "value").select(
-            *TOTAL_KEY,
-            hours.alias("hour"),
-            *(F.col(name).alias(f"{prefix}_{name}") for name in ("revision_id", "issued_at", "value")),
-        )
+        own = (F.col(name).alias(f"{prefix}_{name}") for name in ("revision_id", *figures))
+        distinct = _once(observations(published, sex=sex), *TOTAL_KEY, *figures)
+        return distinct.select(*TOTAL_KEY, hours.alias("hour"), *own)
 
     hour = F.unix_date(F.to_date("issued_at")) * 24 + F.hour("issued_at")
     male = side("male", MALE, F.explode(F.sequence(hour - 1, hour + 1)))

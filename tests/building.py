@@ -16,7 +16,8 @@ from indicator_mart.sources.tables import inline_table
 def table_of(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
     """Rows without a key are numbered from 1, and other absent columns are null."""
     numbered = ({table.key: number, **row} for number, row in enumerate(rows, start=1))
-    return inline_table(spark, [tuple(map(row.get, table.columns)) for row in numbered], table.schema)
+    cells = [tuple(map(row.get, table.columns)) for row in numbered]
+    return inline_table(spark, cells, table.schema)
 
 
 def observation(country="A", value=1.0, year=2024, sex=TOTAL, indicator=MORTALITY, **more) -> dict:

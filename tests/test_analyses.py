@@ -83,7 +83,8 @@ def test_period_change_skips_missing_steps_and_survives_zero(spark):
     rows = [("A", 100, 1994), ("A", 0, 2014), ("A", 5, 2024), ("A", 7, 2020)]
     rows += [("KHM", 117.98, 1994), ("KHM", 18.41, 2024)]
     fact = fact_of(spark, (observation(*row) for row in rows))
-    assert rows_of(comparisons.period_change(fact, countries_of(spark, "A", "KHM"))) == [
+    steps = comparisons.period_steps(fact, countries_of(spark, "A", "KHM"))
+    assert rows_of(comparisons.period_change(steps)) == [
         ("A", 1994, 100, None, None),
         ("A", 2014, 0, 100, -100),
         ("A", 2024, 5, 0, None),
@@ -106,8 +107,9 @@ def test_striped_pairing_yields_every_pair_once(spark):
     males, females = range(100, 131), range(17)
     rows = [observation(value=value, sex="M") for value in males]
     rows += [observation(value=value, sex="F") for value in females]
-    pairs = sex_gaps.gap_row_pairs(fact_of(spark, rows), countries_of(spark, "A"), rows_per_stripe=4)
-    assert_same_rows(pairs, [("A", float(f), float(m), float(m - f)) for m in males for f in females])
+    fact, countries = fact_of(spark, rows), countries_of(spark, "A")
+    expected = [("A", float(f), float(m), float(m - f)) for m in males for f in females]
+    assert_same_rows(sex_gaps.gap_row_pairs(fact, countries, rows_per_stripe=4), expected)
 
 
 def test_sparse_means_strictly_below_the_threshold(spark):

@@ -22,8 +22,8 @@ READINGS = {
         "-44": -44,
         "2147483647": 2147483647,
         **dict.fromkeys(["", None, "2000Q1", "2000.0", "2000/01", "FY2000", "-44-01", "+-1"]),
-        **dict.fromkeys(["2147483648", "20 00", "2_000", "٢٠٠٠", "2000\xa0", "\x002000", "200\x7f"]),
-        **dict.fromkeys(["-", "+", "1e3", "1.0", "200.", "\x1c200", "2000\x85"]),
+        **dict.fromkeys(["2147483648", "20 00", "2_000", "٢٠٠٠", "2000\xa0", "\x002000"]),
+        **dict.fromkeys(["-", "+", "1e3", "1.0", "200.", "\x1c200", "200\x7f", "2000\x85"]),
     },
     cells.number: {
         "1.5": 1.5,

@@ -141,8 +141,9 @@ def test_the_trend_report_replaces_its_predecessor_and_sets_bad_rows_aside(spark
     feed = feed_of(spark, feed_row(obs_value="9"), feed_row(ref_area=None))
     reports.trend_report_from_feed(feed, lookups.catalog, target)
     release = Target(spark, target).current()
-    assert rows_of(release.read(reports.TREND_REPORT)) == [("Thailand", 2024, 9.0, None, None)]
-    assert rows_of(release.read(load.REJECTED_ROWS).select("seq", "reason")) == [(2, "country_label")]
+    assert rows_of(release.read(reports.TREND_REPORT)) == [(1, "Thailand", 2024, 9.0, None, None)]
+    rejected = release.read(load.REJECTED_ROWS)
+    assert rows_of(rejected.select("seq", "reason")) == [(2, "country_label")]
 
 
 def test_the_built_in_lookups_agree_with_each_other(lookups):

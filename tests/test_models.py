@@ -220,7 +220,8 @@ def test_imputation_beats_the_indicator_mean_on_held_out_series(spark, medium_di
     is_hidden = F.pmod(F.xxhash64(*pair), F.lit(8)) == 0
     levels = imputation.recent_levels(data.fact, data.indicators)
     naive = levels.where(~is_hidden).groupBy("indicator_code").agg(F.median("level").alias("naive"))
-    estimated = imputation.impute_missing(data.fact.where(~is_hidden), data.countries, data.indicators)
+    visible = data.fact.where(~is_hidden)
+    estimated = imputation.impute_missing(visible, data.countries, data.indicators)
     compared = estimated.join(levels, pair).join(naive, "indicator_code")
     level, estimate, naive = np.array(rows_of(compared.select("level", "estimate", "naive"))).T
     assert len(level) > 200

@@ -29,7 +29,8 @@ def test_row_numbers_follow_the_order_across_blocks(rows):
 @pytest.mark.parametrize("block_bits", [0, 3, 40])
 def test_neighbours_are_found_across_blocks(rows, following, block_bits):
     shift = F.lead if following else F.lag
-    plain = rows.withColumn("next_to", shift("value").over(Window.partitionBy("team").orderBy("id")))
+    team = Window.partitionBy("team").orderBy("id")
+    plain = rows.withColumn("next_to", shift("value").over(team))
     blockwise = ordering.with_neighbour(
         rows,
         "value",

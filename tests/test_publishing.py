@@ -35,7 +35,8 @@ def test_a_view_keeps_its_definition_and_follows_its_tables(own_session, tmp_pat
 
 
 def test_one_session_can_benchmark_two_warehouses(own_session, small_dir, awkward_dir):
-    results = {path: analyses.benchmark_view(own_session, path) for path in (small_dir, awkward_dir)}
+    folders = (small_dir, awkward_dir)
+    results = {folder: analyses.benchmark_view(own_session, folder) for folder in folders}
     for folder, result in results.items():
         assert_matches_sql(result, folder, analyses.BENCHMARK_VIEW_SQL)
 
@@ -94,7 +95,7 @@ def test_revising_twice_changes_no_observation(own_session, awkward_dir, target)
 
 
 def test_revisions_without_a_complete_key_are_set_aside(spark, target):
-    sent = {"issued_at": datetime(2025, 1, 1), "received_at": datetime(2025, 1, 2), "withdrawn": False}
+    sent = dict(issued_at=datetime(2025, 1, 1), received_at=datetime(2025, 1, 2), withdrawn=False)
     log = table_of(spark, schemas.REVISIONS, [observation(None, **sent), observation("B", **sent)])
     merged = maintenance.publish_merged_fact(fact_of(spark, [observation("A")]), log, target)
     assert_same_rows(merged.select("change", "country_code"), [("kept", "A"), ("inserted", "B")])

@@ -6,17 +6,22 @@ import pytest
 
 from indicator_mart import queries
 from indicator_mart.operators.joins import BROADCAST_LIMIT_SETTING
+from indicator_mart.operators.ordering import GROUP_LIMIT_SETTING
 from tests.comparing import assert_matches_sql
 
 QUERIES = queries.available()
 
-# Joins take the paths that they would with dimensions too large to broadcast.
-_NO_BROADCAST = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Operators take the paths that they would with vast dimensions and groups.
+_AS_IF_VAST = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    GROUP_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 SCENARIOS = {
     "realistic": ("small_dir", {}),
     "awkward": ("awkward_dir", {}),
-    "awkward-unbroadcast": ("awkward_dir", _NO_BROADCAST),
+    "vast": ("awkward_dir", _AS_IF_VAST),
     "empty": ("empty_dir", {}),
 }
 

@@ -4,7 +4,6 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from indicator_mart.operators import sketches
 from indicator_mart.queries import estimates
@@ -87,7 +86,8 @@ def test_the_sample_is_full_weighted_and_repeatable(spark, folder):
     fact = DataFolder(spark, folder).fact
     sizes = dict(fact.groupBy("indicator_code").count().collect())
     sample = estimates.audit_sample(spark, folder).collect()
-    assert Counter(row.indicator_code for row in sample) == {c: min(50, n) for c, n in sizes.items()}
+    drawn = Counter(row.indicator_code for row in sample)
+    assert drawn == {code: min(50, size) for code, size in sizes.items()}
     assert len({row.id for row in sample}) == len(sample)
     assert all(row.stratum_rows == sizes[row.indicator_code] for row in sample)
     assert sum(row.weight for row in sample) == pytest.approx(sum(sizes.values()))
@@ -98,5 +98,5 @@ def test_the_sample_favours_no_part_of_a_stratum(spark, medium_dir):
     large = "SELECT indicator_code, median(id) FROM stored_fact GROUP BY 1 HAVING count(*) >= 100"
     medians = dict(run_sql(medium_dir, large))
     sample = estimates.audit_sample(spark, medium_dir).collect()
-    early = [row.id <= medians[row.indicator_code] for row in sample if row.indicator_code in medians]
+    early = [row_id <= medians[code] for row_id, _, code, *_ in sample if code in medians]
     assert sum(early) / len(early) == pytest.approx(0.5, abs=0.04)
