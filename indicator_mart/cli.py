@@ -50,7 +50,7 @@ def _load_files(args: argparse.Namespace) -> None:
 def _revise(args: argparse.Namespace) -> None:
     """Apply a Parquet table of corrections and withdrawals to a warehouse."""
     spark = _session()
-    revisions = read_parquet(spark, [args.revisions], schemas.REVISIONS.schema)
+    revisions = read_parquet(spark, args.revisions, schemas.REVISIONS.schema)
     current = Warehouse.published(spark, args.warehouse)
     revised = maintenance.revise_warehouse(current, revisions, args.warehouse, args.database)
     _show("tables", row_counts(revised.tables()), args)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.models.batches import ship_with_tasks, to_matrix, whole_groups
+from indicator_mart.operators.joins import lookup_join
 from indicator_mart.operators.observations import current_totals
 from indicator_mart.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ def pairwise_correlations(rows: DataFrame, point: Sequence[str], min_points: int
         * F.sqrt(F.sum(F.col("spread_b") + weight * off_b * off_b)),
     )
     return (
-        moments.join(centres, _PAIR)
+        lookup_join(moments, materialize(centres, "centres"), _PAIR)
         .groupBy(*_PAIR)
         .agg(
             F.sum(weight).alias("point_count"),

@@ -1,14 +1,11 @@
-"""Where each country stands against the others.
-
-A group's mean is aggregated and then attached to the rows, as a scalar or through a join.
-A window would do the same by moving the whole group to one task.
-"""
+"""Where each country stands against the others."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.codes import BIRTHS, MORTALITY, SNAPSHOT_YEAR, TOTAL
 from indicator_mart.functions.measures import rounded, standing
+from indicator_mart.operators.groups import with_group_mean, with_mid_rank
 from indicator_mart.operators.joins import with_country, with_indicator
 from indicator_mart.operators.observations import (
     TOTAL_KEY,
@@ -16,7 +13,7 @@ from indicator_mart.operators.observations import (
     indicators_side_by_side,
     observations,
 )
-from indicator_mart.operators.ordering import sort_slice, with_mid_rank
+from indicator_mart.operators.ordering import sort_slice
 
 # A value must beat a mean by more than this share of it, which is beyond summation error.
 _MEAN_TOLERANCE = 1e-9
@@ -82,20 +79,17 @@ def against_known_countries(
 
 def against_own_region(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Label every current total against its region's mean for that indicator and year."""
-    # Inside a struct, null regions are equal to each other in a join.
-    rows = (
-        current_totals(fact)
-        .join(countries.select("country_code", "region"), "country_code")
-        .withColumn("peers", F.struct("region"))
-    )
-    peer_group = ["indicator_code", "year", "peers"]
-    means = rows.groupBy(*peer_group).agg(
-        F.count("*").alias("peer_count"), F.avg("value").alias("regional_avg")
-    )
-    mean = F.col("regional_avg")
-    status = standing(F.col("value") - mean > F.abs(mean) * _MEAN_TOLERANCE).alias("status")
-    return rows.join(means, peer_group).select(
-        *TOTAL_KEY, "region", "value", "peer_count", mean, status
+    rows = current_totals(fact).join(countries.select("country_code", "region"), "country_code")
+    # A region has at most one value per country.
+    compared = with_group_mean(rows, ["indicator_code", "year", "region"], countries.count())
+    mean = F.col("group_mean")
+    return compared.select(
+        *TOTAL_KEY,
+        "region",
+        "value",
+        F.col("group_size").alias("peer_count"),
+        mean.alias("regional_avg"),
+        standing(F.col("value") - mean > F.abs(mean) * _MEAN_TOLERANCE).alias("status"),
     )
 
 
@@ -135,6 +129,7 @@ def domain_percentile_score(fact: DataFrame, indicators: DataFrame) -> DataFrame
 
 
 def _against_mean(named: DataFrame, averaged: DataFrame) -> DataFrame:
+    """The mean is a scalar subquery, since a window over all rows would run in one task."""
     mean = averaged.agg(F.avg("value")).scalar()
     return (
         named.withColumn("mortality_rate", rounded("value"))

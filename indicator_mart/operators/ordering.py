@@ -1,4 +1,4 @@
-"""Row numbers, neighbours and ranks within groups that may be too large for one task.
+"""Running totals, row numbers and neighbours in groups that may be too large for one task.
 
 A plain window sends a whole group to one task. These operators cut the ordering into
 consecutive blocks, run the window inside each block, and settle what crosses a block's
@@ -7,26 +7,18 @@ border on a table of one or two rows per block. The results are exact.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from indicator_mart.functions import bitsets
-from indicator_mart.operators.joins import broadcast_if_small, lookup_join
+from indicator_mart.operators.joins import broadcast_if_small
 from indicator_mart.sources.scratch import materialize
 
-GROUP_LIMIT_SETTING = "spark.indicator_mart.groupLimitRows"
-_DEFAULT_GROUP_LIMIT = 200_000
-
 _ID_BLOCK_BITS = 16
 _VALUE_BLOCKS_PER_DOUBLING = 64
 _LOWEST_BINARY_EXPONENT = -1075
 
 
-def fits_one_task(spark: SparkSession, group_rows: int) -> bool:
-    """Whether groups of up to this size are small enough to do without blocks."""
-    return group_rows <= int(spark.conf.get(GROUP_LIMIT_SETTING, str(_DEFAULT_GROUP_LIMIT)))
-
-
 def id_block(position: Column | str) -> Column:
     """Blocks of 65,536 consecutive integers, which bounds a block of unique ids."""
     return F.shiftright(position, _ID_BLOCK_BITS)
@@ -92,30 +84,6 @@ def with_running_total(
     )
 
 
-def with_mid_rank(rows: DataFrame, group: Sequence[str], largest_group: int) -> DataFrame:
-    """Add ``group_size`` and ``beaten``: the rows with a smaller value, and half the other ties.
-
-    Large groups are ranked once per distinct value, so ties cost nothing there either.
-    """
-    if fits_one_task(rows.sparkSession, largest_group):
-        ranking = Window.partitionBy(*group).orderBy("value")
-        beaten = (F.rank().over(ranking) + F.count("*").over(ranking)) / 2 - 1
-        return rows.withColumns({"beaten": beaten, "group_size": F.count("*").over(whole(ranking))})
-    rows, position = materialize(rows, "ranked-rows"), [*group, "value"]
-    ranks = with_running_total(
-        rows.groupBy(*position).count(),
-        "count",
-        group=group,
-        order="value",
-        block=value_block("value"),
-    ).select(
-        *position,
-        (F.col("weight_before") + (F.col("count") - 1) / 2).alias("beaten"),
-        F.col("group_weight").alias("group_size"),
-    )
-    return lookup_join(rows, materialize(ranks, "ranks"), position)
-
-
 def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
     """Number the rows 1..N by a unique integer column, which may have gaps.
 

@@ -90,6 +90,12 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(changes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+    """Resolve a log of whole-row changes to each key's row with the highest version."""
+    others = [column for column in changes.columns if column not in key]
+    return changes.groupBy(*key).agg(*(F.max_by(name, version).alias(name) for name in others))
+
+
 def merge_countries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Upsert a country dimension, keeping the countries that the incoming one lacks."""
 

@@ -61,8 +61,8 @@ def loadable_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def rejected_rows(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The kept rows that cannot be loaded, with all their cells and the ``reason``."""
-    judged = kept_rows(feed, catalog).select(*feed.columns, fault().alias("reason"))
-    return judged.where("reason IS NOT NULL")
+    checked = kept_rows(feed, catalog).select(*feed.columns, fault().alias("reason"))
+    return checked.where("reason IS NOT NULL")
 
 
 def typed_observations(loadable: DataFrame, *carried: Column | str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions import cells
 from indicator_mart.operators import staging
 from indicator_mart.operators.joins import with_indicator
+from indicator_mart.operators.revisions import latest_versions
 from indicator_mart.schemas import FACT
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Target
@@ -18,7 +19,7 @@ from indicator_mart.sources.releases import Target
 _LEDGER = "file_ledger"
 
 
-def judge_files(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def file_verdicts(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """One verdict per file: 'loaded', or 'missing_header' or 'bad_row' with the ``reason``."""
     is_read = csv_files.has_required_headers() & (F.col("record_no") > 0)
     is_kept = is_read & F.isnotnull("domain")
@@ -58,7 +59,7 @@ def load_downloads(records: DataFrame, catalog: DataFrame, target: str) -> DataF
     if folder.releases():
         records = records.join(_loaded(folder.read_appended(_LEDGER)), "file_id", "left_anti")
     with folder.new_release() as release:
-        verdicts = judge_files(records, catalog).withColumn("run", F.lit(release.number))
+        verdicts = file_verdicts(records, catalog).withColumn("run", F.lit(release.number))
         release.write(_LEDGER, verdicts)
         accepted = _loaded(release.read(_LEDGER, verdicts.schema))
         rows = csv_files.scan(records.join(accepted, "file_id", "left_semi"))
@@ -69,7 +70,8 @@ def load_downloads(records: DataFrame, catalog: DataFrame, target: str) -> DataF
 
 def read_ledger(spark: SparkSession, target: str) -> DataFrame:
     """The latest verdict on every file that any run has seen."""
-    return Target(spark, target).read_upserted(_LEDGER, ["file_id"], "run")
+    verdicts = Target(spark, target).read_appended(_LEDGER)
+    return latest_versions(verdicts, ["file_id"], "run").drop("run")
 
 
 def read_refused(spark: SparkSession, target: str) -> DataFrame:

@@ -7,7 +7,7 @@ from indicator_mart.plans import maintenance
 from indicator_mart.queries import audits
 from indicator_mart.queries import sql_parts as sql
 from indicator_mart.queries.outputs import publish, target_or_scratch
-from indicator_mart.schemas import DIM_COUNTRY, FACT, NATURAL_KEY
+from indicator_mart.schemas import DIM_COUNTRY, FACT, NATURAL_KEY, REVISIONS
 from indicator_mart.sources.tables import DataFolder
 
 _OBSERVATION = f"{sql.KEY}, value, lower_bound, upper_bound, data_source, obs_status"
@@ -25,10 +25,8 @@ ADOPT_WAREHOUSE_SQL = audits.TABLE_ROW_COUNTS_SQL
 
 def enforce_constraints(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check the revisions as a candidate fact table, and publish it only if it is sound."""
-    candidate = DataFolder(spark, data_dir).revisions.withColumnRenamed("revision_id", FACT.key)
-    return maintenance.publish_if_valid(
-        FACT.conform(candidate), target_or_scratch(spark, target), FACT.name, FACT.key, NATURAL_KEY
-    )
+    candidate, folder = DataFolder(spark, data_dir).revisions, target_or_scratch(spark, target)
+    return maintenance.publish_if_valid(candidate, folder, FACT.name, REVISIONS.key, NATURAL_KEY)
 
 
 ENFORCE_CONSTRAINTS_SQL = """

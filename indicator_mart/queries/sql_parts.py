@@ -41,7 +41,7 @@ def number(cell: str) -> str:
 
 
 def rounded(value: str, places: int = 2) -> str:
-    """Round the number as it is written, so that 1.005 is a half."""
+    """Rounding that goes by the number as it is written, so that 1.005 is a half."""
     written = f"try_cast(({value})::VARCHAR AS DECIMAL(38, 20))"
     return f"coalesce(round({written}, {places})::DOUBLE, {value})"
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _PARALLEL_JOBS = 8
 
 _STARTUP_SETTINGS = {
@@ -43,7 +45,11 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from indicator_mart.sources import filesystem
@@ -45,7 +44,7 @@ class Release:
         rows.write.parquet(self.location(name), partitionBy=list(partition_by) or None)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        return read_parquet(self.spark, [self.location(name)], schema)
+        return read_parquet(self.spark, self.location(name), schema)
 
 
 @dataclass(frozen=True)
@@ -57,33 +56,19 @@ class Target:
 
     def releases(self) -> list[Release]:
         """The complete releases, oldest first. A number that was written twice counts once."""
-        by_number = {}
-        for marker in filesystem.find(self.spark, f"{self.folder}/[0-9]*-*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number = int(folder.rpartition("/")[2].partition("-")[0])
-            by_number[number] = Release(self.spark, folder, number)
-        return [by_number[number] for number in sorted(by_number)]
+        return self._find("[0-9]*")
 
     def current(self) -> Release:
         """The release that has replaced all others."""
-        return self._published()[-1]
-
-    def before(self, release: Release) -> Release | None:
-        """The latest complete release with a lower number."""
-        earlier = [other for other in self.releases() if other.number < release.number]
-        return earlier[-1] if earlier else None
+        return self._required(self.releases())[-1]
 
-    def read_appended(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table to which every release adds rows."""
-        locations = [release.location(name) for release in self._published()]
-        return read_parquet(self.spark, locations, schema)
+    def numbered(self, number: int) -> Release:
+        return self._required(self._find(f"{number:08d}"))[0]
 
-    def read_upserted(self, name: str, key: Sequence[str], version: str) -> DataFrame:
-        """A table to which every release adds its changed rows: each key's highest version."""
-        changes = self.read_appended(name)
-        columns = [column for column in changes.columns if column not in (*key, version)]
-        latest = [F.max_by(column, version).alias(column) for column in columns]
-        return changes.groupBy(*key).agg(*latest)
+    def read_appended(self, name: str, numbers: range | None = None) -> DataFrame:
+        """A table to which every release adds rows, from all releases or the given ones."""
+        chosen = [each for each in self.releases() if numbers is None or each.number in numbers]
+        return self.spark.read.parquet(*(each.location(name) for each in self._required(chosen)))
 
     @contextmanager
     def new_release(self, number: int | None = None) -> Iterator[Release]:
@@ -100,17 +85,22 @@ class Target:
             release.write(name, rows)
         return release.read(name, rows.schema)
 
-    def _published(self) -> list[Release]:
-        releases = self.releases()
+    def _find(self, number_glob: str) -> list[Release]:
+        by_number = {}
+        for marker in filesystem.find(self.spark, f"{self.folder}/{number_glob}-*/{_MARKER}"):
+            folder = marker.removesuffix(f"/{_MARKER}")
+            number = int(folder.rpartition("/")[2].partition("-")[0])
+            by_number[number] = Release(self.spark, folder, number)
+        return [by_number[number] for number in sorted(by_number)]
+
+    def _required(self, releases: list[Release]) -> list[Release]:
         if not releases:
             raise NothingPublished(f"no complete release in {self.folder}")
         return releases
 
 
-def read_parquet(
-    spark: SparkSession, locations: Sequence[str], schema: StructType | None
-) -> DataFrame:
+def read_parquet(spark: SparkSession, location: str, schema: StructType | None) -> DataFrame:
     """Read Parquet, in the schema's column order even if the folder is partitioned."""
     if schema is None:
-        return spark.read.parquet(*locations)
-    return spark.read.schema(schema).parquet(*locations).to(schema.toNullable())
+        return spark.read.parquet(location)
+    return spark.read.schema(schema).parquet(location).to(schema.toNullable())

@@ -7,6 +7,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from indicator_mart.session import is_single_machine
 from indicator_mart.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,11 +46,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_root()
 

@@ -62,7 +62,7 @@ class Warehouse:
         return Warehouse.of_release(Target(spark, target).current())
 
     def read(self, table: Table) -> DataFrame:
-        return read_parquet(self.spark, [self.locations[table.name]], table.schema)
+        return read_parquet(self.spark, self.locations[table.name], table.schema)
 
     def tables(self) -> dict[str, DataFrame]:
         return {table.name: self.read(table) for table in schemas.STAR}

@@ -11,14 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indicator_mart.codes import FEMALE, MALE, MORTALITY, TOTAL
 from indicator_mart.functions.measures import percent_change
-from indicator_mart.operators.joins import fits_broadcast, lookup_join
+from indicator_mart.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from indicator_mart.operators.observations import TOTAL_KEY, current_values, measured, observations
-from indicator_mart.operators.revisions import has_complete_key, winning_revisions
+from indicator_mart.operators.revisions import has_complete_key, latest_versions, winning_revisions
 from indicator_mart.schemas import NATURAL_KEY
 from indicator_mart.sources.releases import Release, Target
 from indicator_mart.sources.scratch import cached, materialize
 from indicator_mart.streaming import runner
 
+# Part of the layout on disk: readers find the snapshots by this interval, in batches.
+SNAPSHOT_EVERY = 50
+
 _LATEST = "latest_revisions"
 _QUALITY = "daily_quality"
 _ALERTS = "revision_alerts"
@@ -29,20 +32,29 @@ _AVERAGES = "group_averages"
 def start_latest_revisions(
     revisions: DataFrame, target: str, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each key's winning revision current. A batch writes only the keys it touched."""
+    """Keep each key's winning revision current.
+
+    A batch writes only the keys that it touched. At intervals one writes all keys instead,
+    and readers need go no further back than that snapshot.
+    """
     distinct = _once(revisions, *NATURAL_KEY, "issued_at", "withdrawn", "value")
     latest = winning_revisions(distinct, ["value"], F.count("*").alias("revision_count")).select(
         *NATURAL_KEY, "revision_id", "issued_at", "withdrawn", "value", "revision_count"
     )
 
     def write(changed: DataFrame, release: Release) -> None:
-        release.write(_LATEST, changed.withColumn("batch", F.lit(release.number)))
+        if release.number > 0 and release.number % SNAPSHOT_EVERY == 0:
+            earlier = _changes_up_to(Target(changed.sparkSession, target), release.number - 1)
+            changed = latest_versions(changed.union(earlier), NATURAL_KEY, "revision_count")
+        release.write(_LATEST, changed)
 
     return runner.publish_batches(latest, target, "update", write, every)
 
 
 def read_latest_revisions(spark: SparkSession, target: str) -> DataFrame:
-    return Target(spark, target).read_upserted(_LATEST, NATURAL_KEY, "batch")
+    folder = Target(spark, target)
+    changes = _changes_up_to(folder, folder.current().number)
+    return latest_versions(changes, NATURAL_KEY, "revision_count")
 
 
 def start_quality_monitor(
@@ -64,8 +76,8 @@ def start_quality_monitor(
     def write(batch: DataFrame, release: Release) -> None:
         with cached(batch):
             counts = _daily_quality(batch, dimensions, late_after_hours)
-            previous = Target(batch.sparkSession, target).before(release)
-            if previous:
+            if release.number > 0:
+                previous = Target(batch.sparkSession, target).numbered(release.number - 1)
                 counts = counts.union(previous.read(_QUALITY, counts.schema))
             totals = [F.sum(name).alias(name) for name in counts.columns[1:]]
             release.write(_QUALITY, counts.groupBy("issue_day").agg(*totals))
@@ -99,10 +111,9 @@ def start_alerts(
             if fits_broadcast(hashes):
                 is_revised = key_hash == F.col("revised_key")
                 candidates = fact.join(F.broadcast(hashes), is_revised, "left_semi")
+            baseline = current_values(candidates).withColumnRenamed("value", "stored_value")
             alerts = (
-                current_values(candidates)
-                .withColumnRenamed("value", "stored_value")
-                .join(batch, list(NATURAL_KEY))
+                lookup_join(batch, baseline, NATURAL_KEY)
                 .where(F.abs(value - stored) > F.abs(stored) * min_move)
                 .select("revision_id", *NATURAL_KEY, stored, value)
                 .withColumn("pct_change", percent_change(value, stored))
@@ -160,23 +171,30 @@ def start_group_averages(
     up afresh, with the winning revisions in their place, so no rounding error builds up.
     """
     cell = ["country_code", "year"]
-    stored = observations(fact, indicator, TOTAL).groupBy(*cell).agg(_sums(F.lit(True), "stored"))
-    stored = materialize(stored, "stored-sums")
+
+    def sums(rows: DataFrame, counts: Column) -> DataFrame:
+        value = F.when(counts, F.col("value"))
+        by_cell = rows.groupBy(*cell).agg(
+            F.count_if(counts).alias("rows"),
+            F.count(value).alias("values"),
+            F.sum(value).alias("sum"),
+        )
+        return by_cell.join(countries.select("country_code", "income_group"), "country_code")
+
+    stored = materialize(sums(observations(fact, indicator, TOTAL), F.lit(True)), "stored-sums")
 
     def write(winners: DataFrame, release: Release) -> None:
-        averages = (
-            winners.groupBy(*cell)
-            .agg(_sums(~F.col("withdrawn"), "revised"))
-            .join(stored, cell, "full")
-            .withColumn("now", F.coalesce("revised", "stored"))
-            .join(countries, "country_code")
-            .groupBy("income_group", "year")
-            .agg(
-                F.try_divide(F.sum("now.sum"), F.sum("now.values")).alias("avg_mortality_rate"),
-                F.sum("now.rows").alias("country_count"),
+        with cached(sums(winners, ~F.col("withdrawn"))) as revised:
+            unrevised = stored.join(broadcast_if_small(revised.select(*cell)), cell, "left_anti")
+            averages = (
+                unrevised.unionByName(revised.where("rows > 0"))
+                .groupBy("income_group", "year")
+                .agg(
+                    F.try_divide(F.sum("sum"), F.sum("values")).alias("avg_mortality_rate"),
+                    F.sum("rows").alias("country_count"),
+                )
             )
-        )
-        release.write(_AVERAGES, averages.where("country_count > 0"))
+            release.write(_AVERAGES, averages)
 
     winning = winning_revisions(observations(revisions, indicator, TOTAL), ["value"])
     return runner.publish_batches(winning, target, "complete", write, every)
@@ -191,12 +209,9 @@ def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     return revisions.select("revision_id", *columns).dropDuplicates(["revision_id"])
 
 
-def _sums(counts: Column, name: str) -> Column:
-    """Aggregate: the number of rows that count, of their values, and the values' sum."""
-    value = F.when(counts, F.col("value"))
-    return F.struct(
-        F.count_if(counts).alias("rows"), F.count(value).alias("values"), F.sum(value).alias("sum")
-    ).alias(name)
+def _changes_up_to(folder: Target, batch: int) -> DataFrame:
+    """The last snapshot at or before a batch, and the changes from there to that batch."""
+    return folder.read_appended(_LATEST, range(batch - batch % SNAPSHOT_EVERY, batch + 1))
 
 
 def _hours(count: int) -> Column:

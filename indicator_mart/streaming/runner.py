@@ -5,18 +5,20 @@ files that have arrived and then stop. Either way it resumes from the progress t
 under its target.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from indicator_mart.session import SHUFFLE_PARTITIONS, is_single_machine
 from indicator_mart.sources.releases import Release, Target
 
 
 def append_to_table(rows: DataFrame, target: str, name: str, every: str | None) -> StreamingQuery:
     """Append to a Parquet table through Spark's file sink, whose log makes it exactly once."""
     writer = rows.writeStream.format("parquet").option("path", f"{target}/{name}")
-    return _start(writer, target, name, every)
+    return _start(rows.sparkSession, writer, f"{target}/_progress/{name}", every)
 
 
 def publish_batches(
@@ -37,7 +39,7 @@ def publish_batches(
             write(batch, release)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish)
-    return _start(writer, target, "releases", every)
+    return _start(rows.sparkSession, writer, f"{target}/_progress/releases", every)
 
 
 def finish(*queries: StreamingQuery) -> None:
@@ -50,6 +52,25 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def _start(writer: DataStreamWriter, target: str, name: str, every: str | None) -> StreamingQuery:
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
+) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{target}/_progress/{name}").start()
+    with _state_sized_to_machine(spark):
+        return timed.option("checkpointLocation", progress).start()
+
+
+@contextmanager
+def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start with a state partition per core unless the session chose a number.
+
+    Every state partition is committed in every batch, and Spark's default is 200 of them.
+    """
+    if not is_single_machine(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)

@@ -5,8 +5,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from indicator_mart import queries
+from indicator_mart.operators.groups import GROUP_LIMIT_SETTING
 from indicator_mart.operators.joins import BROADCAST_LIMIT_SETTING
-from indicator_mart.operators.ordering import GROUP_LIMIT_SETTING
 from tests.comparing import assert_matches_sql
 
 QUERIES = queries.available()

@@ -101,3 +101,12 @@ def test_a_late_old_revision_does_not_revive_a_withdrawn_key(spark, tmp_path, ta
         running.stop()
     state = revisions.read_latest_revisions(spark, target)
     assert rows_of(state.select("revision_id", "withdrawn", "revision_count")) == [(1, True, 2)]
+
+
+def test_readers_go_back_only_to_the_last_snapshot(spark, awkward_dir, target, monkeypatch):
+    monkeypatch.setattr(revisions, "SNAPSHOT_EVERY", 2)
+    file_by_file = DataFolder(spark, awkward_dir).stream(schemas.REVISIONS, 1)
+    finish(revisions.start_latest_revisions(file_by_file, target))
+    state = revisions.read_latest_revisions(spark, target)
+    assert_matches_sql(state, awkward_dir, streams.STREAM_LATEST_REVISION_SQL)
+    assert all("/00000002-" in name for name in state.inputFiles())
