@@ -17,6 +17,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a call site for every Column costs more than planning most queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs here run many short stages. These two let them share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where the cluster or the caller has not chosen otherwise.
