@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from indicator_mart import queries, schemas
 from indicator_mart.errors import LoadRefused
 from indicator_mart.operators.integrity import row_counts
-from indicator_mart.plans import downloads, load, maintenance, reports
+from indicator_mart.plans import downloads, load, maintenance, marts, reports
 from indicator_mart.session import build_session
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.default_lookups import default_lookups
 from indicator_mart.sources.releases import NothingPublished, read_parquet
 from indicator_mart.sources.tables import DataFolder, Lookups, Warehouse
+from indicator_mart.sources.views import Views
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -66,7 +67,7 @@ def _report(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    """Run a ready-made query over a data folder."""
+    """Run a ready-made query over a warehouse or a data folder."""
     query = queries.available()[args.name]
     if args.target and "target" not in inspect.signature(query).parameters:
         sys.exit(f"error: {args.name} publishes nothing; use --save to keep its result")
@@ -77,6 +78,15 @@ def _query(args: argparse.Namespace) -> None:
         _show(args.name, result, args)
 
 
+def _sql(args: argparse.Namespace) -> None:
+    """Run a Spark SQL statement over a warehouse's tables and its benchmark view."""
+    spark = _session()
+    views = Views(spark)
+    views.expose(DataFolder(spark, args.warehouse))
+    marts.create_benchmark_view(views)
+    _show("result", spark.sql(args.statement), args)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in queries.available().items():
@@ -114,9 +124,10 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query)
     query.add_argument("name", choices=queries.available(), metavar="name", help="see 'list'")
-    query.add_argument("data_dir", help="a folder of <table>.parquet entries")
+    query.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet entries")
     query.add_argument("--target", help="where a publishing query keeps its tables")
     query.add_argument("--save", help="write the result to this new Parquet folder")
+    command("sql", _sql, warehouse=warehouse, statement="the statement")
     command("list", _list)
 
     for loading in (full, files):

@@ -10,22 +10,22 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions import cells
 from indicator_mart.operators import staging
-from indicator_mart.operators.joins import with_indicator
+from indicator_mart.operators.joins import lookup_join, with_indicator
 from indicator_mart.operators.revisions import latest_versions
 from indicator_mart.schemas import FACT
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Target
+from indicator_mart.sources.scratch import materialize
 
 _LEDGER = "file_ledger"
 
 
-def file_verdicts(records: DataFrame, catalog: DataFrame) -> DataFrame:
+def file_verdicts(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One verdict per file: 'loaded', or 'missing_header' or 'bad_row' with the ``reason``."""
     is_read = csv_files.has_required_headers() & (F.col("record_no") > 0)
     is_kept = is_read & F.isnotnull("domain")
-    rows = staging.with_indicator_code(csv_files.with_feed_columns(records))
     counted = (
-        with_indicator(rows, catalog, "domain", how="left")
+        with_indicator(staging.with_indicator_code(parsed), catalog, "domain", how="left")
         .groupBy("file_id", "file_name", F.array_join("missing_required", ", ").alias("missing"))
         .agg(
             F.count_if(is_read).alias("rows_total"),
@@ -58,11 +58,13 @@ def load_downloads(records: DataFrame, catalog: DataFrame, target: str) -> DataF
     folder = Target(spark, target)
     if folder.releases():
         records = records.join(_loaded(folder.read_appended(_LEDGER)), "file_id", "left_anti")
+    # Parsed once, so that verdicts and facts describe the same text even if a file changes.
+    parsed = materialize(csv_files.with_feed_columns(records), "downloads")
     with folder.new_release() as release:
-        verdicts = file_verdicts(records, catalog).withColumn("run", F.lit(release.number))
+        verdicts = file_verdicts(parsed, catalog).withColumn("run", F.lit(release.number))
         release.write(_LEDGER, verdicts)
         accepted = _loaded(release.read(_LEDGER, verdicts.schema))
-        rows = csv_files.scan(records.join(accepted, "file_id", "left_semi"))
+        rows = lookup_join(parsed.where("record_no > 0"), accepted, "file_id", "left_semi")
         kept = staging.kept_rows(rows, catalog)
         release.write(FACT.name, staging.typed_observations(kept, "file_id", "record_no"))
     return read_ledger(spark, target)

@@ -19,7 +19,9 @@ from indicator_mart.sources.tables import Lookups, Warehouse
 from indicator_mart.sources.views import Views
 
 REJECTED_ROWS = "rejected_rows"
-REPORTS = ("extract_funnel", "domain_counts", "mortality_check")
+FUNNEL = "extract_funnel"
+DOMAIN_COUNTS = "domain_counts"
+MORTALITY_CHECK = "mortality_check"
 
 
 @dataclass(frozen=True)
@@ -54,7 +56,12 @@ class Load:
 
     def reports(self) -> dict[str, DataFrame]:
         """The extract funnel, the kept rows per domain and the mortality check."""
-        return {name: self.release.read(name) for name in REPORTS}
+        read = self.release.read
+        return {
+            FUNNEL: read(FUNNEL),
+            DOMAIN_COUNTS: read(DOMAIN_COUNTS).orderBy("domain"),
+            MORTALITY_CHECK: read(MORTALITY_CHECK).orderBy("mortality_rate", ascending=False),
+        }
 
 
 def load_export(
@@ -89,14 +96,14 @@ def load_feed(
             partial(_store_found_dimensions, release, loadable, lookups),
             partial(store, release, schemas.DIM_SEX, lookups.sex_codes),
             partial(store, release, schemas.DIM_DOMAIN, lookups.programme_map),
-            partial(release.write, REJECTED_ROWS, rejected),
+            partial(release.write_sparse, REJECTED_ROWS, rejected),
             partial(_report_extract, release, feed, lookups.catalog),
             partial(require_constraints, lookups.catalog, schemas.INDICATOR_CATALOG),
             partial(require_constraints, lookups.country_meta, schemas.COUNTRY_META),
         )
         warehouse = Warehouse.of_release(release)
         check = comparisons.load_check(warehouse.fact, warehouse.countries)
-        release.write("mortality_check", check)
+        release.write(MORTALITY_CHECK, check)
 
     views = Views(spark, options.database)
     views.drop(marts.BENCHMARK_VIEW)
@@ -137,8 +144,8 @@ def _store_found_dimensions(release: Release, loadable: DataFrame, lookups: Look
 
 def _report_extract(release: Release, feed: DataFrame, catalog: DataFrame) -> None:
     counts = materialize(feed_audits.indicator_row_counts(feed, catalog), "indicator-counts")
-    release.write("extract_funnel", feed_audits.extract_funnel(counts))
-    release.write("domain_counts", feed_audits.staged_domain_counts(counts))
+    release.write(FUNNEL, feed_audits.extract_funnel(counts))
+    release.write(DOMAIN_COUNTS, feed_audits.staged_domain_counts(counts))
 
 
 def _refuse_bad_rows(rejected: DataFrame) -> None:

@@ -3,14 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from indicator_mart import schemas
 from indicator_mart.operators import revisions as revising
 from indicator_mart.operators.constraints import constraint_report
 from indicator_mart.plans.load import store
 from indicator_mart.session import run_together
-from indicator_mart.sources.releases import Target
+from indicator_mart.sources.releases import Release, Target
 from indicator_mart.sources.tables import Warehouse, inline_table
 from indicator_mart.sources.views import Views
 
@@ -41,14 +41,15 @@ def publish_merged_fact(fact: DataFrame, revisions: DataFrame, target: str) -> D
         run_together(
             fact.sparkSession,
             partial(release.write, MERGED_FACT, merged),
-            partial(release.write, INCOMPLETE_REVISIONS, _incomplete(revisions)),
+            partial(release.write_sparse, INCOMPLETE_REVISIONS, _incomplete(revisions)),
         )
     return release.read(MERGED_FACT, merged.schema)
 
 
 def adopt_warehouse(source: Warehouse, target: str) -> Warehouse:
     """Publish a checked copy of tables that are stored elsewhere."""
-    return _publish_star(source.spark, target, source.tables())
+    with Target(source.spark, target).new_release() as release:
+        return _store_star(release, source.tables())
 
 
 def revise_warehouse(
@@ -59,21 +60,17 @@ def revise_warehouse(
     ``target`` may be the folder that ``source`` was published in.
     """
     fact = source.fact
-    changed = {
-        schemas.FACT.name: revising.as_fact(revising.merge_revisions(fact, revisions), fact),
-        INCOMPLETE_REVISIONS: _incomplete(revisions),
-    }
-    revised = _publish_star(source.spark, target, source.tables() | changed)
+    merged = revising.as_fact(revising.merge_revisions(fact, revisions), fact)
+    with Target(source.spark, target).new_release() as release:
+        release.write_sparse(INCOMPLETE_REVISIONS, _incomplete(revisions))
+        revised = _store_star(release, source.tables() | {schemas.FACT.name: merged})
     Views(source.spark, database).expose(revised)
     return revised
 
 
-def _publish_star(spark: SparkSession, target: str, tables: Mapping[str, DataFrame]) -> Warehouse:
-    """Publish the five tables, checked, and any others beside them."""
-    others = dict(tables)
-    with Target(spark, target).new_release() as release:
-        star = [partial(store, release, table, others.pop(table.name)) for table in schemas.STAR]
-        run_together(spark, *star, *(partial(release.write, *named) for named in others.items()))
+def _store_star(release: Release, tables: Mapping[str, DataFrame]) -> Warehouse:
+    jobs = (partial(store, release, table, tables[table.name]) for table in schemas.STAR)
+    run_together(release.spark, *jobs)
     return Warehouse.of_release(release)
 
 

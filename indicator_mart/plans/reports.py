@@ -77,7 +77,8 @@ def trend_report_from_feed(
             release.write(TREND_REPORT, report)
             return release.read(TREND_REPORT, report.schema)
 
-        set_aside = partial(release.write, REJECTED_ROWS, staging.rejected_rows(feed, catalog))
+        rejected = staging.rejected_rows(feed, catalog)
+        set_aside = partial(release.write_sparse, REJECTED_ROWS, rejected)
         published, _ = run_together(spark, write_report, set_aside)
     return comparisons.period_change(published)
 

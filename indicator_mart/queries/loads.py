@@ -65,8 +65,9 @@ BUILD_DIM_INDICATOR_SQL = f"SELECT * FROM {sql.FEED_INDICATORS}"
 def quarantine_bad_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Publish the catalogued feed rows that cannot be loaded, and list them with the reason."""
     data = DataFolder(spark, data_dir)
-    rejected = publish(load.REJECTED_ROWS, staging.rejected_rows(data.feed, data.catalog), target)
-    return rejected.select("seq", "reason", "ref_area", "indicator", "time_period")
+    rejected = staging.rejected_rows(data.feed, data.catalog).hint("rebalance")
+    quarantine = publish(load.REJECTED_ROWS, rejected, target)
+    return quarantine.select("seq", "reason", "ref_area", "indicator", "time_period")
 
 
 QUARANTINE_BAD_ROWS_SQL = f"""

@@ -32,7 +32,11 @@ _RECORD_BITS = 40
 
 
 def records_of_contents(files: DataFrame) -> DataFrame:
-    """The records of a table of (file_id, file_name, content). Needs no shuffle."""
+    """The records of a table of (file_id, file_name, content).
+
+    A file that fits in a table cell fits in the task that reads the cell, so this needs no
+    shuffle. Files beyond that size belong in a folder.
+    """
     content = csv_text.without_byte_order_mark(F.col("content"))
     return (
         _with_layout(files, csv_text.first_record(content))

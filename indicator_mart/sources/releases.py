@@ -43,6 +43,10 @@ class Release:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         rows.write.parquet(self.location(name), partitionBy=list(partition_by) or None)
 
+    def write_sparse(self, name: str, rows: DataFrame) -> None:
+        """Write rows sifted from a far larger table, without a tiny file for each of its blocks."""
+        self.write(name, rows.hint("rebalance"))
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return read_parquet(self.spark, self.location(name), schema)
 

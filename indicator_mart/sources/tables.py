@@ -18,6 +18,14 @@ from indicator_mart.sources.releases import Release, Target, read_parquet
 # A stream works off a backlog in batches of about this size, so that a failure loses little.
 MAX_BATCH_BYTES = 32 * 1024**3
 
+_LOOKUPS = (
+    schemas.INDICATOR_CATALOG,
+    schemas.COUNTRY_META,
+    schemas.PROGRAMME_MAP,
+    schemas.SEX_CODES,
+)
+_INPUTS = (schemas.RAW_FEED, schemas.FEED_FILES, schemas.REVISIONS, *_LOOKUPS)
+
 # What a data folder calls each table of the star schema.
 _STORED_NAMES = {
     schemas.FACT.name: "stored_fact",
@@ -89,20 +97,17 @@ class Warehouse:
 
 
 class DataFolder(Warehouse):
-    """A folder of ``<table>.parquet`` entries: a stored warehouse and the inputs of its loads."""
+    """A folder of ``<table>.parquet`` entries: a stored warehouse and the inputs of its loads.
+
+    If a load has published to the folder, its current release is the stored warehouse.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        inputs = (
-            schemas.RAW_FEED,
-            schemas.FEED_FILES,
-            schemas.REVISIONS,
-            schemas.INDICATOR_CATALOG,
-            schemas.COUNTRY_META,
-        )
-        entries = _STORED_NAMES | {table.name: table.name for table in inputs}
-        super().__init__(
-            spark, {name: f"{folder}/{entry}.parquet" for name, entry in entries.items()}
-        )
+        entries = _STORED_NAMES | {table.name: table.name for table in _INPUTS}
+        locations = {name: f"{folder}/{entry}.parquet" for name, entry in entries.items()}
+        if releases := Target(spark, folder).releases():
+            locations.update(Warehouse.of_release(releases[-1]).locations)
+        super().__init__(spark, locations)
 
     def stream(self, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table's files as they arrive, with its declared schema."""
@@ -136,4 +141,4 @@ class DataFolder(Warehouse):
 
     @property
     def lookups(self) -> Lookups:
-        return Lookups(self.catalog, self.country_meta, self.domains, self.sexes)
+        return Lookups(*map(self.read, _LOOKUPS))

@@ -44,10 +44,17 @@ class Views:
             self.spark.sql(f"CREATE {kind} {self.qualified(name)} AS {query}", **literals)
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        catalog, view = self.spark.catalog, self.qualified(name)
+        if not catalog.tableExists(view):
+            return False
+        # A bare name would also find a view of the current database, which is not the session's.
+        return bool(self.database) or catalog.getTable(view).isTemporary
 
     def drop(self, name: str) -> None:
-        self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        if self.database:
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+        else:
+            self.spark.catalog.dropTempView(name)
 
     def read(self, name: str) -> DataFrame:
         """The view over the tables' files as they are now."""

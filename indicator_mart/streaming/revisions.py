@@ -106,7 +106,8 @@ def start_alerts(
 
     def write(batch: DataFrame, release: Release) -> None:
         key_hash = F.xxhash64(*NATURAL_KEY)
-        with cached(batch), cached(batch.select(key_hash.alias("revised_key"))) as hashes:
+        hashes = batch.select(key_hash.alias("revised_key")).distinct()
+        with cached(batch), cached(hashes):
             candidates = fact
             if fits_broadcast(hashes):
                 is_revised = key_hash == F.col("revised_key")

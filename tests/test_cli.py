@@ -17,9 +17,14 @@ def export(tmp_path) -> str:
     return str(path)
 
 
-def test_load_revise_and_report(spark, export, target, tmp_path, awkward_dir, capsys):
+def test_load_query_revise_and_report(spark, export, target, tmp_path, awkward_dir, capsys):
     assert main(["load", export, target]) == 0
     assert "Thailand" in capsys.readouterr().out
+    assert main(["query", "period_change", target]) == 0
+    assert "-25.0" in capsys.readouterr().out
+    statement = "SELECT sum(value) FROM fact_observation JOIN dim_sex USING (sex_code)"
+    assert main(["sql", target, statement]) == 0
+    assert "35.0" in capsys.readouterr().out
     assert main(["revise", f"{awkward_dir}/obs_revisions.parquet", target]) == 0
     assert Warehouse.published(spark, target).fact.count() > 2
 

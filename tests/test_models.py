@@ -1,14 +1,25 @@
 """Models against brute-force fits and held-out data."""
 
 import math
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from indicator_mart.codes import VACCINE_COVERAGE
-from indicator_mart.models import correlations, drop_risk, imputation, mortality, peer_clusters
+from indicator_mart.models import (
+    adjusted_trend,
+    correlations,
+    drop_risk,
+    huber,
+    imputation,
+    mortality,
+    peer_clusters,
+)
 from indicator_mart.queries import estimates
 from indicator_mart.queries import sql_parts as sql
 from indicator_mart.sources.tables import DataFolder
@@ -240,3 +251,9 @@ def test_imputation_fills_exactly_the_unreported_pairs(spark, folder):
     estimated = estimates.impute_missing_indicators(spark, folder).collect()
     assert_same_rows([row[:2] for row in estimated], run_sql(folder, unreported))
     assert all(math.isfinite(row.estimate) for row in estimated)
+
+
+def test_task_code_loads_where_the_library_is_not_installed():
+    steps = [adjusted_trend._overlaps, adjusted_trend._levels, correlations._moments, huber._fit]
+    load = "import pickle, sys; sys.modules['indicator_mart'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(steps), check=True)

@@ -118,3 +118,11 @@ def test_merging_countries_again_alters_nothing(spark, awkward_dir):
     again = revisions.merge_countries(once, incoming)
     assert {row.change for row in again.collect()} == {"unchanged", "retained"}
     assert_same_rows(again.drop("change"), rows_of(once))
+
+
+def test_session_views_leave_those_of_the_current_database_alone(own_session, awkward_dir):
+    marts.publish_benchmark(DataFolder(own_session, awkward_dir), "dashboards")
+    own_session.catalog.setCurrentDatabase("dashboards")
+    assert not Views(own_session).exists(marts.BENCHMARK_VIEW)
+    Views(own_session).drop(marts.BENCHMARK_VIEW)
+    assert Views(own_session, "dashboards").exists(marts.BENCHMARK_VIEW)
