@@ -112,7 +112,8 @@ def income_model(
 ) -> DataFrame:
     """Per income group, least squares of log mortality on vaccine coverage and the year.
 
-    One aggregation yields the covariances, from which the fit follows in closed form.
+    One aggregation yields the covariances, from which the fit follows in closed form. Below,
+    y is log mortality, c is coverage, t is time, and two letters name a covariance.
     """
     points = (
         indicators_side_by_side(fact, {"mortality": MORTALITY, "coverage": VACCINE_COVERAGE})
@@ -124,13 +125,18 @@ def income_model(
     moments = points.groupBy("income_group").agg(
         F.count("*").alias("point_count"),
         *(F.avg(name).alias(name) for name in "yct"),
+        *((F.min(name) < F.max(name)).alias(f"{name}_varies") for name in "yct"),
         *(F.covar_pop(*names).alias(names) for names in products),
     )
     cc, ct, tt, cy, ty, yy = map(F.col, products)
     determinant = cc * tt - ct * ct
-    has_fit = (F.col("point_count") >= min_points) & (yy > 0) & (determinant > _COLLINEAR * cc * tt)
-    per_coverage = F.when(has_fit, (cy * tt - ty * ct) / determinant)
-    per_year = F.when(has_fit, (ty * cc - cy * ct) / determinant)
+    has_fit = (
+        (F.col("point_count") >= min_points)
+        & F.expr("y_varies AND c_varies AND t_varies")
+        & (determinant > _COLLINEAR * cc * tt)
+    )
+    per_coverage = F.when(has_fit, F.try_divide(cy * tt - ty * ct, determinant))
+    per_year = F.when(has_fit, F.try_divide(ty * cc - cy * ct, determinant))
     return moments.select(
         "income_group",
         "point_count",

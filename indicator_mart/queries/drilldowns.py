@@ -8,7 +8,7 @@ from indicator_mart.operators.feed_audits import cell_readings
 from indicator_mart.operators.ordering import with_row_number
 from indicator_mart.queries import sql_parts as sql
 from indicator_mart.schemas import OPTIONAL_HEADERS, REQUIRED_HEADERS
-from indicator_mart.sources.default_lookups import default_lookups
+from indicator_mart.sources.default_lookups import CATALOG, default_lookups
 from indicator_mart.sources.tables import DataFolder
 
 
@@ -114,6 +114,14 @@ def builtin_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.staged_domain_counts(counts)
 
 
+_BUILTIN_CATALOG = ", ".join(f"('{code}', '{domain}')" for code, domain in CATALOG)
+BUILTIN_CATALOG_COUNTS_SQL = f"""
+    SELECT domain, count(*) AS row_count
+    FROM raw_feed JOIN (VALUES {_BUILTIN_CATALOG}) c(code, domain) ON {sql.code("indicator")} = code
+    GROUP BY ALL
+"""
+
+
 def last_country_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name that a load gives each country: the last one in the export."""
     data = DataFolder(spark, data_dir)

@@ -36,6 +36,7 @@ INDICATORS = {
     "Migration": """
         MG_INTERNAL_DISP_PERS MG_NEW_INTERNAL_DISP MG_RFGS_CNTRY_ASYLM MG_RFGS_CNTRY_ORIGIN""",
 }
+CATALOG = [(code, domain) for domain, codes in INDICATORS.items() for code in codes.split()]
 
 # Country code, region and income group.
 COUNTRIES = [
@@ -68,9 +69,8 @@ SEXES = {FEMALE: "Female", MALE: "Male", TOTAL: "Total"}
 
 
 def default_lookups(spark: SparkSession) -> Lookups:
-    catalog = [(code, domain) for domain, codes in INDICATORS.items() for code in codes.split()]
     return Lookups(
-        catalog=inline_table(spark, catalog, schemas.INDICATOR_CATALOG.schema),
+        catalog=inline_table(spark, CATALOG, schemas.INDICATOR_CATALOG.schema),
         country_meta=inline_table(spark, COUNTRIES, schemas.COUNTRY_META.schema),
         programme_map=inline_table(spark, PROGRAMMES.items(), schemas.PROGRAMME_MAP.schema),
         sex_codes=inline_table(spark, SEXES.items(), schemas.SEX_CODES.schema),

@@ -131,17 +131,19 @@ def test_the_income_model_is_least_squares(spark, folder):
     assert_same_rows(estimates.mortality_income_model(spark, folder), expected)
 
 
-def test_the_income_model_declines_degenerate_groups(spark):
-    shapes = {
-        "flat mortality": lambda n: (0.3, n * n % 97),
-        "flat coverage": lambda n: (50 - n, 70.1),
-        "collinear": lambda n: (50 - n, 10 + 0.7 * n),
-    }
+def test_the_income_model_declines_degenerate_groups(own_session):
+    spark = own_session
+    # Merging the moments of several partitions leaves a constant with a trace of variance.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    shapes = {"collinear": [(50 - n, 10 + 0.7 * n) for n in range(40)]}
+    for constant in np.linspace(0.3, 99.7, 40):
+        shapes[f"mortality {constant}"] = [(constant, n * n % 97) for n in range(40)]
+        shapes[f"coverage {constant}"] = [(50 - n, constant) for n in range(40)]
     rows = [
         row
-        for code, shape in shapes.items()
-        for n in range(40)
-        for row in both_indicators(code, *shape(n), 1980 + n)
+        for code, points in shapes.items()
+        for year, point in enumerate(points, start=1980)
+        for row in both_indicators(code, *point, year)
     ]
     countries = countries_of(spark, *shapes).withColumn("income_group", F.col("country_code"))
     fits = mortality.income_model(fact_of(spark, rows), countries)
