@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# Possessive quantifiers keep matching linear and off the stack, however long a cell is.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+# A quote opens a cell only at the cell's start. Possessive quantifiers keep matching linear
+# and off the stack, however long a cell is.
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?)++|"|\r(?!\n))++'
 _CELL = r'\G((?:"[^"]*+")++|[^,]*+),'
 
 

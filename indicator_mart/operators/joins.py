@@ -18,15 +18,18 @@ _SHARES = 4096
 _HOT_KEY_SAMPLE = 0.01
 
 
-def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether the optimizer's size of a table is within the broadcast limit.
+def estimated_bytes(table: DataFrame) -> int:
+    """The optimizer's size of a table.
 
     That size is measured for stored and cached tables. For a derived table it follows the
     table's inputs, so materialize a small aggregate of a large table before asking.
     """
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(lookup: DataFrame) -> bool:
     limit = lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= int(limit)
+    return estimated_bytes(lookup) <= int(limit)
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

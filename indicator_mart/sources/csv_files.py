@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from indicator_mart.errors import MissingColumns
 from indicator_mart.functions import cells, csv_text
-from indicator_mart.operators.joins import lookup_join
+from indicator_mart.operators.joins import estimated_bytes, lookup_join
 from indicator_mart.operators.ordering import whole
 from indicator_mart.schemas import FEED_HEADERS, OPTIONAL_HEADERS, REQUIRED_HEADERS
 from indicator_mart.sources.scratch import materialize
@@ -25,6 +25,10 @@ from indicator_mart.sources.tables import inline_table
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# Three times the 2 GiB that a table cell can hold.
+_NO_CELL_DOMINATES_BYTES = 6 * 1024**3
+_RECORDS_PER_DEAL = 256
+
 _FILE = ("file_id", "file_name")
 _LAYOUT = ("n_columns", "missing_required", "missing_optional", "positions")
 # An export's seq is a file's place in path order, followed by this many bits of record number.
@@ -34,18 +38,14 @@ _RECORD_BITS = 40
 def records_of_contents(files: DataFrame) -> DataFrame:
     """The records of a table of (file_id, file_name, content).
 
-    A file that fits in a table cell fits in the task that reads the cell, so this needs no
-    shuffle. Files beyond that size belong in a folder.
+    In a small table one file can be much of the work, so its records are dealt out over the
+    cores. In a large table no cell is big enough for that, and nothing is shuffled.
     """
-    content = csv_text.without_byte_order_mark(F.col("content"))
-    return (
-        _with_layout(files, csv_text.first_record(content))
-        .select(
-            *_FILE, *_LAYOUT, F.posexplode_outer(csv_text.records(content)).alias("place", "record")
-        )
-        .withColumn("record_no", F.coalesce("place", F.lit(0)).cast("bigint"))
-        .drop("place")
-    )
+    records = _split_contents(files)
+    if estimated_bytes(files) > _NO_CELL_DOMINATES_BYTES:
+        return records
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return records.repartition(cores, "file_id", F.floor(F.col("record_no") / _RECORDS_PER_DEAL))
 
 
 def records_of_folder(
@@ -64,7 +64,7 @@ def records_of_folder(
     scanned = spark.read.format("binaryFile").load(path).select(*_identify(name))
     empty = listing.select(*_identify(F.col("path"))).join(scanned, list(_FILE), "left_anti")
     contents = small.unionByName(empty, allowMissingColumns=True)
-    records = records_of_contents(contents.withColumnRenamed("value", "content"))
+    records = _split_contents(contents.withColumnRenamed("value", "content"))
 
     lines = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if lines.isEmpty():
@@ -146,6 +146,16 @@ def _identify(path: Column) -> list[Column]:
     return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
 
 
+def _split_contents(files: DataFrame) -> DataFrame:
+    content = csv_text.without_byte_order_mark(F.col("content"))
+    records = F.posexplode_outer(csv_text.records(content)).alias("record_no", "record")
+    return (
+        _with_layout(files, csv_text.first_record(content))
+        .select(*_FILE, *_LAYOUT, records)
+        .withColumn("record_no", F.zeroifnull("record_no").cast("bigint"))
+    )
+
+
 def _with_layout(files: DataFrame, header_record: Column) -> DataFrame:
     """Add what a file's header lacks and where each feed column is. The last repeat counts."""
     names = F.transform(csv_text.quoted_cells(header_record), csv_text.unquoted)
@@ -173,10 +183,12 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     text = F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("record")
     is_piece = F.col("starts_quoted") | F.col("ends_quoted")
     pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", text)))
+    is_one_record = csv_text.first_record(F.col("record")) == F.col("record")
     rejoined = (
         numbered.where(is_piece)
         .groupBy(*_FILE, "record_no")
         .agg(F.array_join(pieces["record"], "\n").alias("record"))
+        .withColumn("record", F.when(is_one_record, F.col("record")).otherwise(_stray_quote()))
     )
     records = numbered.where(~is_piece).select(*_FILE, "record_no", text).union(rejoined)
     layouts = _with_layout(records.where("record_no = 0"), F.col("record"))
@@ -184,6 +196,11 @@ def _records_of_lines(lines: DataFrame) -> DataFrame:
     return lookup_join(records, layouts, "file_id")
 
 
+def _stray_quote() -> Column:
+    """Counting quotes works only if they all enclose cells. Fail rather than merge records."""
+    return F.raise_error(F.concat("file_name", F.lit(" has a stray or unclosed quote")))
+
+
 def _number_records(lines: DataFrame) -> DataFrame:
     """Find the record of each line, and whether the line starts and ends inside quotes.
 
@@ -207,8 +224,7 @@ def _number_records(lines: DataFrame) -> DataFrame:
     )
 
     in_file = Window.partitionBy("file_id").orderBy("block")
-    unclosed = F.raise_error(F.concat("file_name", F.lit(" has a quote that is never closed")))
-    block_quoted = F.when(F.sum("quotes").over(whole(in_file)) % 2 == 1, unclosed).otherwise(
+    block_quoted = F.when(F.sum("quotes").over(whole(in_file)) % 2 == 1, _stray_quote()).otherwise(
         (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
     )
     begun = F.when(F.col("block_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))

@@ -18,6 +18,7 @@ from indicator_mart.schemas import NATURAL_KEY
 from indicator_mart.sources.releases import Release, Target
 from indicator_mart.sources.scratch import cached, materialize
 from indicator_mart.streaming import runner
+from indicator_mart.streaming.redelivery import first_deliveries
 
 # Part of the layout on disk: readers find the snapshots by this interval, in batches.
 SNAPSHOT_EVERY = 50
@@ -207,7 +208,7 @@ def read_group_averages(spark: SparkSession, target: str) -> DataFrame:
 
 def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each revision's first delivery."""
-    return revisions.select("revision_id", *columns).dropDuplicates(["revision_id"])
+    return first_deliveries(revisions.select("revision_id", *columns), "revision_id")
 
 
 def _changes_up_to(folder: Target, batch: int) -> DataFrame:

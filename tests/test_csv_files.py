@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from indicator_mart import schemas
 from indicator_mart.errors import MissingColumns
@@ -138,7 +139,20 @@ def test_an_export_without_files_is_refused(spark, tmp_path):
         csv_files.read_export(spark, str(tmp_path))
 
 
-def test_a_large_file_with_an_unclosed_quote_is_refused(spark, tmp_path):
-    folder = write_files(tmp_path, {"cut.csv": f'{HEADER}\n1,"never closed\n3,4\n'})
-    with pytest.raises(PySparkException, match="cut.csv has a quote that is never closed"):
-        csv_files.records_of_folder(spark, folder, whole_file_bytes=10)
+def test_a_quote_inside_a_bare_cell_is_ordinary(spark):
+    contents = {1: f'{HEADER}\n5" pipe,"a""b"\n6" pipe,c\n'}
+    records = csv_files.records_of_contents(files_of(spark, contents))
+    assert_same_rows(csv_files.scan(records), expected_scan(contents))
+
+
+@pytest.mark.parametrize("body", ['1,"never closed\n3,4\n', '5" pipe,1\n6" pipe,2\n'])
+def test_a_large_file_with_stray_quotes_is_refused_not_misread(spark, tmp_path, body):
+    folder = write_files(tmp_path, {"odd.csv": f"{HEADER}\n{body}"})
+    with pytest.raises(PySparkException, match="odd.csv has a stray or unclosed quote"):
+        csv_files.read_export(spark, folder, whole_file_bytes=10)
+
+
+def test_one_dominant_download_is_parsed_by_several_tasks(spark):
+    records = csv_files.records_of_contents(files_of(spark, {1: HEADER + "\n1,2" * 20_000}))
+    sizes = csv_files.scan(records).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) >= min(4, spark.sparkContext.defaultParallelism)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from indicator_mart import queries
+from indicator_mart.sources import csv_files
 
 QUERIES = queries.available()
 
@@ -59,7 +60,6 @@ def test_the_large_table_is_scanned_once(plan_of, name, table):
 @pytest.mark.parametrize(
     "name, allowed",
     [
-        ("csv_scan", 0),
         ("bounds_audit", 0),
         ("fact_lineage", 0),
         ("release_diff", 1),
@@ -76,6 +76,11 @@ def test_shuffles_are_few(plan_of, name, allowed):
     assert shuffles(plan_of(name)) == allowed
 
 
+def test_a_large_table_of_downloads_is_not_shuffled(plan_of, monkeypatch):
+    monkeypatch.setattr(csv_files, "estimated_bytes", lambda _: 10**12)
+    assert shuffles(plan_of("csv_scan")) == 0
+
+
 def test_top_countries_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("indicator_top_countries"))
 
