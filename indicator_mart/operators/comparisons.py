@@ -12,7 +12,7 @@ from indicator_mart.codes import MORTALITY, SNAPSHOT_YEAR, STEP_YEARS, TOTAL, VA
 from indicator_mart.functions.measures import percent_change, rounded
 from indicator_mart.operators.joins import with_country
 from indicator_mart.operators.observations import observations
-from indicator_mart.operators.ordering import id_block, sort_slice, with_neighbour
+from indicator_mart.operators.ordering import id_blocks, sort_slice, with_neighbour
 
 
 def indicator_series(
@@ -71,7 +71,7 @@ def period_steps(
         "previous",
         group=["country_name"],
         order=["year", "id"],
-        block=["year", id_block("id")],
+        blocks=[("year", block) for block in id_blocks("id")],
     )
     return stepped.select(
         "id",

@@ -47,7 +47,7 @@ def with_mid_rank(rows: DataFrame, group: Sequence[str], largest_group: int) ->
     rows, position = materialize(rows, "grouped-rows"), [*group, "value"]
     ties = rows.groupBy(*position).count()
     ranks = with_running_total(
-        ties, "count", group=group, order="value", block=value_block("value")
+        ties, "count", group=group, order="value", blocks=[value_block("value")]
     ).select(
         *position,
         (F.col("weight_before") + (F.col("count") - 1) / 2).alias("beaten"),

@@ -2,10 +2,12 @@
 
 A plain window sends a whole group to one task. These operators cut the ordering into
 consecutive blocks, run the window inside each block, and settle what crosses a block's
-border on a table of one or two rows per block. The results are exact.
+border on a table of one or two rows per block. That table is cut up in turn if ``blocks``
+names a further, coarser level. The results are exact.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -14,21 +16,24 @@ from indicator_mart.functions import bitsets
 from indicator_mart.operators.joins import broadcast_if_small
 from indicator_mart.sources.scratch import materialize
 
-_ID_BLOCK_BITS = 16
+_ID_BLOCK_BITS = (16, 40)
 _VALUE_BLOCKS_PER_DOUBLING = 64
 _LOWEST_BINARY_EXPONENT = -1075
 
 
-def id_block(position: Column | str) -> Column:
-    """Blocks of 65,536 consecutive integers, which bounds a block of unique ids."""
-    return F.shiftright(position, _ID_BLOCK_BITS)
+def id_blocks(position: str) -> list[Column]:
+    """Blocks of 65,536 integers, and blocks of 2^24 of those, of which there are 2^24.
+
+    Every level is thus bounded for unique 64-bit ids, however dense or scattered they are.
+    """
+    return [F.shiftright(position, bits) for bits in _ID_BLOCK_BITS]
 
 
 def value_block(value: Column | str) -> Column:
     """Blocks of finite doubles that are about 1% wide and ordered like their values."""
     doublings = F.log2(F.abs(value)) - _LOWEST_BINARY_EXPONENT
     block = F.signum(value).cast("int") * F.floor(doublings * _VALUE_BLOCKS_PER_DOUBLING)
-    return F.coalesce(block, F.lit(0))
+    return F.zeroifnull(block)
 
 
 def whole(window: WindowSpec) -> WindowSpec:
@@ -47,40 +52,37 @@ def sort_slice(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_running_total(
-    rows: DataFrame, weight: str, *, group: Sequence[str], order: str, block: Column
+    rows: DataFrame, weight: str, *, group: Sequence[str], order: str, blocks: Sequence[Column]
 ) -> DataFrame:
     """Add ``weight_before``, the weight of a group's earlier rows, and its ``group_weight``.
 
-    ``block`` must not decrease along ``order``. Like a page of a ledger, each block gets an
-    opening row that brings forward the weight of the blocks before it.
+    ``blocks`` are expressions of ``order`` that never decrease along it, finest first. Like a
+    page of a ledger, each block gets an opening row that brings the earlier weight forward.
     """
-    blocked = rows.withColumn("_block", block)
-    across = Window.partitionBy(*group).orderBy("_block")
-    brought_forward = (
-        blocked.groupBy(*group, "_block")
-        .agg(F.sum(weight).alias("_size"))
-        .select(
-            *group,
-            "_block",
-            (F.sum("_size").over(across) - F.col("_size")).alias(weight),
-            F.sum("_size").over(whole(across)).alias("_total"),
-        )
-    )
-    within = (
-        Window.partitionBy("_block", *group)
-        .orderBy(F.asc_nulls_last("_total"), order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+
+    def before(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(weight).over(so_far) - F.col(weight)
+
+    if not blocks:
+        across = Window.partitionBy(*group).orderBy(order)
+        total = F.sum(weight).over(whole(across))
+        return rows.withColumns({"weight_before": before(across), "group_weight": total})
+
+    block, *coarser = blocks
+    sizes = rows.groupBy(*group, block).agg(F.min(order).alias(order), F.sum(weight).alias(weight))
+    openings = with_running_total(
+        sizes.select(*group, order, weight), weight, group=group, order=order, blocks=coarser
+    ).select(*group, order, F.col("weight_before").alias(weight), "group_weight")
+    within = Window.partitionBy("_block", *group).orderBy("_is_entry", order)
     return (
-        blocked.unionByName(brought_forward, allowMissingColumns=True)
+        rows.unionByName(openings, allowMissingColumns=True)
+        .withColumns({"_block": block, "_is_entry": F.isnull("group_weight")})
         .withColumns(
-            {
-                "weight_before": F.sum(weight).over(within) - F.col(weight),
-                "group_weight": F.max("_total").over(within),
-            }
+            {"weight_before": before(within), "group_weight": F.max("group_weight").over(within)}
         )
-        .where("_total IS NULL")
-        .drop("_block", "_total")
+        .where("_is_entry")
+        .drop("_block", "_is_entry")
     )
 
 
@@ -93,8 +95,8 @@ def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
     """
     in_words = rows.withColumn("_word", bitsets.word_of(order))
     bits = bitsets.word_bits(order)
-    words = in_words.groupBy("_word").agg(bits.alias("_bits"), F.bit_count(bits).alias("_count"))
-    counted = with_running_total(words, "_count", group=(), order="_word", block=id_block("_word"))
+    words = in_words.groupBy("_word").agg(bits.alias("_bits"), F.bit_count(bits).alias("_ids"))
+    counted = with_running_total(words, "_ids", group=(), order="_word", blocks=id_blocks("_word"))
     index = materialize(counted.select("_word", "_bits", "weight_before"), "row-numbers")
     number = F.col("weight_before") + bitsets.count_up_to("_bits", order)
     indexed = in_words.join(broadcast_if_small(index), "_word")
@@ -108,27 +110,31 @@ def with_neighbour(
     *,
     group: Sequence[str],
     order: Sequence[str],
-    block: Sequence[Column | str],
+    blocks: Sequence[Sequence[Column | str]],
     following: bool = False,
 ) -> DataFrame:
     """Add ``column`` of the previous row in the group, or of the following one.
 
-    ``order`` must be unique in a group, and each ``block`` an unbroken run of that order.
-    The neighbour of a block's outermost row is an outermost row of another block, so only
-    those rows meet in the window over the whole group.
+    ``order`` must be unique in a group. ``blocks`` lists keys that cut that order into
+    unbroken runs, finest first. The neighbour of a block's outermost row is an outermost
+    row of another block, so only those rows go on to the next level.
     """
     toward, away = (F.lead, F.lag) if following else (F.lag, F.lead)
-    within = Window.partitionBy(*group, *block).orderBy(*order)
-    across = Window.partitionBy(*group).orderBy(*order)
-    marked = rows.withColumns(
-        {
-            name: toward(column).over(within),
-            "_settled": toward(F.lit(True), 1, False).over(within),
-            "_covered": away(F.lit(True), 1, False).over(within),
-        }
-    )
-    inner = F.col("_settled") & F.col("_covered")
-    outermost = marked.where(~inner).withColumn(
-        name, F.when(F.col("_settled"), F.col(name)).otherwise(toward(column).over(across))
-    )
-    return marked.where(inner).unionByName(outermost).drop("_settled", "_covered")
+
+    def look_around(pending: DataFrame, block: Sequence[Column | str]) -> DataFrame:
+        within = Window.partitionBy(*group, *block).orderBy(*order)
+        return pending.withColumns(
+            {
+                name: F.when(F.col("_found"), F.col(name)).otherwise(toward(column).over(within)),
+                "_found": toward(F.lit(True), 1, False).over(within),
+                "_was_found": away(F.lit(True), 1, False).over(within),
+            }
+        )
+
+    is_inner = F.col("_found") & F.col("_was_found")
+    finished, pending = [], rows.withColumns({name: F.lit(None), "_found": F.lit(False)})
+    for block in blocks:
+        seen = look_around(pending, block)
+        finished.append(seen.where(is_inner))
+        pending = seen.where(~is_inner)
+    return reduce(DataFrame.union, finished, look_around(pending, ())).select(*rows.columns, name)

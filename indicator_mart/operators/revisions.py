@@ -77,7 +77,7 @@ def revision_history(revisions: DataFrame) -> DataFrame:
         "valid_to",
         group=NATURAL_KEY,
         order=["issued_at"],
-        block=[F.to_date("issued_at"), F.hour("issued_at")],
+        blocks=[(F.to_date("issued_at"), F.hour("issued_at"))],
         following=True,
     )
     return periods.where("NOT version.withdrawn").select(

@@ -11,7 +11,8 @@ from tests import awkward_data
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Each task may fail once, as on a cluster that loses executors.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.buffer.pageSize": "2m",

@@ -2,19 +2,21 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from indicator_mart import schemas
 from indicator_mart.errors import BadRows, BrokenConstraints, MissingColumns
 from indicator_mart.operators import coverage
 from indicator_mart.plans import load, marts, reports
 from indicator_mart.plans.load import LoadOptions, load_export, load_feed
+from indicator_mart.queries import loads
 from indicator_mart.sources import filesystem
 from indicator_mart.sources.default_lookups import default_lookups
 from indicator_mart.sources.releases import Target
 from indicator_mart.sources.tables import DataFolder, Warehouse
 from indicator_mart.sources.views import Views
 from tests.building import csv_text, feed_of, feed_row
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -136,6 +138,19 @@ def test_the_load_accounts_for_every_row_however_it_is_partitioned(spark, small_
     assert sum(count for _, count in rows_of(by_domain)) == counts["fact_observation"]
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(own_session, awkward_dir, target):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    data = DataFolder(own_session, awkward_dir)
+    flaky_feed = data.feed.mapInArrow(die_on_first_attempt, schemas.RAW_FEED.schema)
+    loaded = load_feed(flaky_feed, data.lookups, target)
+    assert_matches_sql(loaded.warehouse.fact, awkward_dir, loads.BUILD_FACT_SQL)
+    assert_matches_sql(loaded.row_counts(), awkward_dir, loads.BUILD_WAREHOUSE_SQL)
+
+
 def test_the_trend_report_replaces_its_predecessor_and_sets_bad_rows_aside(spark, lookups, target):
     reports.trend_report_from_feed(feed_of(spark, feed_row(), feed_row()), lookups.catalog, target)
     feed = feed_of(spark, feed_row(obs_value="9"), feed_row(ref_area=None))

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from indicator_mart.operators import ordering
 from tests.comparing import assert_same_rows, rows_of
 
+# Block sizes in bits: a row per block, small blocks, nested ones, and nearly one block in all.
+LEVELS = [(0,), (3,), (2, 5, 30), (40,)]
+
 
 @pytest.fixture(scope="module")
 def rows(spark):
@@ -26,8 +29,8 @@ def test_row_numbers_follow_the_order_across_blocks(rows):
 
 
 @pytest.mark.parametrize("following", [False, True])
-@pytest.mark.parametrize("block_bits", [0, 3, 40])
-def test_neighbours_are_found_across_blocks(rows, following, block_bits):
+@pytest.mark.parametrize("levels", LEVELS)
+def test_neighbours_are_found_across_blocks(rows, following, levels):
     shift = F.lead if following else F.lag
     team = Window.partitionBy("team").orderBy("id")
     plain = rows.withColumn("next_to", shift("value").over(team))
@@ -37,21 +40,23 @@ def test_neighbours_are_found_across_blocks(rows, following, block_bits):
         "next_to",
         group=["team"],
         order=["id"],
-        block=[F.shiftright("id", block_bits)],
+        blocks=[[F.shiftright("id", bits)] for bits in levels],
         following=following,
     )
     assert_same_rows(blockwise, rows_of(plain))
 
 
-def test_running_totals_are_carried_across_blocks(rows):
+@pytest.mark.parametrize("levels", LEVELS)
+def test_running_totals_are_carried_across_blocks(rows, levels):
     weighted = rows.withColumn("weight", F.pmod("id", F.lit(5)))
     team = Window.partitionBy("team")
     plain = weighted.select(
         "*", F.sum("weight").over(team.orderBy("id")) - F.col("weight"), F.sum("weight").over(team)
     )
+    blocks = [F.shiftright("id", bits) for bits in levels]
     blockwise = ordering.with_running_total(
-        weighted, "weight", group=["team"], order="id", block=F.shiftright("id", 4)
-    )
+        weighted, "weight", group=["team"], order="id", blocks=blocks
+    ).select(*weighted.columns, "weight_before", "group_weight")
     assert_same_rows(blockwise, rows_of(plain))
 
 
