@@ -116,8 +116,10 @@ def top_countries(fact: DataFrame, countries: DataFrame, places: int = 5) -> Dat
 def domain_percentile_score(fact: DataFrame, indicators: DataFrame) -> DataFrame:
     """A country's mean percentile over a domain's indicators, which is free of their units."""
     field = ["indicator_code", "year"]
-    sizes = observations(fact, sex=TOTAL).groupBy(*field).count()
-    (largest_field,) = sizes.agg(F.zeroifnull(F.max("count"))).first()
+    # Doubled, the estimate is an upper bound even when it is five standard errors too low.
+    rivals = 2 * F.approx_count_distinct("country_code", rsd=0.1)
+    sizes = observations(fact, sex=TOTAL).groupBy(*field).agg(rivals.alias("rivals"))
+    (largest_field,) = sizes.agg(F.zeroifnull(F.max("rivals"))).first()
     rows = with_indicator(current_totals(fact), indicators, "domain")
     percentile = 100 * F.col("beaten") / (F.col("group_size") - 1)
     return (

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.measures import is_finite
-from indicator_mart.operators.joins import not_in
+from indicator_mart.operators.joins import lookup_join, not_in
 from indicator_mart.schemas import FACT, FIGURES, NATURAL_KEY
+from indicator_mart.sources.scratch import materialize
 
 # The columns that analyses depend on, and what the null profile calls them.
 PROFILED_COLUMNS = {
@@ -85,9 +86,16 @@ def orphan_rows(
 
 
 def duplicate_keys(fact: DataFrame) -> DataFrame:
-    """The natural keys with several rows, and whether their values conflict."""
+    """The natural keys with several rows, and whether their values conflict.
+
+    Most keys are unique. Counting key hashes first keeps them out of the two shuffles that
+    a distinct count takes. Keys whose hashes merely collide drop out again at the end.
+    """
+    hashed = fact.withColumn("key_hash", F.xxhash64(*NATURAL_KEY))
+    repeated = hashed.groupBy("key_hash").count().where("count > 1").select("key_hash")
     return (
-        fact.groupBy(*NATURAL_KEY)
+        lookup_join(hashed, materialize(repeated, "repeated-keys"), "key_hash", "left_semi")
+        .groupBy(*NATURAL_KEY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("value").alias("distinct_values"),

@@ -27,13 +27,20 @@ def distinct_members(feed: DataFrame) -> DataFrame:
     feed's row is the union of the indicators' sketches, so the feed is scanned once.
     """
     country, indicator, sex = map(cells.code, ("ref_area", "indicator", "sex"))
-    # Members are hashed first because a sketch would ignore an empty code.
-    series = F.xxhash64(F.concat_ws(cells.DELIMITER, country, indicator, sex))
-    by_indicator = feed.groupBy(indicator.alias("indicator_code")).agg(
+    # Members are hashed because a sketch would ignore an empty code.
+    members = F.struct(
+        indicator.alias("indicator_code"),
+        F.xxhash64(country).alias("country"),
+        F.xxhash64(F.concat_ws(cells.DELIMITER, country, indicator, sex)).alias("series"),
+    )
+    # A plain projection would be folded into the aggregation, which sorts its input, and the
+    # long text cells would be sorted instead of the hashes.
+    hashed = feed.select(F.inline(F.array(members)))
+    by_indicator = hashed.groupBy("indicator_code").agg(
         F.lit("indicator").alias("level"),
         F.count("*").alias("row_count"),
-        F.theta_sketch_agg(F.xxhash64(country), _LOG_THETA_ENTRIES).alias("countries"),
-        F.theta_sketch_agg(series, _LOG_THETA_ENTRIES).alias("series"),
+        F.theta_sketch_agg("country", _LOG_THETA_ENTRIES).alias("countries"),
+        F.theta_sketch_agg("series", _LOG_THETA_ENTRIES).alias("series"),
     )
     overall = by_indicator.agg(
         F.lit("all").alias("level"),
