@@ -110,3 +110,15 @@ def test_readers_go_back_only_to_the_last_snapshot(spark, awkward_dir, target, m
     state = revisions.read_latest_revisions(spark, target)
     assert_matches_sql(state, awkward_dir, streams.STREAM_LATEST_REVISION_SQL)
     assert all("/00000002-" in name for name in state.inputFiles())
+
+
+def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path, target):
+    sent = datetime(2025, 1, 1)
+    copies = [(1, sent, sent, False, "A", "X", "_T", 2024, 1.0)] * 30_000
+    awkward_data.write_part(tmp_path, "obs_revisions", 0, copies)
+    stream = DataFolder(spark, str(tmp_path)).stream(schemas.REVISIONS)
+    running = revisions.start_latest_revisions(stream, target)
+    finish(running)
+    assert revisions.read_latest_revisions(spark, target).first().revision_count == 1
+    states = running.recentProgress[0].stateOperators
+    assert sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) == 2
