@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -61,5 +62,6 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     Returns their results in order. A failure is raised once every job has ended.
     """
     with ThreadPoolExecutor(_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [job.result() for job in running]

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has made. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 def _open(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -16,6 +19,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(path) or [])
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
+    filesystem, path = _open(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     filesystem, path = _open(spark, location)
     return filesystem.getFileStatus(path).isFile()
@@ -27,10 +36,29 @@ def create_marker(spark: SparkSession, location: str) -> None:
     filesystem.create(path, False).close()
 
 
+def create_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder of a new name under ``parent``."""
+    location = qualified(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex[:16]}")
+    filesystem, path = _open(spark, location)
+    filesystem.mkdirs(path)
+    _own_folders.add(location)
+    return location
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new name under ``parent`` that goes when the application ends."""
-    location = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    location = create_folder(spark, parent, prefix)
     filesystem, path = _open(spark, location)
-    filesystem.mkdirs(path)
     filesystem.deleteOnExit(path)
     return location
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> bool:
+    """Remove a folder if this process created it, and say whether it did."""
+    if location not in _own_folders:
+        return False
+    filesystem, path = _open(spark, location)
+    filesystem.cancelDeleteOnExit(path)
+    filesystem.delete(path, True)
+    _own_folders.remove(location)
+    return True

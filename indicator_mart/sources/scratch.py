@@ -1,8 +1,9 @@
 """Working space in the cluster's shared checkpoint folder."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from indicator_mart.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder that every executor can reach and that lasts as long as the application."""
@@ -22,12 +25,32 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to scratch and read them back.
 
     The copy is computed once, survives the loss of executors and has a measured size,
-    which is what lets a join decide whether to broadcast it.
+    which is what lets a join decide whether to broadcast it. It lasts until the enclosing
+    ``scratch_scope`` ends, or else as long as the application.
     """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    return _store(rows, _scoped_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the copies that a block materializes when it ends, whether or not it fails."""
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            filesystem.remove_own_folder(spark, folder)
+
+
+def materialize_outcome(
+    spark: SparkSession, job: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Materialize what a job returns, and free the copies that it made on the way."""
+    folder = _scoped_folder(spark, purpose)
+    with scratch_scope(spark):
+        return _store(job(), folder)
 
 
 @contextmanager
@@ -45,6 +68,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _scoped_folder(spark: SparkSession, purpose: str) -> str:
+    folder = scratch_folder(spark, purpose)
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
