@@ -83,7 +83,8 @@ def test_the_public_model_is_rebuilt_exactly(model_file):
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
 @pytest.mark.parametrize("off", [None, "byte_fallback", "adds_prefix", "collapses_spaces"])
 def test_handwritten_models_are_rebuilt_exactly(algorithm, off):
-    assert_parity(handwritten_model(algorithm, **({off: False} if off else {})), awkward_texts(1000))
+    options = {off: False} if off else {}
+    assert_parity(handwritten_model(algorithm, **options), awkward_texts(1000))
 
 
 def test_an_unsupported_model_is_refused():
