@@ -142,7 +142,7 @@ def _visits_to_centres(members: DataFrame, sets: DataFrame, minhash: MinHash) ->
 
 
 def _cells(sets: DataFrame, components: DataFrame) -> DataFrame:
-    """Each candidate's signature, its component, that component's size, and its cell there."""
+    """Each candidate's signature and cell, and its component with its size and count of cells."""
     labelled = sets.drop("shingles").join(broadcast_if_small(components), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     cells = F.greatest(
@@ -151,14 +151,15 @@ def _cells(sets: DataFrame, components: DataFrame) -> DataFrame:
     sizes = labelled.groupBy("component").agg(F.count("*").alias("size"), cells.alias("cells"))
     cell = F.xxhash64("component", own_part("cells", "node"))
     sized = lookup_join(labelled, materialize(sizes, "sizes"), "component")
-    return sized.select("node", "signature", "size", "component", cell.alias("cell"))
+    return sized.select("node", "signature", "size", "component", "cells", cell.alias("cell"))
 
 
 def _visits_across_components(
     members: DataFrame, cells: DataFrame, minhash: MinHash, tile_nodes: int
 ) -> DataFrame:
-    """Send each node to every cell of a larger component that holds a promising candidate."""
-    members = members.join(broadcast_if_small(cells), "node")
+    """Send each node to the cells of every larger component that holds a promising candidate."""
+    labelled = cells.drop("cell")
+    members = members.join(broadcast_if_small(labelled), "node")
     largest = F.max(F.struct("size", "component", "count"))
     mixed = (
         members.groupBy("bucket", "size", "component")
@@ -174,7 +175,7 @@ def _visits_across_components(
 
     def side(visits: bool, own: str, across: str, names: tuple[str, str]) -> DataFrame:
         rows = members.where(F.col("component") != F.col("largest")) if visits else members
-        member = F.struct(*cells.columns, F.lit(visits).alias("visits"))
+        member = F.struct(*labelled.columns, F.lit(visits).alias("visits"))
         return rows.select(
             "bucket",
             own_part(own, "bucket", "node").alias(names[0]),
@@ -186,7 +187,11 @@ def _visits_across_components(
     hosts = side(False, "blocks", "rows", ("column", "row"))
     tiles = visitors.unionByName(hosts).groupBy("bucket", "row", "column")
     tiles = tiles.agg(F.collect_list("member").alias("tile")).select("tile")
-    return tiles.mapInArrow(partial(_offer_cells, minhash), "node long, cell long").distinct()
+    offers = tiles.mapInArrow(
+        partial(_offer_components, minhash), "node long, component long, cells int"
+    )
+    visits = offers.distinct().withColumn("part", F.explode(every_part("cells")))
+    return visits.select("node", F.xxhash64("component", "part").alias("cell"))
 
 
 def _confirmed(visits: DataFrame, housed: DataFrame, minhash: MinHash) -> DataFrame:
@@ -255,22 +260,27 @@ def _offer_centres(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Itera
         yield offered.filter(promising)
 
 
-def _offer_cells(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _offer_components(
+    minhash: MinHash, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One offer per visitor and component of a tile, however many members look promising."""
     for tile in (tile for batch in batches for tile in _tiles(minhash, batch)):
+        size, component = tile["size"], tile["component"]
         visitors, hosts = np.flatnonzero(tile["visits"]), np.flatnonzero(~tile["visits"])
+        hosts = hosts[component[hosts].argsort()]
+        _, firsts = np.unique(component[hosts], return_index=True)
         estimates = minhash.estimates(tile["signature"][visitors], tile["signature"][hosts])
-        rows, columns = np.nonzero(estimates >= minhash.lowest_estimate)
-        visitor, host = visitors[rows], hosts[columns]
-        size, component = tile["size"], tile["component"]
+        best = np.maximum.reduceat(estimates, firsts, axis=1)
+        rows, columns = np.nonzero(best >= minhash.lowest_estimate)
+        visitor, host = visitors[rows], hosts[firsts[columns]]
         upward = np.where(
             size[visitor] == size[host],
             component[visitor] < component[host],
             size[visitor] < size[host],
         )
         if upward.any():
-            visits = pa.table({"node": tile["node"][visitor], "cell": tile["cell"][host]})
-            visits = visits.filter(upward).group_by(["node", "cell"], use_threads=False)
-            yield from visits.aggregate([]).to_batches()
+            offers = [tile["node"][visitor], component[host], tile["cells"][host]]
+            yield pa.record_batch(offers, ["node", "component", "cells"]).filter(upward)
 
 
 def _confirm(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
