@@ -68,10 +68,17 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """One row of each group, with all its columns. A row that is repeated stays once."""
-    groups = _with_keepers(docs, minhash, TILE_NODES)
-    dropped = materialize(groups.where(F.col("key") != F.col("keeper")).select("key"), "dropped")
-    kept = keyed(docs).join(broadcast_if_small(dropped), "key", "left_anti")
-    return kept.dropDuplicates(["key"]).select("row.*")
+    verdicts = (
+        _with_keepers(docs, minhash, TILE_NODES)
+        .groupBy("key", (F.col("key") == F.col("keeper")).alias("kept"))
+        .count()
+    )
+    thinned = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)), "thinned")
+    kept = keyed(docs).join(broadcast_if_small(thinned), "key", "left_anti")
+    if not (repeated := thinned.where("kept")).isEmpty():
+        repeats = keyed(docs).join(broadcast_if_small(repeated), "key", "left_semi")
+        kept = kept.union(repeats.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _with_keepers(docs: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from indicator_mart.llm.workers import binaries, objects
+from indicator_mart.llm.workers import binaries, objects, release_freed_memory
 from indicator_mart.models.batches import ship_with_tasks
 
 _CAPACITY_BYTES = 64 * 1024 * 1024
@@ -61,7 +61,9 @@ class WordCache:
         rows[rows < 0] = len(self._known) + np.arange(len(new))
         starts = range(0, len(new), _WORDS_AT_ONCE)
         added = [self._encoded(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        release_freed_memory()
         self._known = pa.concat_batches([self._known, *added])
+        release_freed_memory()
         return self._known.drop_columns("word").take(rows).take(coded.indices)
 
     def _encoded(self, words: pa.Array) -> pa.RecordBatch:

@@ -37,7 +37,14 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold a few megabytes of text, plus at most one longer text."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
-    return (slice(*run) for run in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Arrow keeps what it frees, which counts against the executor for as long as workers live."""
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
