@@ -38,10 +38,10 @@ def create_marker(spark: SparkSession, location: str) -> None:
 
 def create_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new name under ``parent``."""
-    location = qualified(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex[:16]}")
+    location = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex[:16]}"
     filesystem, path = _open(spark, location)
     filesystem.mkdirs(path)
-    _own_folders.add(location)
+    _own_folders.add(qualified(spark, location))
     return location
 
 
@@ -55,6 +55,7 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
 
 def remove_own_folder(spark: SparkSession, location: str) -> bool:
     """Remove a folder if this process created it, and say whether it did."""
+    location = qualified(spark, location)
     if location not in _own_folders:
         return False
     filesystem, path = _open(spark, location)

@@ -3,26 +3,29 @@
 Overwriting a Parquet folder is not atomic, and overwriting five is less so. Jobs therefore
 write a new release beside the old ones and mark it complete last::
 
-    target/00000002-9f1c07aa/fact_observation/...
-    target/00000002-9f1c07aa/dim_country/...
-    target/00000002-9f1c07aa/_COMPLETE
+    target/00000002-full-9f1c07aa52d3e6b4/fact_observation/...
+    target/00000002-full-9f1c07aa52d3e6b4/dim_country/...
+    target/00000002-full-9f1c07aa52d3e6b4/_COMPLETE
 
 Readers see complete releases only, so a job that fails or is stopped changes nothing.
-Earlier releases are never removed, since queries may still be reading them. A target takes
-one writer at a time.
+A ``full`` release replaces those before it, and a ``part`` adds to them. Publishing removes
+nothing, since queries may still be reading earlier releases. A target takes one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Container, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from indicator_mart.sources import filesystem
 
+LIVE, REPLACED, FAILED = "live", "replaced", "failed"
+
 _MARKER = "_COMPLETE"
+_FOLDER_NAME = re.compile(r"/\d{8,}-(?:(?P<kind>full|part)-)?[0-9a-f]{8,16}$")
 
 
 class NothingPublished(LookupError):
@@ -69,17 +72,19 @@ class Target:
     def numbered(self, number: int) -> Release:
         return self._required(self._find(f"{number:08d}"))[0]
 
-    def read_appended(self, name: str, numbers: range | None = None) -> DataFrame:
+    def read_appended(self, name: str, numbers: Container[int] | None = None) -> DataFrame:
         """A table to which every release adds rows, from all releases or the given ones."""
         chosen = [each for each in self.releases() if numbers is None or each.number in numbers]
         return self.spark.read.parquet(*(each.location(name) for each in self._required(chosen)))
 
     @contextmanager
-    def new_release(self, number: int | None = None) -> Iterator[Release]:
+    def new_release(self, number: int | None = None, appends: bool = False) -> Iterator[Release]:
         """Open a release that becomes visible if the block ends without an error."""
         if number is None:
             number = max((release.number for release in self.releases()), default=0) + 1
-        release = Release(self.spark, f"{self.folder}/{number:08d}-{uuid4().hex[:8]}", number)
+        name = f"{number:08d}-{'part' if appends else 'full'}"
+        folder = filesystem.create_folder(self.spark, self.folder, name)
+        release = Release(self.spark, folder, number)
         yield release
         filesystem.create_marker(self.spark, release.location(_MARKER))
 
@@ -89,6 +94,29 @@ class Target:
             release.write(name, rows)
         return release.read(name, rows.schema)
 
+    def states(self) -> dict[str, str]:
+        """The folder of every release that was ever begun: live, replaced or failed."""
+        folders = filesystem.find(self.spark, f"{self.folder}/[0-9]*-*")
+        begun = {folder: name for folder in folders if (name := _FOLDER_NAME.search(folder))}
+        markers = set(filesystem.find(self.spark, f"{self.folder}/[0-9]*-*/{_MARKER}"))
+        states, is_replaced = {}, False
+        for folder, name in reversed(begun.items()):
+            if f"{folder}/{_MARKER}" in markers:
+                states[folder] = REPLACED if is_replaced else LIVE
+                is_replaced |= name["kind"] == "full"
+            else:
+                states[folder] = FAILED
+        return dict(sorted(states.items()))
+
+    def expire(self) -> list[str]:
+        """Remove the replaced and failed releases that this process wrote. It counts as a writer.
+
+        Returns those that other runs left. They are as safe to remove, but the library never
+        deletes what it has only found.
+        """
+        dead = [folder for folder, state in self.states().items() if state != LIVE]
+        return [folder for folder in dead if not filesystem.remove_own_folder(self.spark, folder)]
+
     def _find(self, number_glob: str) -> list[Release]:
         by_number = {}
         for marker in filesystem.find(self.spark, f"{self.folder}/{number_glob}-*/{_MARKER}"):

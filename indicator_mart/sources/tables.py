@@ -55,14 +55,17 @@ class Lookups:
 class Warehouse:
     """The five tables of a stored star schema, read on demand with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, locations: Mapping[str, str]):
+    def __init__(
+        self, spark: SparkSession, locations: Mapping[str, str], release: Release | None = None
+    ):
         self.spark = spark
         self.locations = locations
+        self.release = release
 
     @staticmethod
     def of_release(release: Release) -> Warehouse:
         locations = {table.name: release.location(table.name) for table in schemas.STAR}
-        return Warehouse(release.spark, locations)
+        return Warehouse(release.spark, locations, release)
 
     @staticmethod
     def published(spark: SparkSession, target: str) -> Warehouse:
@@ -107,7 +110,7 @@ class DataFolder(Warehouse):
         locations = {name: f"{folder}/{entry}.parquet" for name, entry in entries.items()}
         if releases := Target(spark, folder).releases():
             locations.update(Warehouse.of_release(releases[-1]).locations)
-        super().__init__(spark, locations)
+        super().__init__(spark, locations, releases[-1] if releases else None)
 
     def stream(self, table: Table, max_batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
         """A table's files as they arrive, with its declared schema."""
