@@ -13,6 +13,13 @@ class MissingColumns(LoadRefused):
         self.columns = list(columns)
 
 
+class BadQuote(LoadRefused):
+    PROBLEM = "has a quoted cell that is not properly closed"
+
+    def __init__(self, source: str):
+        super().__init__(f"{source} {self.PROBLEM}")
+
+
 class BadRows(LoadRefused):
     """A strict load met catalogued rows that it cannot read."""
 

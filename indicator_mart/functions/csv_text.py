@@ -1,8 +1,9 @@
 """Splitting comma-separated text that is held in a column.
 
 The dialect is RFC 4180: a quoted cell may hold commas, line breaks and doubled quotes, a
-backslash is ordinary, and LF or CRLF ends a record. ``from_csv`` cannot stand in, because
-it needs one fixed column order and does not tell how many cells a record has.
+backslash is ordinary, and LF or CRLF ends a record. A quote inside a bare cell is ordinary
+too. ``from_csv`` cannot stand in, because it needs one fixed column order and does not tell
+how many cells a record has.
 """
 
 from pyspark.sql import Column
@@ -12,7 +13,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote opens a cell only at the cell's start. Possessive quantifiers keep matching linear
 # and off the stack, however long a cell is.
-_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?)++|"|\r(?!\n))++'
+_RECORD = r'(?:[^"\r\n]++|(?<![^,\n])(?:"[^"]*+"?)++|"|\r(?!\n|\z))++'
+_WELL_QUOTED = r'\A(?:[^"]++|(?<=[^,\n])"|(?:"[^"]*+")++(?=,|\r?\n|\r?\z))*+\z'
 _CELL = r'\G((?:"[^"]*+")++|[^,]*+),'
 
 
@@ -42,5 +44,6 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def quote_count(line: Column) -> Column:
-    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+def is_well_quoted(text: Column) -> Column:
+    """Whether every cell that opens with a quote is closed by one, and ends there."""
+    return ~text.contains('"') | text.rlike(_WELL_QUOTED)

@@ -8,6 +8,7 @@ Refused files are tried again, since they or the catalog may have been mended.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicator_mart.errors import BadQuote
 from indicator_mart.functions import cells
 from indicator_mart.operators import staging
 from indicator_mart.operators.joins import lookup_join, with_indicator
@@ -15,19 +16,20 @@ from indicator_mart.operators.revisions import latest_versions
 from indicator_mart.schemas import FACT
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Target
-from indicator_mart.sources.scratch import materialize
+from indicator_mart.sources.scratch import materialize, scratch_scope
 
 _LEDGER = "file_ledger"
 
 
 def file_verdicts(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One verdict per file: 'loaded', or 'missing_header' or 'bad_row' with the ``reason``."""
+    """Per file: 'loaded', or 'bad_quote', 'missing_header' or 'bad_row' with the ``reason``."""
     is_read = csv_files.has_required_headers() & (F.col("record_no") > 0)
     is_kept = is_read & F.isnotnull("domain")
     counted = (
         with_indicator(staging.with_indicator_code(parsed), catalog, "domain", how="left")
         .groupBy("file_id", "file_name", F.array_join("missing_required", ", ").alias("missing"))
         .agg(
+            F.bool_or("bad_quote").alias("bad_quote"),
             F.count_if(is_read).alias("rows_total"),
             F.count_if(is_kept).alias("rows_kept"),
             F.count_if(is_kept & ~cells.is_number("obs_value")).alias("unparsed"),
@@ -36,9 +38,16 @@ def file_verdicts(parsed: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     lacks_header, has_bad_row = F.col("missing") != "", F.isnotnull("bad")
     refused = lacks_header | has_bad_row
-    status = F.when(lacks_header, "missing_header").when(has_bad_row, "bad_row").otherwise("loaded")
-    reason = F.when(lacks_header, F.format_string("no column %s", "missing")).when(
-        has_bad_row, F.format_string("record %s lacks a label or a readable year", "bad")
+    status = (
+        F.when(F.col("bad_quote"), "bad_quote")
+        .when(lacks_header, "missing_header")
+        .when(has_bad_row, "bad_row")
+        .otherwise("loaded")
+    )
+    reason = (
+        F.when(F.col("bad_quote"), BadQuote.PROBLEM)
+        .when(lacks_header, F.format_string("no column %s", "missing"))
+        .when(has_bad_row, F.format_string("record %s lacks a label or a readable year", "bad"))
     )
     return counted.select(
         "file_id",
@@ -58,9 +67,9 @@ def load_downloads(records: DataFrame, catalog: DataFrame, target: str) -> DataF
     folder = Target(spark, target)
     if folder.releases():
         records = records.join(_loaded(folder.read_appended(_LEDGER)), "file_id", "left_anti")
-    # Parsed once, so that verdicts and facts describe the same text even if a file changes.
-    parsed = materialize(csv_files.with_feed_columns(records), "downloads")
-    with folder.new_release() as release:
+    with scratch_scope(spark), folder.new_release(appends=True) as release:
+        # Parsed once, so that verdicts and facts describe the same text even if a file changes.
+        parsed = materialize(csv_files.with_feed_columns(records), "downloads")
         verdicts = file_verdicts(parsed, catalog).withColumn("run", F.lit(release.number))
         release.write(_LEDGER, verdicts)
         accepted = _loaded(release.read(_LEDGER, verdicts.schema))

@@ -1,91 +1,164 @@
-"""Reading large CSV files in parallel blocks, although quoted cells may span lines."""
+"""Reading large CSV files in parallel blocks, although quoted cells may span lines.
 
-from pyspark.sql import Column, DataFrame, Window
+A block cannot know whether it starts inside a quoted cell. A first scan therefore sums it up under
+both assumptions, a pass over one row per block tells which of the two holds, and a second scan
+cuts the records. Lines stay where they are read, and only records that cross a border are shuffled.
+"""
+
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions import csv_text
-from indicator_mart.operators.joins import lookup_join
-from indicator_mart.operators.ordering import whole
+from indicator_mart.models.batches import ship_with_tasks
 from indicator_mart.sources.scratch import materialize
 
-_FILE = ("file_id", "file_name")
+# Where a line leaves the reader: outside a quoted cell, inside one, or at a misplaced quote.
+_OUTSIDE, _INSIDE, _BROKEN = range(3)
+
+_HASH_RANGE = 2**40
+
+# A block that holds this much of a single cell is taken to lie behind an unclosed quote.
+_LONGEST_CELL_BYTES = 64 * 1024 * 1024
 
+_BLOCK = ["path_id", "block"]
+_SUMMARIES = (
+    "path_id long, block long, hash long, bytes long, ends array<long>, records array<long>"
+)
+_STARTS = "path_id long, block long, state long, before long, hash long, bad_quote boolean"
+_PIECES = "path_id long, block long, record_no long, piece long, is_whole boolean, record string"
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin lines into (file_id, file_name, record_no, record), counting records from 0.
 
-    Each ``line`` comes with its file, its ``block`` in the file and its ``line_no`` in the
-    block. Both positions need only be in order, not consecutive.
+def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rejoin ``(path_id, block, line)``, in the order of a text scan, into records.
+
+    Returns the files as (path_id, hash, bad_quote), and (path_id, record_no, record) for those
+    without a bad quote. Records count from 0, and the hash is that of a file's lines.
     """
-    numbered = _number_records(lines)
     line = F.col("line")
-    ends_in_crlf = ~F.col("ends_quoted") & line.endswith("\r")
-    text = F.when(ends_in_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("record")
-    is_piece = F.col("starts_quoted") | F.col("ends_quoted")
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", text)))
-    is_one_record = csv_text.first_record(F.col("record")) == F.col("record")
+    lines = lines.withColumns(
+        {
+            "from_outside": _state_after(line),
+            "from_inside": F.when(~line.contains('"'), _INSIDE).otherwise(
+                _state_after(F.concat(F.lit('"'), line))
+            ),
+            "is_blank": line.isin("", "\r"),
+        }
+    )
+    measured = lines.withColumns({"hash": F.xxhash64(line), "bytes": F.octet_length(line)})
+    summaries = measured.drop("line").mapInArrow(_summarise, _SUMMARIES)
+    starts = materialize(summaries.groupBy("path_id").applyInArrow(_chain, _STARTS), "csv-blocks")
+
+    # One row per block is no more than Spark's own plan of the scan holds. Only a broadcast
+    # leaves the lines in order.
+    sound = F.broadcast(starts.where(~F.col("bad_quote")).select(*_BLOCK, "state", "before"))
+    pieces = materialize(lines.join(sound, _BLOCK).mapInArrow(_cut, _PIECES), "csv-records")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece", "record")))
     rejoined = (
-        numbered.where(is_piece)
-        .groupBy(*_FILE, "record_no")
-        .agg(F.array_join(pieces["record"], "\n").alias("record"))
-        .withColumn("record", F.when(is_one_record, F.col("record")).otherwise(_stray_quote()))
+        pieces.where(~F.col("is_whole"))
+        .groupBy("path_id", "record_no")
+        .agg(F.array_join(in_order["record"], "\n").alias("record"))
     )
-    return numbered.where(~is_piece).select(*_FILE, "record_no", text).union(rejoined)
+    record = F.col("record")
+    chomped = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    records = pieces.where("is_whole").select(rejoined.columns).union(rejoined)
+    files = starts.select("path_id", "hash", "bad_quote").distinct()
+    return files, records.withColumn("record", chomped)
 
 
-def _stray_quote() -> Column:
-    """Counting quotes works only if they all enclose cells. Fail rather than merge records."""
-    return F.raise_error(F.concat("file_name", F.lit(" has a stray or unclosed quote")))
+def _state_after(text: Column) -> Column:
+    return (
+        F.when(csv_text.is_well_quoted(text), _OUTSIDE)
+        .when(csv_text.is_well_quoted(F.concat(text, F.lit('"'))), _INSIDE)
+        .otherwise(_BROKEN)
+    )
 
 
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Find the record of each line, and whether the line starts and ends inside quotes.
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Iterator[pa.RecordBatch]]]:
+    """Each block's key, and its lines in batches."""
 
-    A line starts inside a quoted cell if an odd number of quotes precede it in the file. A
-    block cannot know that by itself, so it counts its records under both assumptions, and
-    a pass over one row per block then tells which of the two holds.
-    """
-    in_block = Window.partitionBy("file_id", "block").orderBy("line_no")
-    is_odd = F.col("quotes_before") % 2 == 1
-    is_blank = F.col("line").isin("", "\r")
-    counted = materialize(
-        lines.withColumn("quotes", csv_text.quote_count(F.col("line")))
-        .withColumn("quotes_before", F.sum("quotes").over(in_block) - F.col("quotes"))
-        .withColumns(
-            {
-                "if_unquoted": F.count_if(~is_odd & ~is_blank).over(in_block),
-                "if_quoted": F.count_if(is_odd & ~is_blank).over(in_block),
-            }
-        ),
-        "csv-lines",
-    )
+    def runs() -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in batches:
+            keys = np.column_stack([batch[name] for name in _BLOCK])
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield dict(zip(_BLOCK, keys[start].tolist())), batch[start:end]
 
-    in_file = Window.partitionBy("file_id").orderBy("block")
-    block_quoted = F.when(F.sum("quotes").over(whole(in_file)) % 2 == 1, _stray_quote()).otherwise(
-        (F.sum("quotes").over(in_file) - F.col("quotes")) % 2 == 1
-    )
-    begun = F.when(F.col("block_quoted"), F.col("if_quoted")).otherwise(F.col("if_unquoted"))
-    blocks = (
-        counted.groupBy(*_FILE, "block")
-        .agg(
-            F.sum("quotes").alias("quotes"),
-            F.max("if_unquoted").alias("if_unquoted"),
-            F.max("if_quoted").alias("if_quoted"),
-        )
-        .withColumn("block_quoted", block_quoted)
-        .withColumn("records_before", F.sum(begun).over(in_file) - begun)
-        .select("file_id", "block", "block_quoted", "records_before")
-    )
+    return ((key, map(itemgetter(1), own)) for key, own in groupby(runs(), itemgetter(0)))
 
-    starts_quoted = F.col("block_quoted") != is_odd
-    return (
-        lookup_join(counted, materialize(blocks, "csv-blocks"), ["file_id", "block"])
-        .where(starts_quoted | ~is_blank)
-        .withColumns(
-            {
-                "record_no": F.col("records_before") + begun - 1,
-                "starts_quoted": starts_quoted,
-                "ends_quoted": starts_quoted != (F.col("quotes") % 2 == 1),
-            }
-        )
-    )
+
+def _follow(lines: pa.RecordBatch, state: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """From a state: which lines start inside a cell, which begin a record, and the state after."""
+    after = np.array([lines["from_outside"], lines["from_inside"]])
+    # A line either sets the state, whatever it was, or else keeps or flips it.
+    flips = np.append(state, after[_OUTSIDE]) == _INSIDE
+    sets = np.append(True, flips[1:] == (after[_INSIDE] == _INSIDE))
+    last_set = np.maximum.accumulate(np.where(sets, np.arange(len(sets)), 0))
+    flipped = np.cumsum(flips)
+    states = (flipped - flipped[last_set] + flips[last_set]) % 2
+    is_broken = state == _BROKEN or (after[states[:-1], np.arange(len(lines))] == _BROKEN).any()
+    inside = states[:-1] == _INSIDE
+    begins = ~inside & ~np.array(lines["is_blank"])
+    return inside, begins, _BROKEN if is_broken else int(states[-1])
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for key, block in _blocks(batches):
+        summary = key | {"hash": 0, "bytes": 0, "ends": [_OUTSIDE, _INSIDE], "records": [0, 0]}
+        for lines in block:
+            summary["hash"] = (summary["hash"] + int(lines["hash"].to_numpy().sum())) % _HASH_RANGE
+            summary["bytes"] += pc.sum(lines["bytes"]).as_py()
+            for assumed in (_OUTSIDE, _INSIDE):
+                _, begins, summary["ends"][assumed] = _follow(lines, summary["ends"][assumed])
+                summary["records"][assumed] += int(begins.sum())
+        yield pa.RecordBatch.from_pylist([summary])
+
+
+def _chain(summaries: pa.Table) -> pa.Table:
+    """For the blocks of one file, the state at each one's start and the records before it."""
+    starts, state, before = [], _OUTSIDE, 0
+    for block in summaries.sort_by("block").to_pylist():
+        starts.append({name: block[name] for name in _BLOCK} | {"state": state, "before": before})
+        begun, state = block["records"][state], block["ends"][state]
+        before += begun
+        runs_away = state == _INSIDE and not begun and block["bytes"] > _LONGEST_CELL_BYTES
+        if state == _BROKEN or runs_away:
+            break
+    content = sum(summaries["hash"].to_pylist()) % _HASH_RANGE
+    verdict = {"hash": content, "bad_quote": state != _OUTSIDE}
+    return pa.Table.from_pylist([start | verdict for start in starts])
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join each batch's lines into records, of which the first and the last may be pieces."""
+    for _, block in _blocks(batches):
+        for piece, lines in enumerate(block):
+            if piece == 0:
+                state, before = lines["state"][0].as_py(), lines["before"][0].as_py()
+            inside, begins, state = _follow(lines, state)
+            numbers = (before - 1 + np.cumsum(begins))[inside | begins]
+            numbers, firsts = np.unique(numbers, return_index=True)
+            is_whole = numbers >= before
+            is_whole[-1:] &= state == _OUTSIDE
+            before += int(begins.sum())
+
+            kept = lines["line"].filter(inside | begins)
+            grouped = pa.ListArray.from_arrays(np.append(firsts, len(kept)), kept)
+            yield pa.record_batch(
+                {
+                    **{name: lines[name][: len(numbers)] for name in _BLOCK},
+                    "record_no": numbers,
+                    "piece": np.full_like(numbers, piece),
+                    "is_whole": is_whole,
+                    "record": pc.binary_join(grouped, "\n"),
+                }
+            )
+
+
+ship_with_tasks(__name__)

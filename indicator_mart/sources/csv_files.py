@@ -4,18 +4,20 @@ Spark's CSV source applies one column order to all files, and gives a whole file
 as soon as cells may hold line breaks. This module does neither. Both of its sources, a table
 of file contents and a folder, give the same *records* table:
 
-    file_id, file_name
+    file_id, file_name, bad_quote
     n_columns, missing_required, missing_optional, positions    the file's header
     record_no, record                                           0 is the header itself
 
-Every file has a record 0, even an empty one, so that audits can account for all files.
+Every file has a record 0, even an empty one, so that audits can account for all files. A file
+with a quoted cell that is never closed, or that goes on after its closing quote, cannot be cut
+into records safely. Whatever its size, it is marked ``bad_quote`` and otherwise reads as empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from indicator_mart.errors import MissingColumns
+from indicator_mart.errors import BadQuote, MissingColumns
 from indicator_mart.functions import cells, csv_text
 from indicator_mart.operators.joins import estimated_bytes, lookup_join
 from indicator_mart.schemas import FEED_HEADERS, OPTIONAL_HEADERS, REQUIRED_HEADERS
@@ -30,7 +32,7 @@ _NO_CELL_DOMINATES_BYTES = 6 * 1024**3
 _RECORDS_PER_DEAL = 256
 
 _FILE = ("file_id", "file_name")
-_LAYOUT = ("n_columns", "missing_required", "missing_optional", "positions")
+_LAYOUT = ("bad_quote", "n_columns", "missing_required", "missing_optional", "positions")
 # An export's seq is a file's place in path order, followed by this many bits of record number.
 _RECORD_BITS = 40
 
@@ -53,32 +55,40 @@ def records_of_folder(
 ) -> DataFrame:
     """The records of the UTF-8 files at a path: a file, a folder or a glob.
 
-    Files up to ``whole_file_bytes`` are read whole, and larger ones in parallel blocks. A
-    file's id is a hash of its path, and so stays the same from run to run.
+    Files up to ``whole_file_bytes`` are read whole, and larger ones in parallel blocks, with
+    the same records. A file's id is a hash of its path and content, so it stays the same from
+    run to run until the file changes.
     """
-    name, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    name, size = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size")
     texts = spark.read.text(path, wholetext=True)
-    small = texts.where(size <= whole_file_bytes).select(*_identify(name), "value")
+    small = texts.where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))
     # Scans pass over files of no bytes, which only the listing shows.
     listing = inline_table(spark, zip(texts.inputFiles()), StructType().add("path", "string"))
-    scanned = spark.read.format("binaryFile").load(path).select(*_identify(name))
-    empty = listing.select(*_identify(F.col("path"))).join(scanned, list(_FILE), "left_anti")
+    listing = listing.select(_file_name(F.col("path")))
+    scanned = spark.read.format("binaryFile").load(path).select(name)
+    empty = listing.join(scanned, "file_name", "left_anti")
     contents = small.unionByName(empty, allowMissingColumns=True)
-    records = _split_contents(contents.withColumnRenamed("value", "content"))
+    records = _split_contents(contents.withColumn("file_id", F.xxhash64("file_name", "content")))
 
     lines = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if lines.isEmpty():
         return records
-    placed_lines = lines.select(
-        *_identify(name),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
+    files, large = csv_blocks.records_of_lines(
+        lines.select(
+            F.xxhash64(name).alias("path_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("value").alias("line"),
+        )
+    )
+    files = (
+        files.join(listing.withColumn("path_id", F.xxhash64("file_name")), "path_id")
+        .join(large.where("record_no = 0"), "path_id", "left")
+        .withColumns({"file_id": F.xxhash64("file_name", "hash"), "record_no": F.lit(0)})
     )
-    large = csv_blocks.records_of_lines(placed_lines)
-    layouts = _with_layout(large.where("record_no = 0"), F.col("record"))
-    layouts = materialize(layouts.select("file_id", *_LAYOUT), "csv-layouts")
-    return records.unionByName(lookup_join(large, layouts, "file_id"))
+    headers = materialize(_with_layout(files, F.col("record")), "csv-layouts")
+    layouts = headers.select("path_id", *_FILE, *_LAYOUT)
+    bodies = lookup_join(large.where("record_no > 0"), layouts, "path_id")
+    return records.union(headers.select(records.columns)).union(bodies.select(records.columns))
 
 
 def has_required_headers() -> Column:
@@ -96,8 +106,13 @@ def with_feed_columns(records: DataFrame) -> DataFrame:
 
 
 def scan(records: DataFrame) -> DataFrame:
-    """The text cells of every record after the header, in files with all required headers."""
-    readable = records.where(has_required_headers() & (F.col("record_no") > 0))
+    """The text cells of every record after the header, in files with all required headers.
+
+    Fails on a file with a bad quote, since leaving it out would go unnoticed.
+    """
+    refusal = F.raise_error(F.concat("file_name", F.lit(f" {BadQuote.PROBLEM}")))
+    is_wanted = has_required_headers() & (F.col("record_no") > 0)
+    readable = records.where(F.when(F.col("bad_quote"), refusal).otherwise(is_wanted))
     return with_feed_columns(readable).select("file_id", "record_no", *FEED_HEADERS)
 
 
@@ -125,17 +140,19 @@ def read_export(
 ) -> DataFrame:
     """One export, in one file or several, as a feed whose ``seq`` follows path and record order.
 
-    The text is parsed once, into scratch. Fails if any file lacks a required column.
+    The text is parsed once, into scratch. Fails if a file has a bad quote or lacks a column.
     """
     parsed = with_feed_columns(records_of_folder(spark, path, whole_file_bytes))
     parsed = materialize(parsed, "export")
     headers = parsed.where("record_no = 0")
     # One row per file: no more than the listing that Spark holds in memory anyway.
     places = headers.withColumn("place", F.row_number().over(Window.orderBy("file_name")) - 1)
-    places = materialize(places.select(*_FILE, "missing_required", "place"), "export-files")
+    places = materialize(places.drop(*FEED_HEADERS), "export-files")
     worst = places.orderBy(has_required_headers(), "place").first()
     if worst is None:
         raise MissingColumns(path, list(REQUIRED_HEADERS.values()))
+    if worst.bad_quote:
+        raise BadQuote(worst.file_name)
     if worst.missing_required:
         raise MissingColumns(worst.file_name, worst.missing_required)
     seq = F.shiftleft(F.col("place").cast("bigint"), _RECORD_BITS) + F.col("record_no")
@@ -143,14 +160,15 @@ def read_export(
     return rows.select(seq.alias("seq"), *FEED_HEADERS)
 
 
-def _identify(path: Column) -> list[Column]:
+def _file_name(path: Column) -> Column:
     # Listings spell a path without a host as "file:///a", and scans as "file:/a".
-    name = F.regexp_replace(path, r"^(\w+):///", "$1:/")
-    return [F.xxhash64(name).alias("file_id"), name.alias("file_name")]
+    return F.regexp_replace(path, r"^(\w+):///", "$1:/").alias("file_name")
 
 
 def _split_contents(files: DataFrame) -> DataFrame:
-    content = csv_text.without_byte_order_mark(F.col("content"))
+    text = csv_text.without_byte_order_mark(F.col("content"))
+    files = files.withColumn("bad_quote", csv_text.is_well_quoted(text).eqNullSafe(False))
+    content = F.when(~F.col("bad_quote"), text)
     records = F.posexplode_outer(csv_text.records(content)).alias("record_no", "record")
     return (
         _with_layout(files, csv_text.first_record(content))

@@ -10,9 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from indicator_mart import schemas
-from indicator_mart.errors import MissingColumns
+from indicator_mart.errors import BadQuote, MissingColumns
+from indicator_mart.plans.downloads import load_downloads
 from indicator_mart.queries import feed_audits, loads
 from indicator_mart.sources import csv_files
+from indicator_mart.sources.default_lookups import default_lookups
 from indicator_mart.sources.tables import DataFolder
 from tests.building import csv_text, feed_row, files_of
 from tests.comparing import assert_same_rows
@@ -33,6 +35,7 @@ ODD_FILES = [
     f'"{REQUIRED[0]}",{HEADER},{OPTIONAL[1]},"{REQUIRED[1]}"\n0,1,2,3,4,5,6,7,8,9\n0,1,2',
     f"{HEADER.lower()}\n1,2,3,4,5,6,7\n",
     f" {HEADER}\n1,2\n",
+    f'{HEADER}\n5" pipe,"two\nlines",6" pipe\n7" pipe,"last"\r',
     f'{HEADER}\n"' + 'long, ""quoted""\n' * 5000 + '",2',
 ]
 
@@ -145,11 +148,36 @@ def test_a_quote_inside_a_bare_cell_is_ordinary(spark):
     assert_same_rows(csv_files.scan(records), expected_scan(contents))
 
 
-@pytest.mark.parametrize("body", ['1,"never closed\n3,4\n', '5" pipe,1\n6" pipe,2\n'])
-def test_a_large_file_with_stray_quotes_is_refused_not_misread(spark, tmp_path, body):
-    folder = write_files(tmp_path, {"odd.csv": f"{HEADER}\n{body}"})
-    with pytest.raises(PySparkException, match="odd.csv has a stray or unclosed quote"):
-        csv_files.read_export(spark, folder, whole_file_bytes=10)
+@pytest.mark.parametrize("whole_file_bytes", [10, csv_files.WHOLE_FILE_BYTES])
+def test_quotes_follow_one_rule_at_every_size(own_session, tmp_path, target, whole_file_bytes):
+    own_session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    rows = [feed_row(data_source="CELL" if n == 3 else "plain") for n in range(100)]
+    cells = {"pipe": '5" pipe', "open": '"never closed', "trailing": '"closed" early'}
+    contents = {name: csv_text(*rows).replace("CELL", cell) for name, cell in cells.items()}
+    contents["swallowing"] = contents["open"] + '"a,b",c\n"d'
+    (tmp_path / "in").mkdir()
+    folder = write_files(tmp_path / "in", contents)
+
+    def load_files() -> list[tuple]:
+        records = csv_files.records_of_folder(own_session, folder, whole_file_bytes)
+        ledger = load_downloads(records, default_lookups(own_session).catalog, target).collect()
+        return [(Path(row.file_name).name, row.status, row.rows_loaded) for row in ledger]
+
+    refused = [(name, "bad_quote", 0) for name in ("open", "trailing", "swallowing")]
+    assert_same_rows(load_files(), [("pipe", "loaded", 100), *refused])
+    feed = csv_files.read_export(own_session, f"{folder}/pipe", whole_file_bytes)
+    assert feed.where(F.col("data_source") == '5" pipe').count() == 1
+    with pytest.raises(BadQuote, match="open"):
+        csv_files.read_export(own_session, f"{folder}/open", whole_file_bytes)
+
+    write_files(tmp_path / "in", {"pipe": contents["pipe"].replace('5" pipe', '6" pipe')})
+    assert_same_rows(load_files(), [*[("pipe", "loaded", 100)] * 2, *refused])
+
+
+def test_a_scan_does_not_pass_over_a_bad_quote_in_silence(spark):
+    records = csv_files.records_of_contents(files_of(spark, {1: f'{HEADER}\n"never closed'}))
+    with pytest.raises(PySparkException, match=BadQuote.PROBLEM):
+        csv_files.scan(records).collect()
 
 
 def test_one_dominant_download_is_parsed_by_several_tasks(spark):
