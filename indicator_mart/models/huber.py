@@ -18,7 +18,7 @@ def huber_line(points: Column | str, threshold: float) -> Column:
     """The ``intercept`` and ``slope`` that fit an array of (x, y, weight) best.
 
     Residuals count squared up to ``threshold`` and linearly beyond it. The points must
-    have at least two different x.
+    have at least two different x. A fit that does not converge fails its task.
     """
 
     @F.arrow_udf("intercept double, slope double")
@@ -59,11 +59,11 @@ def _fit(
 
         goes_on = np.hypot(total(pull), total(pull * arm)) > _GRADIENT_TOLERANCE * total(weight)
         if not goes_on.any():
-            break
+            return intercept, slope
         x, y, weight = (column[goes_on[line]] for column in (x, y, weight))
         line = (np.cumsum(goes_on) - 1)[line[goes_on[line]]]
         unsettled, damping = unsettled[goes_on], damping[goes_on]
-    return intercept, slope
+    raise ArithmeticError(f"{len(unsettled)} Huber fits did not converge in {_MAX_STEPS} steps")
 
 
 def _loss(residual: np.ndarray, threshold: float) -> np.ndarray:

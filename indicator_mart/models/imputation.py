@@ -2,33 +2,27 @@
 
 An estimate starts from the mean of the country's peers, those of its region and income
 group. It then moves by how the country differs from them on related indicators. Relations
-come from a factor model of the indicators' correlations, so only an indicators-by-indicators
-matrix is ever gathered, and countries are never compared with each other one by one.
+come from a few latent factors per country and indicator, which alternating least squares fits
+on the cluster. Nothing is gathered, and countries are never compared with each other one by one.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.codes import PERCENT_UNIT
 from indicator_mart.functions.measures import clipped
-from indicator_mart.models.batches import ship_with_tasks, unpack
-from indicator_mart.models.correlations import pairwise_correlations
 from indicator_mart.operators.joins import lookup_join, with_indicator
 from indicator_mart.operators.observations import current_totals, measured
+from indicator_mart.operators.ordering import with_row_number
 from indicator_mart.sources.scratch import materialize
-from indicator_mart.sources.tables import inline_table
 
-MAX_INDICATORS = 2000
-
-_RECENT_OBSERVATIONS = 5
-_FACTORS = 4
-# A peer mean or a correlation counts half when it rests on this many countries.
+_HALF_LIFE_YEARS = 3
+# A peer mean counts half when it rests on this many countries.
 _PEER_PRIOR = 5
-_CORRELATION_PRIOR = 10
-# The share of an indicator's variance that the factors are never trusted to explain.
-_MIN_NOISE = 0.1
+_FACTORS = 4
+_ITERATIONS = 8
+_REGULARISATION = 0.15
 
 
 def impute_missing(fact: DataFrame, countries: DataFrame, indicators: DataFrame) -> DataFrame:
@@ -39,7 +33,13 @@ def impute_missing(fact: DataFrame, countries: DataFrame, indicators: DataFrame)
     """
     members = countries.select("country_code", F.struct("region", "income_group").alias("peers"))
     levels = materialize(recent_levels(fact, indicators).join(members, "country_code"), "levels")
-    scales, codes = _scales(levels)
+    scales = levels.groupBy("indicator_code", "domain", "is_percent").agg(
+        F.avg("scaled").alias("mean"),
+        F.stddev_pop("scaled").alias("deviation"),
+        F.min("scaled").alias("lowest"),
+        F.max("scaled").alias("highest"),
+    )
+    scales = _numbered(scales, "indicator_code", "slot")
     scores = lookup_join(levels.drop("domain", "is_percent"), scales, "indicator_code").withColumn(
         "score", F.zeroifnull(F.try_divide(F.col("scaled") - F.col("mean"), "deviation"))
     )
@@ -53,19 +53,20 @@ def impute_missing(fact: DataFrame, countries: DataFrame, indicators: DataFrame)
     residuals = lookup_join(scores, peer_means, ["slot", "peers"]).withColumn(
         "value", F.col("score") - F.col("peer_score")
     )
-    known = residuals.groupBy("country_code").agg(
-        F.collect_list(F.struct("slot", "value")).alias("known")
-    )
-    expected = _expected_residuals(F.coalesce("known", F.array()), _loadings(residuals, codes))
+    known = levels.groupBy("country_code").agg(F.count("*").cast("int").alias("indicators_used"))
+    known = _numbered(known, "country_code", "member")
+    positions, loadings = _factors(residuals.join(known, "country_code"))
+    products = F.zip_with("position", "loading", lambda ours, theirs: ours * theirs)
+    expected = F.zeroifnull(F.aggregate(products, F.lit(0.0), lambda total, term: total + term))
     reported = measured(fact).select("country_code", "indicator_code").distinct()
-    scaled = F.col("mean") + F.col("deviation") * (F.zeroifnull("peer_score") + F.col("residual"))
+    scaled = F.col("mean") + F.col("deviation") * (F.zeroifnull("peer_score") + expected)
     within_range = clipped(scaled, F.col("lowest"), F.col("highest"))
     estimate = F.when(F.col("is_percent"), within_range).otherwise(F.sinh(within_range))
     return (
-        members.join(known, "country_code", "left")
-        .withColumns({"expected": expected, "indicators_used": F.zeroifnull(F.array_size("known"))})
-        .select("*", F.posexplode_outer("expected").alias("slot", "residual"))
+        members.join(known.join(positions, "member"), "country_code", "left")
+        .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(scales.count()))))
         .transform(lookup_join, scales, "slot")
+        .transform(lookup_join, loadings, "slot")
         .transform(lookup_join, peer_means, ["slot", "peers"], "left")
         .join(reported, reported.columns, "left_anti")
         .select(
@@ -73,82 +74,63 @@ def impute_missing(fact: DataFrame, countries: DataFrame, indicators: DataFrame)
             "indicator_code",
             "domain",
             estimate.alias("estimate"),
-            "indicators_used",
+            F.zeroifnull("indicators_used").alias("indicators_used"),
             F.zeroifnull("peer_count").alias("peer_count"),
         )
     )
 
 
 def recent_levels(fact: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The median of each series' latest totals, as ``level`` and on a modelling scale.
+    """The median of all of a series' totals, weighted by recency, as ``level`` and ``scaled``.
 
     Rates and counts span orders of magnitude, so all but percentages are ``scaled`` by
     the inverse hyperbolic sine, a logarithm that also takes zero.
     """
-    newest_first = Window.partitionBy("country_code", "indicator_code").orderBy(F.desc("year"))
+    series = Window.partitionBy("country_code", "indicator_code")
+    age = F.max("year").over(series) - F.col("year").cast("double")
+    share = F.sum("weight").over(series.orderBy("value")) / F.sum("weight").over(series)
     is_percent = F.col("unit_of_measure").eqNullSafe(PERCENT_UNIT)
     scaled = F.when(is_percent, F.col("level")).otherwise(F.asinh("level"))
     return (
         current_totals(fact)
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= _RECENT_OBSERVATIONS)
+        .withColumn("weight", F.pow(0.5, age / _HALF_LIFE_YEARS))
+        .withColumn("share_so_far", share)
+        .where("share_so_far >= 0.5")
         .groupBy("country_code", "indicator_code")
-        .agg(F.median("value").alias("level"))
+        .agg(F.min("value").alias("level"))
         .transform(with_indicator, indicators, "domain", "unit_of_measure")
         .withColumns({"is_percent": is_percent, "scaled": scaled})
         .drop("unit_of_measure")
     )
 
 
-def _scales(levels: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Each indicator's mean, spread, range and ``slot`` in the model, and the codes by slot."""
-    scales = levels.groupBy("indicator_code", "domain", "is_percent").agg(
-        F.avg("scaled").alias("mean"),
-        F.stddev_pop("scaled").alias("deviation"),
-        F.min("scaled").alias("lowest"),
-        F.max("scaled").alias("highest"),
-    )
-    rows = scales.orderBy("indicator_code").take(MAX_INDICATORS + 1)
-    if len(rows) > MAX_INDICATORS:
-        raise ValueError(f"cannot model more than {MAX_INDICATORS} indicators together")
-    slotted = inline_table(
-        levels.sparkSession,
-        [(*row, slot) for slot, row in enumerate(rows)],
-        scales.withColumn("slot", F.lit(0)).schema,
+def _numbered(rows: DataFrame, code: str, name: str) -> DataFrame:
+    """Give codes the consecutive integers that the factor model knows them by."""
+    ordered = rows.orderBy(code).withColumn("place", F.monotonically_increasing_id())
+    numbered = with_row_number(materialize(ordered, "codes"), "place", name)
+    return materialize(numbered.withColumn(name, F.col(name).cast("int")).drop("place"), "numbers")
+
+
+def _factors(residuals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``member``'s ``position`` and each ``slot``'s ``loading``; their product fits values."""
+    spark = residuals.sparkSession
+    residuals = materialize(residuals.select("member", "slot", "value"), "residuals")
+    if residuals.isEmpty():
+        positions = loadings = spark.createDataFrame([], "id int, features array<float>")
+    else:
+        model = ALS(
+            rank=_FACTORS,
+            maxIter=_ITERATIONS,
+            regParam=_REGULARISATION,
+            numUserBlocks=spark.sparkContext.defaultParallelism,
+            numItemBlocks=spark.sparkContext.defaultParallelism,
+            userCol="member",
+            itemCol="slot",
+            ratingCol="value",
+            seed=0,
+        ).fit(residuals)
+        positions, loadings = model.userFactors, model.itemFactors
+    return (
+        materialize(positions.toDF("member", "position"), "positions"),
+        materialize(loadings.toDF("slot", "loading"), "loadings"),
     )
-    return slotted, [row.indicator_code for row in rows]
-
-
-def _loadings(residuals: DataFrame, codes: list[str]) -> np.ndarray:
-    """How strongly each indicator follows each of the leading common factors."""
-    slot = {code: place for place, code in enumerate(codes)}
-    matrix = np.zeros((len(codes), len(codes)))
-    pairs = pairwise_correlations(residuals, ["country_code"], min_points=3).dropna()
-    for a, b, points, correlation in pairs.collect():
-        trusted = correlation * points / (points + _CORRELATION_PRIOR)
-        matrix[slot[a], slot[b]] = matrix[slot[b], slot[a]] = trusted
-    # An indicator's strongest correlation stands in for the variance that it shares.
-    np.fill_diagonal(matrix, np.abs(matrix).max(axis=1, initial=0))
-    strengths, directions = np.linalg.eigh(matrix)
-    return directions[:, -_FACTORS:] * np.sqrt(np.maximum(strengths[-_FACTORS:], 0))
-
-
-def _expected_residuals(known: Column, loadings: np.ndarray) -> Column:
-    """For every slot, the residual to expect of a country with the known (slot, residual)s."""
-    slots, factors = loadings.shape
-    signal = loadings / np.maximum(1 - (loadings**2).sum(axis=1, keepdims=True), _MIN_NOISE)
-
-    @F.arrow_udf("array<double>")
-    def expect(lists: pa.Array) -> pa.Array:
-        country, slot, residual = unpack(lists)
-        reported, residuals = np.zeros((2, len(lists), slots))
-        reported[country, slot], residuals[country, slot] = 1, residual
-        precision = np.eye(factors) + np.einsum("cs,sf,sg->cfg", reported, signal, loadings)
-        positions = np.linalg.solve(precision, (residuals @ signal)[..., None])[..., 0]
-        offsets = np.arange(len(lists) + 1, dtype=np.int32) * slots
-        return pa.ListArray.from_arrays(offsets, (positions @ loadings.T).ravel())
-
-    return expect(known)
-
-
-ship_with_tasks(__name__)

@@ -1,6 +1,5 @@
 """Mortality falls by a roughly steady share each year, so these models fit its logarithm."""
 
-import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,8 +49,7 @@ def robust_trend(
     lines = _fit_bins(points, min_years)
     while not (doubtful := lines.where(~is_settled)).isEmpty():
         if len(settled) == _MAX_REFINEMENTS:
-            warnings.warn("some trends did not settle and are approximate", stacklevel=2)
-            break
+            raise ArithmeticError(f"trends did not converge in {_MAX_REFINEMENTS} refinements")
         settled.append(lines.where(is_settled))
         again = lookup_join(points, materialize(doubtful, "doubtful-lines"), "country_code")
         lines = _fit_bins(again, min_years, *_distance_from_limit())

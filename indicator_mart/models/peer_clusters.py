@@ -41,6 +41,8 @@ def peer_clusters(
         means = assigned.groupBy("prediction").agg(F.avg("mortality"), F.avg("coverage")).collect()
         if len(means) == wanted:
             break
+    else:
+        raise ArithmeticError(f"none of {_MAX_STARTS} starts used all {wanted} clusters")
     ascending = [row.prediction for row in sorted(means, key=lambda row: row[1:])]
     number = F.array_position(F.lit(ascending), F.col("prediction")).cast("int")
     return assigned.select(*profiles.columns, number.alias("cluster"))

@@ -10,6 +10,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from indicator_mart import schemas
 from indicator_mart.codes import VACCINE_COVERAGE
 from indicator_mart.models import (
     adjusted_trend,
@@ -23,7 +24,7 @@ from indicator_mart.models import (
 from indicator_mart.queries import estimates
 from indicator_mart.queries import sql_parts as sql
 from indicator_mart.sources.tables import DataFolder
-from tests.building import countries_of, fact_of, observation
+from tests.building import countries_of, fact_of, observation, table_of
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 _HEADLINES = f"""(
@@ -255,6 +256,36 @@ def test_imputation_fills_exactly_the_unreported_pairs(spark, folder):
     assert all(math.isfinite(row.estimate) for row in estimated)
 
 
+def test_imputation_uses_old_observations_and_any_number_of_indicators(spark):
+    codes = [f"I{number}" for number in range(2100)]
+    dimension = [dict(indicator_code=code, indicator_name=code, domain="All") for code in codes]
+    indicators = table_of(spark, schemas.DIM_INDICATOR, dimension)
+    values = [9] * 20 + [5, 4, 3, 2, 6]
+    history = [observation("B", v, year, indicator="I0") for year, v in enumerate(values, 2000)]
+    for rows, level in ((history[-5:], 4), (history, 6)):
+        assert imputation.recent_levels(fact_of(spark, rows), indicators).first().level == level
+
+    fact = fact_of(spark, [*history, *(observation("A", 3, indicator=code) for code in codes)])
+    estimated = imputation.impute_missing(fact, countries_of(spark, "A", "B"), indicators)
+    assert_same_rows(estimated.select("country_code", "estimate"), [("B", 3.0)] * 2099)
+
+
+def test_fits_that_run_out_of_steps_raise(spark, monkeypatch):
+    monkeypatch.setattr(mortality, "_SETTLED_DOUBT", -1)
+    monkeypatch.setattr(mortality, "_MAX_REFINEMENTS", 1)
+    with pytest.raises(ArithmeticError, match="refinements"):
+        mortality.robust_trend(fact_of(spark, [observation(year=y) for y in range(2000, 2012)]))
+
+    monkeypatch.setattr(huber, "_MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="Huber"):
+        huber._fit(np.zeros(3, int), np.arange(3.0), np.array([0, 5.0, 1]), np.ones(3), 0.1)
+
+    monkeypatch.setattr(peer_clusters, "_MAX_STARTS", 0)
+    fact = fact_of(spark, [*both_indicators("A", 5, 90), *both_indicators("B", 50, 60)])
+    with pytest.raises(ArithmeticError, match="clusters"):
+        peer_clusters.peer_clusters(fact)
+
+
 def test_task_code_loads_where_the_library_is_not_installed():
     steps = [adjusted_trend._overlaps, adjusted_trend._levels, correlations._moments, huber._fit]
     load = "import pickle, sys; sys.modules['indicator_mart'] = None; pickle.load(sys.stdin.buffer)"
