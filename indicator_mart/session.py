@@ -27,11 +27,6 @@ _STARTUP_SETTINGS = {
 _SQL_DEFAULTS = {
     # Indicator tables compress so well that a few megabytes are work for several cores.
     "spark.sql.files.openCostInBytes": "512k",
-    # The state of the revision streams outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

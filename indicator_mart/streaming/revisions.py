@@ -1,8 +1,7 @@
 """Following the publisher's revisions as they arrive, out of order and at times twice.
 
 Results must not depend on how late a revision is, so these jobs set no watermark and their
-state grows with the number of revisions. Run them on the RocksDB state store, as
-``session.build_session`` does, which keeps that state on disk.
+state grows with the number of revisions. It is kept on disk, in the RocksDB state store.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from indicator_mart.codes import FEMALE, MALE, MORTALITY, TOTAL
 from indicator_mart.functions.measures import percent_change
-from indicator_mart.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
+from indicator_mart.operators.joins import estimated_bytes, lookup_join
 from indicator_mart.operators.observations import TOTAL_KEY, current_values, measured, observations
 from indicator_mart.operators.revisions import has_complete_key, latest_versions, winning_revisions
 from indicator_mart.schemas import NATURAL_KEY
@@ -28,6 +27,17 @@ _QUALITY = "daily_quality"
 _ALERTS = "revision_alerts"
 _PAIRS = "sex_gaps"
 _AVERAGES = "group_averages"
+_CELL_SUMS = "cell_sums"
+_SHARD_SUMS = "shard_sums"
+
+_BASELINE_PART_BYTES = 64 * 1024 * 1024
+_MOST_BASELINE_PARTS = 65_536
+
+# Also part of the layout on disk, and of the state of a running stream.
+_SHARDS_PER_YEAR = 64
+_PAIRING_STRIPES = 8
+
+_SUMS = ("rows", "values", "sum")
 
 
 def start_latest_revisions(
@@ -99,21 +109,20 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append an alert for each revision that moves a stored value by more than a share of it.
 
-    A batch first narrows the fact table to the keys that it revises, so the fact table is
-    scanned but, for a batch small enough to broadcast, not shuffled.
+    The fact table is read once at the start, into current values that are stored in many parts.
+    A batch reads only the parts that hold its keys. Restart the job after a new load.
     """
     figures = measured(revisions.where(has_complete_key() & ~F.col("withdrawn")))
     value, stored = F.col("value"), F.col("stored_value")
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    parts = min(max(cores, estimated_bytes(fact) // _BASELINE_PART_BYTES), _MOST_BASELINE_PARTS)
+    part = F.pmod(F.xxhash64("country_code", "indicator_code"), F.lit(parts)).alias("part")
+    current = current_values(fact).select(*NATURAL_KEY, value.alias("stored_value"), part)
+    current = materialize(current.repartition("part"), "baseline", partition_by="part")
 
     def write(batch: DataFrame, release: Release) -> None:
-        key_hash = F.xxhash64(*NATURAL_KEY)
-        hashes = batch.select(key_hash.alias("revised_key")).distinct()
-        with cached(batch), cached(hashes):
-            candidates = fact
-            if fits_broadcast(hashes):
-                is_revised = key_hash == F.col("revised_key")
-                candidates = fact.join(F.broadcast(hashes), is_revised, "left_semi")
-            baseline = current_values(candidates).withColumnRenamed("value", "stored_value")
+        with cached(batch):
+            baseline = current.where(_is_touched(batch.select(part), "part"))
             alerts = (
                 lookup_join(batch, baseline, NATURAL_KEY)
                 .where(F.abs(value - stored) > F.abs(stored) * min_move)
@@ -134,20 +143,23 @@ def start_sex_gaps(revisions: DataFrame, target: str, every: str | None = None)
     """Append the gap of each male and female revision that were issued within an hour.
 
     The hour of issue is part of the join key, so a revision meets only those of its own
-    and the neighbouring hours, however often its observation is revised.
+    and the neighbouring hours, however often its observation is revised. So is a stripe: a male
+    revision has one and a female one visits all, which shares out the pairs of a burst.
     """
     published = revisions.where(has_complete_key() & ~F.col("withdrawn"))
     figures = ("issued_at", "value")
 
-    def side(prefix: str, sex: str, hours: Column) -> DataFrame:
+    def side(prefix: str, sex: str, hours: Column, stripes: Column) -> DataFrame:
         own = (F.col(name).alias(f"{prefix}_{name}") for name in ("revision_id", *figures))
         distinct = _once(observations(published, sex=sex), *TOTAL_KEY, *figures)
-        return distinct.select(*TOTAL_KEY, hours.alias("hour"), *own)
+        return distinct.select(*TOTAL_KEY, hours.alias("hour"), stripes.alias("stripe"), *own)
 
     hour = F.unix_date(F.to_date("issued_at")) * 24 + F.hour("issued_at")
-    male = side("male", MALE, F.explode(F.sequence(hour - 1, hour + 1)))
+    own_stripe = F.pmod(F.hash("revision_id"), F.lit(_PAIRING_STRIPES))
+    male = side("male", MALE, F.explode(F.sequence(hour - 1, hour + 1)), own_stripe)
+    female = side("female", FEMALE, hour, F.explode(F.lit(list(range(_PAIRING_STRIPES)))))
     pairs = (
-        male.join(side("female", FEMALE, hour), [*TOTAL_KEY, "hour"])
+        male.join(female, [*TOTAL_KEY, "hour", "stripe"])
         .where(F.abs(F.col("male_issued_at") - F.col("female_issued_at")) <= _hours(1))
         .select("male_revision_id", "female_revision_id", *TOTAL_KEY, "male_value", "female_value")
         .withColumn("gap", F.col("male_value") - F.col("female_value"))
@@ -169,43 +181,68 @@ def start_group_averages(
 ) -> StreamingQuery:
     """Keep the mean per income group and year current as corrections and withdrawals arrive.
 
-    The fact table is read once, into sums per country and year. Each batch adds those sums
-    up afresh, with the winning revisions in their place, so no rounding error builds up.
+    The first batch reads the fact table, into sums per country and year. Those cells are kept in
+    shards. A later batch rewrites only the shards whose winning revisions it changed, and adds
+    them up afresh, so no rounding error builds up. Each shard's sums name the batch that holds it.
     """
     cell = ["country_code", "year"]
+    bucket = F.pmod(F.xxhash64("country_code"), F.lit(_SHARDS_PER_YEAR))
+    shard = F.col("year").cast("bigint") * _SHARDS_PER_YEAR + bucket
+    groups = countries.select("country_code", "income_group")
 
-    def sums(rows: DataFrame, counts: Column) -> DataFrame:
+    def cell_sums(rows: DataFrame, counts: Column, batch: int) -> DataFrame:
         value = F.when(counts, F.col("value"))
-        by_cell = rows.groupBy(*cell).agg(
-            F.count_if(counts).alias("rows"),
-            F.count(value).alias("values"),
-            F.sum(value).alias("sum"),
-        )
-        return by_cell.join(countries.select("country_code", "income_group"), "country_code")
-
-    stored = materialize(sums(observations(fact, indicator, TOTAL), F.lit(True)), "stored-sums")
+        sums = rows.groupBy(*cell).agg(F.count_if(counts), F.count(value), F.sum(value))
+        grouped = sums.toDF(*cell, *_SUMS).join(groups, "country_code")
+        return grouped.withColumns({"shard": shard, "batch": F.lit(batch)})
 
     def write(winners: DataFrame, release: Release) -> None:
-        with cached(sums(winners, ~F.col("withdrawn"))) as revised:
-            unrevised = stored.join(broadcast_if_small(revised.select(*cell)), cell, "left_anti")
-            averages = (
-                unrevised.unionByName(revised.where("rows > 0"))
-                .groupBy("income_group", "year")
-                .agg(
-                    F.try_divide(F.sum("sum"), F.sum("values")).alias("avg_mortality_rate"),
-                    F.sum("rows").alias("country_count"),
-                )
-            )
-            release.write(_AVERAGES, averages)
+        folder = Target(winners.sparkSession, target)
+        with cached(cell_sums(winners, ~F.col("withdrawn"), release.number)) as revised:
+            if release.number == 0:
+                earlier = cell_sums(observations(fact, indicator, TOTAL), F.lit(True), -1)
+                untouched = None
+            else:
+                is_touched = _is_touched(revised, "shard")
+                previous = folder.numbered(release.number - 1).read(_SHARD_SUMS)
+                holders = previous.where(is_touched).select("batch").distinct().collect()
+                numbers = {release.number - 1, *(holder.batch for holder in holders)}
+                earlier = folder.read_appended(_CELL_SUMS, numbers).where(is_touched)
+                untouched = previous.where(~is_touched)
+            cells = latest_versions(revised.unionByName(earlier), cell, "batch")
+            _write_averages(release, cells.withColumn("batch", F.lit(release.number)), untouched)
 
     winning = winning_revisions(observations(revisions, indicator, TOTAL), ["value"])
-    return runner.publish_batches(winning, target, "complete", write, every)
+    return runner.publish_batches(winning, target, "update", write, every)
 
 
 def read_group_averages(spark: SparkSession, target: str) -> DataFrame:
     return Target(spark, target).current().read(_AVERAGES)
 
 
+def _write_averages(release: Release, cells: DataFrame, untouched: DataFrame | None) -> None:
+    # Sorted by shard, the files' statistics let a later batch skip the shards it does not need.
+    release.write(_CELL_SUMS, cells.repartition("shard").sortWithinPartitions("shard"))
+    totals = [F.sum(name).alias(name) for name in _SUMS]
+    written = release.read(_CELL_SUMS, cells.schema)
+    shards = written.groupBy("shard", "batch", "income_group", "year").agg(*totals)
+    release.write(_SHARD_SUMS, shards if untouched is None else shards.unionByName(untouched))
+    groups = release.read(_SHARD_SUMS, shards.schema).groupBy("income_group", "year").agg(*totals)
+    averages = groups.where("rows > 0").select(
+        "income_group",
+        "year",
+        F.try_divide("sum", "values").alias("avg_mortality_rate"),
+        F.col("rows").alias("country_count"),
+    )
+    release.write(_AVERAGES, averages)
+
+
+def _is_touched(batch: DataFrame, part: str) -> Column:
+    """A filter for the parts, of a bounded number, that a batch has rows in. Scans can use it."""
+    numbers = [str(number) for (number,) in batch.select(part).distinct().collect()]
+    return F.expr(f"{part} IN ({', '.join(numbers)})") if numbers else F.lit(False)
+
+
 def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     """The given columns of each revision's first delivery."""
     return first_deliveries(revisions.select("revision_id", *columns), "revision_id")

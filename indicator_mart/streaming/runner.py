@@ -14,6 +14,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from indicator_mart.session import SHUFFLE_PARTITIONS, is_single_machine
 from indicator_mart.sources.releases import Release, Target
 
+# The state of the revision streams outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to_table(rows: DataFrame, target: str, name: str, every: str | None) -> StreamingQuery:
     """Append to a Parquet table through Spark's file sink, whose log makes it exactly once."""
@@ -35,7 +43,7 @@ def publish_batches(
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with Target(batch.sparkSession, target).new_release(batch_id) as release:
+        with Target(batch.sparkSession, target).new_release(batch_id, appends=True) as release:
             write(batch, release)
 
     writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish)
@@ -56,21 +64,25 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, progress: str, every: str | None
 ) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_sized_to_machine(spark):
+    with _state_defaults(spark):
         return timed.option("checkpointLocation", progress).start()
 
 
 @contextmanager
-def _state_sized_to_machine(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start with a state partition per core unless the session chose a number.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with its state on disk, unless the session has chosen otherwise.
 
-    Every state partition is committed in every batch, and Spark's default is 200 of them.
+    On one machine it likewise gets a state partition per core. Every such partition is committed
+    in every batch, and Spark's default is 200 of them.
     """
-    if not is_single_machine(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    defaults = dict(_STATE_ON_DISK)
+    if is_single_machine(spark):
+        defaults[SHUFFLE_PARTITIONS] = spark.sparkContext.defaultParallelism
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
