@@ -45,9 +45,9 @@ def with_mid_rank(rows: DataFrame, group: Sequence[str], largest_group: int) ->
         return rows.withColumns({"beaten": beaten, "group_size": F.count("*").over(whole(ranking))})
 
     rows, position = materialize(rows, "grouped-rows"), [*group, "value"]
-    ties = rows.groupBy(*position).count()
+    ties = materialize(rows.groupBy(*position).count(), "ties")
     ranks = with_running_total(
-        ties, "count", group=group, order="value", blocks=[value_block("value")]
+        ties, "count", group=group, order="value", blocks=[value_block(ties, "value")]
     ).select(
         *position,
         (F.col("weight_before") + (F.col("count") - 1) / 2).alias("beaten"),

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from indicator_mart.functions import bitsets
 from indicator_mart.operators.joins import broadcast_if_small
+from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.scratch import materialize
 
 _ID_BLOCK_BITS = (16, 40)
-_VALUE_BLOCKS_PER_DOUBLING = 64
-_LOWEST_BINARY_EXPONENT = -1075
+_VALUE_BLOCKS_PER_PARTITION = 4
 
 
 def id_blocks(position: str) -> list[Column]:
@@ -29,11 +29,21 @@ def id_blocks(position: str) -> list[Column]:
     return [F.shiftright(position, bits) for bits in _ID_BLOCK_BITS]
 
 
-def value_block(value: Column | str) -> Column:
-    """Blocks of finite doubles that are about 1% wide and ordered like their values."""
-    doublings = F.log2(F.abs(value)) - _LOWEST_BINARY_EXPONENT
-    block = F.signum(value).cast("int") * F.floor(doublings * _VALUE_BLOCKS_PER_DOUBLING)
-    return F.zeroifnull(block)
+def value_block(rows: DataFrame, value: str) -> Column:
+    """Blocks of a double column that hold equal shares of the rows, ordered like their values.
+
+    The borders are approximate quantiles, which takes a scan. They only steer how work is spread.
+    """
+    blocks = _VALUE_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    borders = rows.approxQuantile(value, [n / blocks for n in range(1, blocks)], 0.25 / blocks)
+    borders = F.lit(borders).cast("array<double>")
+
+    def advance(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(borders, passed + step - 1) <= F.col(value)
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    halving_steps = [2**power for power in reversed(range(blocks.bit_length()))]
+    return F.aggregate(F.lit(halving_steps), F.lit(0), advance)
 
 
 def whole(window: WindowSpec) -> WindowSpec:

@@ -63,5 +63,6 @@ def test_running_totals_are_carried_across_blocks(rows, levels):
 def test_value_blocks_keep_the_order_and_split_a_narrow_range(spark):
     sizes = [5e-324, 1e-300, 0.5, 1.0, 90.0, 92.0, 94.0, 1e15, sys.float_info.max]
     values = sorted([0.0, *sizes, *(-size for size in sizes)])
-    blocks = list(spark.range(1).select(*(ordering.value_block(F.lit(v)) for v in values)).first())
+    rows = spark.createDataFrame(list(zip(values)), "value double")
+    blocks = [block for (block,) in rows.select(ordering.value_block(rows, "value")).collect()]
     assert blocks == sorted(set(blocks))
