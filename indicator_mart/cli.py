@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Sequence
 from dataclasses import fields
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,10 @@ from indicator_mart.plans import downloads, load, maintenance, marts, reports
 from indicator_mart.session import build_session
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.default_lookups import default_lookups
-from indicator_mart.sources.releases import NothingPublished, read_parquet
+from indicator_mart.sources.releases import NothingPublished, Target, read_parquet
 from indicator_mart.sources.tables import DataFolder, Lookups, Warehouse
-from indicator_mart.sources.views import Views
+
+_QUERY_OPTIONS = ("target", "indicator", "year", "weight_indicator", "moment")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -69,9 +71,10 @@ def _report(args: argparse.Namespace) -> None:
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a warehouse or a data folder."""
     query = queries.available()[args.name]
-    if args.target and "target" not in inspect.signature(query).parameters:
-        sys.exit(f"error: {args.name} publishes nothing; use --save to keep its result")
-    result = query(_session(), args.data_dir, **({"target": args.target} if args.target else {}))
+    options = {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+    for name in options.keys() - inspect.signature(query).parameters.keys():
+        sys.exit(f"error: {args.name} takes no --{name.replace('_', '-')}")
+    result = query(_session(), args.data_dir, **options)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -81,12 +84,17 @@ def _query(args: argparse.Namespace) -> None:
 def _sql(args: argparse.Namespace) -> None:
     """Run a Spark SQL statement over a warehouse's tables and its benchmark view."""
     spark = _session()
-    views = Views(spark)
-    views.expose(DataFolder(spark, args.warehouse))
-    marts.create_benchmark_view(views)
+    # A warehouse without a stored view gets the default one, for this session only.
+    marts.create_benchmark_view(marts.open_warehouse(DataFolder(spark, args.warehouse)))
     _show("result", spark.sql(args.statement), args)
 
 
+def _releases(args: argparse.Namespace) -> None:
+    """List a target's releases. Replaced and failed ones can be deleted safely."""
+    for folder, state in Target(_session(), args.target).states().items():
+        print(state, folder, sep="\t")
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in queries.available().items():
@@ -126,8 +134,13 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=queries.available(), metavar="name", help="see 'list'")
     query.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet entries")
     query.add_argument("--target", help="where a publishing query keeps its tables")
+    query.add_argument("--indicator", help="the indicator that an analysis is about")
+    query.add_argument("--year", type=int, help="the year of a snapshot")
+    query.add_argument("--weight-indicator", help="the indicator that holds births")
+    query.add_argument("--moment", type=datetime.fromisoformat, help="a past moment, in UTC")
     query.add_argument("--save", help="write the result to this new Parquet folder")
     command("sql", _sql, warehouse=warehouse, statement="the statement")
+    command("releases", _releases, target="a folder that jobs publish in")
     command("list", _list)
 
     for loading in (full, files):

@@ -7,7 +7,7 @@ TOTAL = "_T"
 
 # Headline indicators: under-five deaths per 1,000 live births, third-dose vaccine
 # coverage in percent, and births per year. Exports differ in their code for births; with
-# the built-in lookups, pass "DM_BRTS" to the analyses that use it.
+# the built-in lookups, pass "DM_BRTS" as the weight indicator.
 MORTALITY = "CME_MRY0T4"
 VACCINE_COVERAGE = "IM_DTP3"
 BIRTHS = "POP_BIRTHS"

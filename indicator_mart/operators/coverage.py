@@ -3,6 +3,7 @@
 Reports are by country *name*: codes that share a name form one group, and so do all codes
 that the dimension lacks. The fact table is summed up by country code first, so the
 dimension is joined to a few rows per country and a dominant country causes no skew.
+``records_per_country`` and ``country_domain_totals`` also take a ``tally`` in place of the facts.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from indicator_mart.codes import TOTAL, VACCINE_COVERAGE
 from indicator_mart.functions.measures import years_between
 from indicator_mart.operators.joins import with_indicator
-from indicator_mart.operators.observations import measured, observations
+from indicator_mart.operators.observations import measured, observations, tally
 from indicator_mart.schemas import SERIES_KEY
 
 SPARSE_BELOW = 10
@@ -20,11 +21,10 @@ SPARSE_BELOW = 10
 def records_per_country(fact: DataFrame, countries: DataFrame) -> DataFrame:
     """Rows per country, smallest first, to show whether the volume is balanced."""
     return (
-        fact.groupBy("country_code")
-        .count()
+        tally(fact, "country_code")
         .join(countries, "country_code", "left")
         .groupBy("country_name")
-        .agg(F.sum("count").alias("record_count"))
+        .agg(F.sum("row_count").alias("record_count"))
         .orderBy("record_count", "country_name")
     )
 
@@ -46,20 +46,13 @@ def country_domain_totals(
 
     Only rows with a domain are counted, so unknown indicators show as a group of 0.
     """
-    by_code = (
-        with_indicator(fact, indicators, "domain", how="left")
-        .groupBy("country_code", "domain")
-        .agg(
-            F.count("domain").alias("records"),
-            F.sum("value").alias("value_sum"),
-            F.count("value").alias("value_count"),
-        )
-    )
+    with_domain = with_indicator(fact, indicators, "domain", how="left")
+    by_code = tally(with_domain, "country_code", "domain")
     return (
         by_code.join(countries, "country_code", "left")
         .groupBy("country_name", "domain")
         .agg(
-            F.sum("records").alias("record_count"),
+            F.sum(F.nvl2("domain", "row_count", F.lit(0))).alias("record_count"),
             F.try_divide(F.sum("value_sum"), F.sum("value_count")).alias("average_value"),
         )
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from indicator_mart.functions import cells
 from indicator_mart.operators import staging
 from indicator_mart.operators.joins import lookup_join, with_indicator
+from indicator_mart.operators.observations import tally
 from indicator_mart.operators.staging import COUNTRY_CELLS, INDICATOR_CELLS
 from indicator_mart.schemas import NATURAL_KEY
 from indicator_mart.sources.scratch import materialize
@@ -39,6 +40,43 @@ def staged_domain_counts(counts: DataFrame) -> DataFrame:
     return kept.groupBy("domain").agg(F.sum("row_count").alias("row_count")).orderBy("domain")
 
 
+def reconciliation(
+    counts: DataFrame,
+    rejected: DataFrame,
+    catalog: DataFrame,
+    fact: DataFrame,
+    indicators: DataFrame,
+) -> DataFrame:
+    """Per domain and in all (domain null): whether each kept row was either rejected or stored.
+
+    ``counts`` are the feed's ``indicator_row_counts``. Facts go by their stored dimension.
+    """
+    by_country = tally(fact, "indicator_code", "country_code")
+    sides = {
+        "staged_rows": counts.where("domain IS NOT NULL"),
+        "rejected_rows": indicator_row_counts(rejected, catalog),
+        "stored_rows": with_indicator(by_country, indicators, "domain", how="left"),
+    }
+    total_line = fact.sparkSession.range(1).select(F.lit(None))
+    entries = catalog.select("domain").union(indicators.select("domain")).union(total_line)
+    for name, side in sides.items():
+        side = side.withColumnRenamed("row_count", name)
+        entries = entries.unionByName(side, allowMissingColumns=True)
+    lines = F.explode(F.array_distinct(F.array("domain", F.lit(None))))
+    return (
+        entries.withColumn("domain", lines)
+        .groupBy("domain")
+        .agg(
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in sides),
+            F.count_distinct("country_code").alias("n_countries"),
+            F.count_distinct(F.nvl2("stored_rows", "indicator_code", F.lit(None))).alias(
+                "n_indicators"
+            ),
+        )
+        .withColumn("balanced", F.expr("staged_rows = rejected_rows + stored_rows"))
+    )
+
+
 def discovered_members(loadable: DataFrame) -> DataFrame:
     """The countries of the feed, each with the feed's exact numbers of countries and indicators."""
     spelt = materialize(staging.spellings(loadable, COUNTRY_CELLS, ["indicator"]), "spellings")

@@ -3,11 +3,12 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from indicator_mart.functions.measures import is_finite
 from indicator_mart.operators.joins import lookup_join, not_in
+from indicator_mart.operators.observations import tally
 from indicator_mart.schemas import FACT, FIGURES, NATURAL_KEY
 from indicator_mart.sources.scratch import materialize
 
@@ -43,20 +44,21 @@ def orphan_keys(
 ) -> DataFrame:
     """The codes that facts use and their dimension lacks, with their rows and first id.
 
-    Each check scans its own column and joins distinct codes, not rows, to the dimension.
+    One scan of the facts, or of their ``tally`` by series, serves all three checks. Distinct
+    codes, not rows, are joined to the dimensions.
     """
 
-    def unmatched(check: str, dimension: DataFrame) -> DataFrame:
-        key = f"{check}_code"
-        return (
-            fact.groupBy(key)
-            .agg(F.count("*").alias("orphan_count"), F.min("id").alias("first_id"))
-            .join(dimension, key, "left_anti")
-            .select(F.lit(check).alias("check_type"), "*")
-            .withColumnRenamed(key, "code")
-        )
+    def coded(check: str) -> Column:
+        return F.struct(F.lit(check).alias("check_type"), F.col(f"{check}_code").alias("code"))
 
-    return reduce(DataFrame.union, map(unmatched, _FOREIGN_KEYS, (countries, indicators, sexes)))
+    dimensions = zip(_FOREIGN_KEYS, (countries, indicators, sexes))
+    known = [dimension.select(F.inline(F.array(coded(check)))) for check, dimension in dimensions]
+    used = fact.select("*", F.inline(F.array(*map(coded, _FOREIGN_KEYS))))
+    return (
+        tally(used, "check_type", "code")
+        .join(reduce(DataFrame.union, known), ["check_type", "code"], "left_anti")
+        .select("check_type", "code", F.col("row_count").alias("orphan_count"), "first_id")
+    )
 
 
 def orphan_audit(
@@ -120,3 +122,25 @@ def deduplicate(fact: DataFrame) -> DataFrame:
         .select("*", "survivor.*")
         .select(*FACT.columns, "rows_dropped")
     )
+
+
+def with_outcome(
+    fact: DataFrame, countries: DataFrame, indicators: DataFrame, sexes: DataFrame
+) -> DataFrame:
+    """Add each row's ``outcome`` in a cleaning: its first fault, or 'published' if it has none.
+
+    Of a key's sound rows the last loaded stays. The others are duplicates, with its ``kept_id``.
+    """
+    faults, marked = [], fact
+    for check, dimension in zip(_FOREIGN_KEYS, (countries, indicators, sexes)):
+        known = dimension.select(f"{check}_code", F.lit(True).alias(check))
+        marked = lookup_join(marked, known, f"{check}_code", "left")
+        faults.append(F.when(F.isnull(check), f"orphan_{check}"))
+    fault = F.coalesce(*faults, F.when(F.isnull("value"), "null_value"))
+    # A key's rows are all orphans or none is, so finding the repeats needs no dimension.
+    last = fact.where("value IS NOT NULL").groupBy(*NATURAL_KEY)
+    last = last.agg(F.max("id").alias("last_id"), F.count("*").alias("rows")).where("rows > 1")
+    kept_id = F.when(fault.isNull() & (F.col("id") < F.col("last_id")), F.col("last_id"))
+    outcome = F.coalesce(fault, F.when(kept_id.isNull(), "published").otherwise("duplicate"))
+    marked = lookup_join(marked, materialize(last, "repeated-keys"), NATURAL_KEY, "left")
+    return marked.select(*fact.columns, outcome.alias("outcome"), kept_id.alias("kept_id"))

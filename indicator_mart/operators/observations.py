@@ -37,6 +37,24 @@ def measured(fact: DataFrame) -> DataFrame:
     return fact.where(is_finite("value"))
 
 
+def tally(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per group of facts: ``row_count``, ``value_count``, ``value_sum`` and ``first_id``.
+
+    ``rows`` may itself be a tally by finer keys, so that one scan serves several reports.
+    """
+    if "row_count" not in rows.columns:
+        rows = rows.withColumns(
+            {
+                "row_count": F.lit(1),
+                "value_count": F.isnotnull("value").cast("int"),
+                "value_sum": F.col("value"),
+                "first_id": F.col("id"),
+            }
+        )
+    sums = (F.sum(name).alias(name) for name in ("row_count", "value_count", "value_sum"))
+    return rows.groupBy(*keys).agg(*sums, F.min("first_id").alias("first_id"))
+
+
 def current_values(fact: DataFrame) -> DataFrame:
     """One row per natural key, with its current value."""
     return measured(fact).groupBy(*NATURAL_KEY).agg(F.max_by("value", "id").alias("value"))

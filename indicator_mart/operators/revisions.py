@@ -5,11 +5,12 @@ When a revision arrived, and how often, plays no part.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.operators.joins import lookup_join
+from indicator_mart.operators.joins import fits_broadcast, lookup_join
 from indicator_mart.operators.ordering import with_neighbour, with_row_number
 from indicator_mart.schemas import FACT, FIGURES, NATURAL_KEY
 from indicator_mart.sources.scratch import materialize
@@ -37,18 +38,17 @@ def merge_revisions(fact: DataFrame, revisions: DataFrame) -> DataFrame:
     """The fact table after the revisions, each row with its ``change`` and ``source_id``.
 
     A winner replaces all stored rows of its key, with nothing if it is a withdrawal. While
-    the winners are few enough to broadcast, the fact table is not shuffled.
+    the winners are few enough to broadcast, the fact table is not shuffled, and otherwise once.
     """
     winners = materialize(winning_revisions(revisions), "winning-revisions")
-    revised_keys = winners.select(*NATURAL_KEY)
-    kept = lookup_join(fact, revised_keys, NATURAL_KEY, "left_anti").withColumns(
+    revised_keys = winners.select(*NATURAL_KEY, F.lit("updated").alias("change"))
+    marked = lookup_join(fact, revised_keys, NATURAL_KEY, "left")
+    if not fits_broadcast(revised_keys):
+        marked = materialize(marked, "marked-facts")
+    kept = marked.where("change IS NULL").withColumns(
         {"change": F.lit("kept"), "source_id": F.col("id")}
     )
-    replaced_keys = (
-        lookup_join(fact.select(*NATURAL_KEY), revised_keys, NATURAL_KEY, "left_semi")
-        .distinct()
-        .withColumn("change", F.lit("updated"))
-    )
+    replaced_keys = marked.where("change IS NOT NULL").select(revised_keys.columns).distinct()
     added = (
         winners.where("NOT withdrawn")
         .join(replaced_keys, list(NATURAL_KEY), "left")
@@ -56,12 +56,28 @@ def merge_revisions(fact: DataFrame, revisions: DataFrame) -> DataFrame:
         .withColumnRenamed("revision_id", "source_id")
     )
     columns = ["change", "source_id", *NATURAL_KEY, *FIGURES]
-    return kept.select(*columns).union(added.select(*columns))
+    return kept.select(*columns).union(materialize(added.select(*columns), "added-facts"))
+
+
+def observations_as_of(fact: DataFrame, revisions: DataFrame, moment: datetime) -> DataFrame:
+    """The fact table as it stood at a moment, each row with its ``origin`` and ``valid_from``."""
+    is_issued = F.col("issued_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
+    winners = materialize(winning_revisions(revisions.where(is_issued)), "winning-revisions")
+    unrevised = lookup_join(fact, winners.select(*NATURAL_KEY), NATURAL_KEY, "left_anti")
+    observation = [*NATURAL_KEY, *FIGURES]
+    stored = unrevised.select(F.lit("stored"), "id", *observation, F.lit(None))
+    standing = winners.where("NOT withdrawn")
+    revised = standing.select(F.lit("revision"), "revision_id", *observation, "issued_at")
+    return stored.union(revised).toDF("origin", "source_id", *observation, "valid_from")
+
+
+def highest_id(fact: DataFrame) -> Column:
+    return fact.agg(F.zeroifnull(F.max("id"))).scalar()
 
 
 def as_fact(merged: DataFrame, before: DataFrame) -> DataFrame:
     """Merged rows as a fact table. Revised rows get ids above all those used before."""
-    last_id = before.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    last_id = highest_id(before)
     kept = merged.where("change = 'kept'").withColumn("id", F.col("source_id"))
     added = with_row_number(merged.where("change <> 'kept'"), "source_id", "id")
     return kept.unionByName(added.withColumn("id", F.col("id") + last_id)).select(*FACT.columns)
@@ -71,13 +87,15 @@ def revision_history(revisions: DataFrame) -> DataFrame:
     """Every published version of an observation with the period in which it was valid."""
     version = F.max(F.struct("revision_id", "withdrawn", "value")).alias("version")
     versions = revisions.where(has_complete_key()).groupBy(*NATURAL_KEY, "issued_at").agg(version)
+    hour = (F.to_date("issued_at"), F.hour("issued_at"))
+    second = (*hour, F.minute("issued_at"), F.second("issued_at"))
     periods = with_neighbour(
         versions,
         "issued_at",
         "valid_to",
         group=NATURAL_KEY,
         order=["issued_at"],
-        blocks=[(F.to_date("issued_at"), F.hour("issued_at"))],
+        blocks=[second, hour],
         following=True,
     )
     return periods.where("NOT version.withdrawn").select(

@@ -64,6 +64,7 @@ def gap_row_pairs(
     each, and none of its rows is copied.
     """
     rows = observations(fact, indicator, (FEMALE, MALE), year)
+    rows = materialize(rows.select("id", "country_code", "sex_code", "value"), "sex-slice")
     is_sex = {"female": F.col("sex_code") == FEMALE, "male": F.col("sex_code") == MALE}
     stripes = rows.groupBy("country_code").agg(
         *(

@@ -18,6 +18,7 @@ from indicator_mart.errors import MissingColumns
 from indicator_mart.functions import cells
 from indicator_mart.operators.joins import with_indicator
 from indicator_mart.operators.ordering import with_row_number
+from indicator_mart.sources.scratch import materialize
 
 # The feed columns that each dimension is read from.
 COUNTRY_CELLS = ("ref_area",)
@@ -83,8 +84,26 @@ def typed_observations(loadable: DataFrame, *carried: Column | str) -> DataFrame
 
 def fact_table(loadable: DataFrame) -> DataFrame:
     """One typed row per loadable row, numbered 1..N in the order of the export."""
-    numbered = with_row_number(typed_observations(loadable, "seq"), "seq", "id")
-    return numbered.select(*schemas.FACT.columns)
+    return numbered_facts(typed_observations(loadable, "seq"))
+
+
+def numbered_facts(typed: DataFrame) -> DataFrame:
+    return with_row_number(typed, "seq", "id").select(*schemas.FACT.columns)
+
+
+def stage(feed: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the feed in one scan, into scratch, for a job that needs it several times.
+
+    Returns the loadable rows, typed and with ``seq`` and the cells that dimensions are read from,
+    and the rejected rows as ``rejected_rows`` gives them.
+    """
+    complete = with_optional_columns(feed.withColumn("_cells", F.struct(*feed.columns)))
+    checked = kept_rows(complete, catalog).withColumn("reason", fault())
+    if_rejected = F.when(F.isnotnull("reason"), F.col("_cells")).alias("_cells")
+    carried = ("seq", *COUNTRY_CELLS, *INDICATOR_CELLS, "reason", if_rejected)
+    staged = materialize(typed_observations(checked, *carried), "staged-feed")
+    loadable = staged.where("reason IS NULL").drop("reason", "_cells")
+    return loadable, staged.where("reason IS NOT NULL").select("_cells.*", "reason")
 
 
 def spellings(loadable: DataFrame, *columns: Sequence[str]) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indicator_mart import schemas
 from indicator_mart.errors import BadRows
@@ -14,14 +15,15 @@ from indicator_mart.schemas import Table
 from indicator_mart.session import run_together
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Release, Target
-from indicator_mart.sources.scratch import materialize
+from indicator_mart.sources.scratch import materialize, scratch_scope
 from indicator_mart.sources.tables import Lookups, Warehouse
-from indicator_mart.sources.views import Views
 
 REJECTED_ROWS = "rejected_rows"
 FUNNEL = "extract_funnel"
 DOMAIN_COUNTS = "domain_counts"
 MORTALITY_CHECK = "mortality_check"
+MEMBERS = "members"
+RECONCILIATION = "reconciliation"
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,15 @@ class Load:
         return integrity.row_counts(self.warehouse.tables() | {REJECTED_ROWS: self.rejected_rows})
 
     def reports(self) -> dict[str, DataFrame]:
-        """The extract funnel, the kept rows per domain and the mortality check."""
-        read = self.release.read
+        """What the feed held, and checks of what was stored. Unbalanced domains come first."""
+        read, warehouse = self.release.read, self.warehouse
+        n_indicators = warehouse.indicators.agg(F.count("*")).scalar().alias("n_indicators")
+        members = warehouse.countries.select("country_code", "country_name", n_indicators)
         return {
             FUNNEL: read(FUNNEL),
+            MEMBERS: members.orderBy("country_code"),
             DOMAIN_COUNTS: read(DOMAIN_COUNTS).orderBy("domain"),
+            RECONCILIATION: read(RECONCILIATION).orderBy("balanced", "domain"),
             MORTALITY_CHECK: read(MORTALITY_CHECK).orderBy("mortality_rate", ascending=False),
         }
 
@@ -72,7 +78,8 @@ def load_export(
     options: LoadOptions = LoadOptions(),
 ) -> Load:
     """Replace the warehouse in ``target`` with the contents of a CSV export."""
-    return load_feed(csv_files.read_export(spark, csv_path), lookups, target, options)
+    with scratch_scope(spark):
+        return load_feed(csv_files.read_export(spark, csv_path), lookups, target, options)
 
 
 def load_feed(
@@ -84,55 +91,55 @@ def load_feed(
     readers keep the previous warehouse, and a rerun starts afresh.
     """
     spark = feed.sparkSession
-    loadable = staging.loadable_rows(staging.with_optional_columns(feed), lookups.catalog)
-    rejected = staging.rejected_rows(feed, lookups.catalog)
-    if options.strict:
-        _refuse_bad_rows(rejected)
-
-    with Target(spark, target).new_release() as release:
-        run_together(
+    with scratch_scope(spark):
+        (loadable, rejected), counts, *_ = run_together(
             spark,
-            partial(_store_fact, release, loadable, options),
-            partial(_store_found_dimensions, release, loadable, lookups),
-            partial(store, release, schemas.DIM_SEX, lookups.sex_codes),
-            partial(store, release, schemas.DIM_DOMAIN, lookups.programme_map),
-            partial(release.write_sparse, REJECTED_ROWS, rejected),
-            partial(_report_extract, release, feed, lookups.catalog),
+            partial(staging.stage, feed, lookups.catalog),
+            lambda: materialize(feed_audits.indicator_row_counts(feed, lookups.catalog), "counts"),
             partial(require_constraints, lookups.catalog, schemas.INDICATOR_CATALOG),
             partial(require_constraints, lookups.country_meta, schemas.COUNTRY_META),
         )
-        warehouse = Warehouse.of_release(release)
-        check = comparisons.load_check(warehouse.fact, warehouse.countries)
-        release.write(MORTALITY_CHECK, check)
-
-    views = Views(spark, options.database)
-    views.drop(marts.BENCHMARK_VIEW)
-    views.expose(warehouse)
-    return Load(release, release.read(REJECTED_ROWS, rejected.schema))
+        if options.strict:
+            _refuse_bad_rows(rejected)
+
+        with Target(spark, target).new_release() as release:
+            run_together(
+                spark,
+                partial(_write_fact, release, loadable, options),
+                partial(_store_found_dimensions, release, loadable, lookups),
+                partial(store, release, schemas.DIM_SEX, lookups.sex_codes),
+                partial(store, release, schemas.DIM_DOMAIN, lookups.programme_map),
+                partial(release.write_sparse, REJECTED_ROWS, rejected),
+                partial(release.write, FUNNEL, feed_audits.extract_funnel(counts)),
+                partial(release.write, DOMAIN_COUNTS, feed_audits.staged_domain_counts(counts)),
+            )
+            load = Load(release, release.read(REJECTED_ROWS, rejected.schema))
+            _verify(load, counts, lookups.catalog)
+
+    marts.open_warehouse(load.warehouse, options.database)
+    return load
 
 
 def refresh_benchmark_mart(
     feed: DataFrame, lookups: Lookups, target: str, options: LoadOptions = LoadOptions()
 ) -> DataFrame:
     """Load the feed, create the benchmark view anew over the result, and read through it."""
-    load_feed(feed, lookups, target, options)
-    views = Views(feed.sparkSession, options.database)
-    marts.create_benchmark_view(views)
-    return marts.read_benchmark_view(views)
+    warehouse = load_feed(feed, lookups, target, options).warehouse
+    return marts.publish_benchmark(warehouse, options.database)
 
 
-def store(release: Release, table: Table, rows: DataFrame, *partition_by: str) -> None:
+def store(release: Release, table: Table, rows: DataFrame) -> None:
     """Write a table with its declared schema, and check its constraints on what was written."""
-    release.write(table.name, table.conform(rows), partition_by)
+    release.write(table.name, table.conform(rows))
     require_constraints(release.read(table.name, table.schema), table)
 
 
-def _store_fact(release: Release, loadable: DataFrame, options: LoadOptions) -> None:
-    fact = staging.fact_table(loadable)
+def _write_fact(release: Release, loadable: DataFrame, options: LoadOptions) -> None:
+    fact = schemas.FACT.conform(staging.numbered_facts(loadable))
     if options.partition_by_indicator:
-        store(release, schemas.FACT, marts.by_indicator(fact), "indicator_code")
+        release.write(schemas.FACT.name, marts.by_indicator(fact), ["indicator_code"])
     else:
-        store(release, schemas.FACT, fact.sortWithinPartitions("indicator_code"))
+        release.write(schemas.FACT.name, fact.sortWithinPartitions("indicator_code"))
 
 
 def _store_found_dimensions(release: Release, loadable: DataFrame, lookups: Lookups) -> None:
@@ -142,10 +149,22 @@ def _store_found_dimensions(release: Release, loadable: DataFrame, lookups: Look
     store(release, schemas.DIM_INDICATOR, staging.indicator_dimension(spelt, lookups.catalog))
 
 
-def _report_extract(release: Release, feed: DataFrame, catalog: DataFrame) -> None:
-    counts = materialize(feed_audits.indicator_row_counts(feed, catalog), "indicator-counts")
-    release.write(FUNNEL, feed_audits.extract_funnel(counts))
-    release.write(DOMAIN_COUNTS, feed_audits.staged_domain_counts(counts))
+def _verify(load: Load, counts: DataFrame, catalog: DataFrame) -> None:
+    """Check the written facts' constraints, and report how they compare with the feed."""
+    release, warehouse = load.release, load.warehouse
+    fact = warehouse.fact
+
+    def reconcile() -> None:
+        stored = fact, warehouse.indicators
+        balance = feed_audits.reconciliation(counts, load.rejected_rows, catalog, *stored)
+        release.write(RECONCILIATION, balance)
+
+    run_together(
+        release.spark,
+        reconcile,
+        partial(require_constraints, fact, schemas.FACT),
+        lambda: release.write(MORTALITY_CHECK, comparisons.load_check(fact, warehouse.countries)),
+    )
 
 
 def _refuse_bad_rows(rejected: DataFrame) -> None:

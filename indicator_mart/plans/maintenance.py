@@ -4,18 +4,25 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from indicator_mart import schemas
+from indicator_mart.errors import BrokenConstraints
+from indicator_mart.operators import integrity, staging
 from indicator_mart.operators import revisions as revising
 from indicator_mart.operators.constraints import constraint_report
-from indicator_mart.plans.load import store
+from indicator_mart.operators.joins import with_indicator
+from indicator_mart.plans import marts
+from indicator_mart.plans.load import REJECTED_ROWS, store
 from indicator_mart.session import run_together
 from indicator_mart.sources.releases import Release, Target
-from indicator_mart.sources.tables import Warehouse, inline_table
+from indicator_mart.sources.scratch import materialize, scratch_scope
+from indicator_mart.sources.tables import Lookups, Warehouse, inline_table
 from indicator_mart.sources.views import Views
 
 MERGED_FACT = "merged_fact"
 INCOMPLETE_REVISIONS = "incomplete_revisions"
+QUARANTINE = "quarantined_facts"
 
 
 def publish_if_valid(
@@ -36,10 +43,11 @@ def publish_merged_fact(fact: DataFrame, revisions: DataFrame, target: str) -> D
     Each row says whether it was kept, updated or inserted. Revisions that name no complete
     key are published beside it.
     """
-    merged = revising.merge_revisions(fact, revisions)
-    with Target(fact.sparkSession, target).new_release() as release:
+    spark = fact.sparkSession
+    with scratch_scope(spark), Target(spark, target).new_release() as release:
+        merged = revising.merge_revisions(fact, revisions)
         run_together(
-            fact.sparkSession,
+            spark,
             partial(release.write, MERGED_FACT, merged),
             partial(release.write_sparse, INCOMPLETE_REVISIONS, _incomplete(revisions)),
         )
@@ -49,7 +57,7 @@ def publish_merged_fact(fact: DataFrame, revisions: DataFrame, target: str) -> D
 def adopt_warehouse(source: Warehouse, target: str) -> Warehouse:
     """Publish a checked copy of tables that are stored elsewhere."""
     with Target(source.spark, target).new_release() as release:
-        return _store_star(release, source.tables())
+        return _store_changed(release, source, {})
 
 
 def revise_warehouse(
@@ -57,18 +65,76 @@ def revise_warehouse(
 ) -> Warehouse:
     """Publish a warehouse with the revisions merged in, and point the tables' names at it.
 
-    ``target`` may be the folder that ``source`` was published in.
+    ``target`` may be the folder that ``source`` was published in. A stored view is kept.
     """
     fact = source.fact
-    merged = revising.as_fact(revising.merge_revisions(fact, revisions), fact)
-    with Target(source.spark, target).new_release() as release:
+    with scratch_scope(source.spark), Target(source.spark, target).new_release() as release:
+        merged = revising.as_fact(revising.merge_revisions(fact, revisions), fact)
         release.write_sparse(INCOMPLETE_REVISIONS, _incomplete(revisions))
-        revised = _store_star(release, source.tables() | {schemas.FACT.name: merged})
+        revised = _store_changed(release, source, {schemas.FACT.name: merged})
     Views(source.spark, database).expose(revised)
     return revised
 
 
-def _store_star(release: Release, tables: Mapping[str, DataFrame]) -> Warehouse:
+def clean_warehouse(source: Warehouse, target: str) -> Warehouse:
+    """Publish a warehouse without orphans, null values or repeated keys, and a quarantine of those.
+
+    The written facts are audited again, and nothing is published if any fault is left.
+    """
+
+    def judged(warehouse: Warehouse) -> DataFrame:
+        dimensions = warehouse.countries, warehouse.indicators, warehouse.sexes
+        return integrity.with_outcome(warehouse.fact, *dimensions)
+
+    is_clean = F.col("outcome") == "published"
+    with scratch_scope(source.spark), Target(source.spark, target).new_release() as release:
+        rows = materialize(judged(source), "judged-facts", partition_by="outcome")
+        release.write(QUARANTINE, rows.where(~is_clean))
+        cleaned = _store_changed(release, source, {schemas.FACT.name: rows.where(is_clean)})
+        if faults := judged(cleaned).where(~is_clean).groupBy("outcome").count().collect():
+            raise BrokenConstraints(schemas.FACT.name, dict(faults))
+    return cleaned
+
+
+def apply_catalog(source: Warehouse, feed: DataFrame, lookups: Lookups, target: str) -> Warehouse:
+    """Publish a warehouse that follows a changed allowlist, without loading everything again.
+
+    Delisted indicators go. Listed ones that have no facts are backfilled from the feed, with ids
+    above all those used before, and their unloadable rows are set aside.
+    """
+    fact, catalog = source.fact, lookups.catalog
+    with scratch_scope(source.spark), Target(source.spark, target).new_release() as release:
+        new = catalog.join(fact.select("indicator_code").distinct(), "indicator_code", "left_anti")
+        backfill, rejected = staging.stage(feed, materialize(new, "new-indicators"))
+        release.write_sparse(REJECTED_ROWS, rejected)
+        added = staging.numbered_facts(backfill)
+        added = added.withColumn("id", F.col("id") + revising.highest_id(fact))
+
+        # A country's name is its last in the whole feed, whichever indicator that row is about.
+        named = staging.spellings(staging.loadable_rows(feed, catalog), staging.COUNTRY_CELLS)
+        countries = staging.country_dimension(named, lookups.country_meta)
+        countries = countries.join(backfill.select("country_code").distinct(), "country_code")
+        labelled = staging.spellings(backfill, staging.INDICATOR_CELLS)
+        indicators = staging.indicator_dimension(labelled, catalog)
+        listed = with_indicator(source.indicators.drop("domain"), catalog, "domain")
+        changed = {
+            schemas.FACT.name: with_indicator(fact, catalog, how="left_semi").unionByName(added),
+            schemas.DIM_COUNTRY.name: _extended(source.countries, countries, "country_code"),
+            schemas.DIM_INDICATOR.name: _extended(listed, indicators, "indicator_code"),
+        }
+        return _store_changed(release, source, changed)
+
+
+def _extended(dimension: DataFrame, found: DataFrame, key: str) -> DataFrame:
+    return dimension.unionByName(found.join(dimension, key, "left_anti"))
+
+
+def _store_changed(
+    release: Release, source: Warehouse, changed: Mapping[str, DataFrame]
+) -> Warehouse:
+    if definition := marts.stored_definition(source):
+        marts.store_definition(release, *definition)
+    tables = source.tables() | changed
     jobs = (partial(store, release, table, tables[table.name]) for table in schemas.STAR)
     run_together(release.spark, *jobs)
     return Warehouse.of_release(release)

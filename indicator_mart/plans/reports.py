@@ -5,18 +5,17 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from indicator_mart import codes
 from indicator_mart.functions import cells
 from indicator_mart.operators import benchmarks, comparisons, coverage, integrity, sex_gaps, staging
-from indicator_mart.operators.observations import observations
+from indicator_mart.operators.observations import observations, tally
 from indicator_mart.plans import marts
 from indicator_mart.plans.load import REJECTED_ROWS
-from indicator_mart.schemas import NATURAL_KEY
+from indicator_mart.schemas import NATURAL_KEY, SERIES_KEY
 from indicator_mart.session import run_together
 from indicator_mart.sources.releases import Target
-from indicator_mart.sources.scratch import materialize
+from indicator_mart.sources.scratch import materialize, materialize_outcome, scratch_scope
 from indicator_mart.sources.tables import Warehouse
 
 TREND_REPORT = "period_change"
@@ -41,17 +40,24 @@ def run_suite(
 ) -> dict[str, DataFrame]:
     """Publish all eighteen reports as one release, and return them as read back.
 
-    The benchmark view is created if it is absent; an existing one keeps its indicator and year.
+    The benchmark view is created if it is absent. An existing one keeps its indicator and year,
+    while the report of that name follows ``settings`` like all the others.
     """
-    reports = _reports(warehouse, settings, database)
-    with Target(warehouse.spark, output).new_release() as release:
+    spark = warehouse.spark
+    subject = settings.mortality_indicator, settings.snapshot_year
+    with scratch_scope(spark), Target(spark, output).new_release() as release:
+        reports, _ = run_together(
+            spark,
+            partial(_reports, warehouse, settings),
+            partial(marts.define_benchmark, warehouse, database, *subject),
+        )
 
         def publish(name: str) -> DataFrame:
             report = reports[name]()
             release.write(name, report)
             return release.read(name, report.schema)
 
-        published = run_together(warehouse.spark, *(partial(publish, name) for name in reports))
+        published = run_together(spark, *(partial(publish, name) for name in reports))
     return dict(zip(reports, published, strict=True))
 
 
@@ -66,46 +72,47 @@ def trend_report_from_feed(
     spark = feed.sparkSession
     complete = staging.with_optional_columns(feed)
     spelt = staging.spellings(staging.loadable_rows(complete, catalog), staging.COUNTRY_CELLS)
-    wanted = staging.loadable_rows(complete.where(cells.code("indicator") == indicator), catalog)
-    # Ids only order the rows here, and seq does that without the cost of numbering them.
-    fact = staging.typed_observations(wanted, F.col("seq").alias("id"))
+    wanted = feed.where((cells.code("indicator") == indicator) | staging.fault().isNotNull())
     with Target(spark, output).new_release() as release:
 
-        def write_report() -> DataFrame:
-            countries = materialize(staging.country_names(spelt), "country-names")
-            report = comparisons.period_steps(fact, countries, indicator, years)
-            release.write(TREND_REPORT, report)
-            return release.read(TREND_REPORT, report.schema)
+        def steps() -> DataFrame:
+            (typed, rejected), countries = run_together(
+                spark,
+                partial(staging.stage, wanted, catalog),
+                partial(materialize, staging.country_names(spelt), "country-names"),
+            )
+            release.write_sparse(REJECTED_ROWS, rejected)
+            # Ids only order the rows here, and seq does that without the cost of numbering them.
+            fact = typed.withColumnRenamed("seq", "id")
+            return comparisons.period_steps(fact, countries, indicator, years)
 
-        rejected = staging.rejected_rows(feed, catalog)
-        set_aside = partial(release.write_sparse, REJECTED_ROWS, rejected)
-        published, _ = run_together(spark, write_report, set_aside)
-    return comparisons.period_change(published)
+        report = comparisons.period_change(materialize_outcome(spark, steps, "period-steps"))
+        release.write(TREND_REPORT, report)
+    return report
 
 
-def _reports(
-    warehouse: Warehouse, settings: SuiteSettings, database: str | None
-) -> dict[str, Callable[[], DataFrame]]:
-    """How to make each report. Two shared extracts spare most of them a scan of all facts."""
+def _reports(warehouse: Warehouse, settings: SuiteSettings) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each report. Two shared extracts spare all but one a scan of all facts."""
     fact, countries = warehouse.fact, warehouse.countries
     indicators, sexes = warehouse.indicators, warehouse.sexes
     vaccine, mortality = settings.coverage_indicator, settings.mortality_indicator
     year, steps = settings.snapshot_year, settings.step_years
     headline_rows = observations(fact, (vaccine, mortality)).select("id", *NATURAL_KEY, "value")
-    headline, totals = run_together(
+    headline, series = run_together(
         warehouse.spark,
         partial(materialize, headline_rows, "headline-facts"),
-        partial(materialize, coverage.country_domain_totals(fact, countries, indicators), "totals"),
+        partial(materialize, tally(fact, *SERIES_KEY), "series-tally"),
     )
+    totals = coverage.country_domain_totals(series, countries, indicators)
     on_vaccine = (headline, countries, vaccine)
     on_mortality = (headline, countries, mortality)
     return {
-        "records_per_country": lambda: coverage.records_per_country(fact, countries),
+        "records_per_country": lambda: coverage.records_per_country(series, countries),
         "records_per_country_domain": lambda: coverage.records_per_country_domain(totals),
         "sparse_groups": lambda: coverage.sparse_groups(totals, settings.sparse_below),
         "indicator_coverage": lambda: coverage.indicator_coverage(*on_vaccine),
         "null_profile": lambda: integrity.null_profile(fact),
-        "orphan_audit": lambda: integrity.orphan_audit(fact, countries, indicators, sexes),
+        "orphan_audit": lambda: integrity.orphan_audit(series, countries, indicators, sexes),
         "domain_average": lambda: coverage.domain_average(totals),
         "indicator_series": lambda: comparisons.indicator_series(*on_vaccine),
         "indicator_snapshot": lambda: comparisons.indicator_snapshot(*on_vaccine, year),
@@ -120,7 +127,7 @@ def _reports(
         "gap_per_country": lambda: sex_gaps.gap_per_country(*on_mortality, year),
         "group_average": lambda: benchmarks.group_average(*on_mortality, year),
         "benchmark_all_rows": lambda: benchmarks.against_all_rows(*on_mortality, year),
-        "benchmark_view": lambda: marts.publish_benchmark(warehouse, database, mortality, year),
+        "benchmark_view": lambda: marts.benchmark(*on_mortality, year),
         "benchmark_known_countries": lambda: benchmarks.against_known_countries(
             *on_mortality, year
         ),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from indicator_mart.codes import STEP_YEARS
+from indicator_mart.codes import BIRTHS, MORTALITY, SNAPSHOT_YEAR, STEP_YEARS, VACCINE_COVERAGE
 from indicator_mart.operators import benchmarks, comparisons, integrity, sex_gaps
 from indicator_mart.plans import marts, reports
 from indicator_mart.queries import audits
@@ -18,10 +18,12 @@ _GAP_COLUMNS = f"""
 """
 
 
-def indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_series(
+    spark: SparkSession, data_dir: str, indicator: str = VACCINE_COVERAGE
+) -> DataFrame:
     """Each country's vaccine coverage in all years."""
     data = DataFolder(spark, data_dir)
-    return comparisons.indicator_series(data.fact, data.countries)
+    return comparisons.indicator_series(data.fact, data.countries, indicator)
 
 
 INDICATOR_SERIES_SQL = """
@@ -31,37 +33,44 @@ INDICATOR_SERIES_SQL = """
 """
 
 
-def indicator_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_snapshot(
+    spark: SparkSession, data_dir: str, indicator: str = VACCINE_COVERAGE, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """The countries by their vaccine coverage in 2024."""
     data = DataFolder(spark, data_dir)
-    return comparisons.indicator_snapshot(data.fact, data.countries)
+    return comparisons.indicator_snapshot(data.fact, data.countries, indicator, year)
 
 
 INDICATOR_SNAPSHOT_SQL = f"{INDICATOR_SERIES_SQL} AND year = 2024"
 
 
-def indicator_at_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_at_years(
+    spark: SparkSession, data_dir: str, indicator: str = VACCINE_COVERAGE
+) -> DataFrame:
     """Each country's vaccine coverage at ten-year steps."""
     data = DataFolder(spark, data_dir)
-    return comparisons.indicator_series(data.fact, data.countries, years=STEP_YEARS)
+    return comparisons.indicator_series(data.fact, data.countries, indicator, years=STEP_YEARS)
 
 
 INDICATOR_AT_YEARS_SQL = f"{INDICATOR_SERIES_SQL} AND year IN {sql.STEP_YEARS}"
 
 
-def period_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_change(spark: SparkSession, data_dir: str, indicator: str = MORTALITY) -> DataFrame:
     """Under-five mortality at ten-year steps, with the previous rate and the change."""
     data = DataFolder(spark, data_dir)
-    return comparisons.period_change(comparisons.period_steps(data.fact, data.countries))
+    steps = comparisons.period_steps(data.fact, data.countries, indicator)
+    return comparisons.period_change(steps)
 
 
 PERIOD_CHANGE_SQL = sql.trend_report("stored_fact", "stored_country")
 
 
-def breakdown_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakdown_by_sex(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """Under-five mortality in 2024 for each country and sex."""
     data = DataFolder(spark, data_dir)
-    return sex_gaps.breakdown_by_sex(data.fact, data.countries, data.sexes)
+    return sex_gaps.breakdown_by_sex(data.fact, data.countries, data.sexes, indicator, year)
 
 
 BREAKDOWN_BY_SEX_SQL = f"""
@@ -71,10 +80,12 @@ BREAKDOWN_BY_SEX_SQL = f"""
 """
 
 
-def gap_row_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_row_pairs(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """The 2024 mortality gap for each pairing of a country's male and female rows."""
     data = DataFolder(spark, data_dir)
-    return sex_gaps.gap_row_pairs(data.fact, data.countries)
+    return sex_gaps.gap_row_pairs(data.fact, data.countries, indicator, year)
 
 
 GAP_ROW_PAIRS_SQL = f"""
@@ -85,10 +96,12 @@ GAP_ROW_PAIRS_SQL = f"""
 """
 
 
-def gap_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_per_country(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """One 2024 mortality gap per country, keeping the countries that lack a sex."""
     data = DataFolder(spark, data_dir)
-    return sex_gaps.gap_per_country(data.fact, data.countries)
+    return sex_gaps.gap_per_country(data.fact, data.countries, indicator, year)
 
 
 GAP_PER_COUNTRY_SQL = f"""
@@ -133,10 +146,12 @@ SEX_GAP_CONSISTENCY_SQL = f"""
 """
 
 
-def group_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_average(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """The mean under-five mortality of each income group in 2024."""
     data = DataFolder(spark, data_dir)
-    return benchmarks.group_average(data.fact, data.countries)
+    return benchmarks.group_average(data.fact, data.countries, indicator, year)
 
 
 GROUP_AVERAGE_SQL = f"""
@@ -146,10 +161,12 @@ GROUP_AVERAGE_SQL = f"""
 """
 
 
-def birth_weighted_group_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def birth_weighted_group_average(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, weight_indicator: str = BIRTHS
+) -> DataFrame:
     """Each income group's mortality per year, weighted by births, beside the plain mean."""
     data = DataFolder(spark, data_dir)
-    return benchmarks.weighted_group_average(data.fact, data.countries)
+    return benchmarks.weighted_group_average(data.fact, data.countries, indicator, weight_indicator)
 
 
 BIRTH_WEIGHTED_GROUP_AVERAGE_SQL = f"""
@@ -166,19 +183,23 @@ BIRTH_WEIGHTED_GROUP_AVERAGE_SQL = f"""
 """
 
 
-def benchmark_all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_all_rows(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """Each country's 2024 mortality against the mean of all stored rows."""
     data = DataFolder(spark, data_dir)
-    return benchmarks.against_all_rows(data.fact, data.countries)
+    return benchmarks.against_all_rows(data.fact, data.countries, indicator, year)
 
 
 BENCHMARK_ALL_ROWS_SQL = sql.benchmark(_RATES, "stored_country", f"SELECT avg(value) FROM {_RATES}")
 
 
-def benchmark_known_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+def benchmark_known_countries(
+    spark: SparkSession, data_dir: str, indicator: str = MORTALITY, year: int = SNAPSHOT_YEAR
+) -> DataFrame:
     """Each country's 2024 mortality against the mean of the known countries only."""
     data = DataFolder(spark, data_dir)
-    return benchmarks.against_known_countries(data.fact, data.countries)
+    return benchmarks.against_known_countries(data.fact, data.countries, indicator, year)
 
 
 BENCHMARK_KNOWN_COUNTRIES_SQL = sql.benchmark(

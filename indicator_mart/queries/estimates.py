@@ -9,6 +9,7 @@ from indicator_mart.models import (
     imputation,
     mortality,
     peer_clusters,
+    significance,
 )
 from indicator_mart.operators import sketches
 from indicator_mart.queries import sql_parts as sql
@@ -104,3 +105,32 @@ def impute_missing_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of what a country never reported, from its other indicators and its peers."""
     data = DataFolder(spark, data_dir)
     return imputation.impute_missing(data.fact, data.countries, data.indicators)
+
+
+def income_group_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per indicator and year, whether the income groups differ by more than chance."""
+    data = DataFolder(spark, data_dir)
+    return significance.income_group_tests(data.fact, data.countries)
+
+
+INCOME_GROUP_SIGNIFICANCE_SQL = f"""
+    WITH members AS (
+        FROM {sql.CURRENT_TOTALS} JOIN stored_country USING (country_code)
+        WHERE income_group <> 'Unknown'
+        QUALIFY count(*) OVER (PARTITION BY indicator_code, year, income_group) > 1
+    ), ranked AS (
+        SELECT *, (rank() OVER ranking + count(*) OVER ranking - count(*) OVER field - 1) / 2 AS r
+        FROM members
+        WINDOW field AS (PARTITION BY indicator_code, year), ranking AS (field ORDER BY value)
+    )
+    SELECT indicator_code, year, count(DISTINCT income_group) AS group_count,
+           count(*) AS country_count, sum(mean * mean) / nullif(sum(r * r), 0) AS explained_share,
+           explained_share * (country_count - 1) AS h_statistic,
+           -- The 95th percentiles of chi-square for one to five degrees of freedom.
+           h_statistic > [3.841459, 5.991465, 7.814728, 9.487729, 11.070498][group_count - 1]
+               AS significant
+    FROM (
+        SELECT *, avg(r) OVER (PARTITION BY indicator_code, year, income_group) AS mean FROM ranked
+    )
+    GROUP BY indicator_code, year HAVING group_count > 1
+"""

@@ -1,8 +1,11 @@
 """Keeping the stored tables right between full refreshes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from indicator_mart.operators import integrity, revisions, staging
+from indicator_mart.operators.joins import with_country, with_indicator
 from indicator_mart.plans import maintenance
 from indicator_mart.queries import audits
 from indicator_mart.queries import sql_parts as sql
@@ -126,3 +129,90 @@ REVISION_HISTORY_SQL = f"""
     )
     QUALIFY NOT withdrawn
 """
+
+
+def observations_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 4, 1, 9)
+) -> DataFrame:
+    """The fact table as it stood at a past moment, to reproduce a report of that time."""
+    data = DataFolder(spark, data_dir)
+    return revisions.observations_as_of(data.fact, data.revisions, moment)
+
+
+OBSERVATIONS_AS_OF_SQL = f"""
+    WITH winners AS (
+        SELECT * FROM {sql.KEYED_REVISIONS} WHERE issued_at <= '2025-04-01 09:00:00'
+        QUALIFY row_number() OVER (
+            PARTITION BY {sql.KEY} ORDER BY issued_at DESC, revision_id DESC
+        ) = 1
+    )
+    SELECT 'stored' AS origin, id AS source_id, {_OBSERVATION}, NULL::TIMESTAMP AS valid_from
+    FROM stored_fact ANTI JOIN winners USING ({sql.KEY})
+    UNION ALL
+    SELECT 'revision', revision_id, {_OBSERVATION}, issued_at FROM winners WHERE NOT withdrawn
+"""
+
+
+def publish_clean_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish a warehouse that is fit for analysis, and say what became of every stored row."""
+    data = DataFolder(spark, data_dir)
+    cleaned = maintenance.clean_warehouse(data, target_or_scratch(spark, target))
+    return (
+        cleaned.fact.selectExpr("*", "'published' AS outcome")
+        .unionByName(cleaned.release.read(maintenance.QUARANTINE), allowMissingColumns=True)
+        .select("id", *NATURAL_KEY, "value", "outcome", "kept_id")
+    )
+
+
+PUBLISH_CLEAN_WAREHOUSE_SQL = f"""
+    SELECT id, {sql.KEY}, value,
+           coalesce(fault, if(id = last_id, 'published', 'duplicate')) AS outcome,
+           if(outcome = 'duplicate', last_id, NULL) AS kept_id
+    FROM (
+        SELECT *, CASE
+            WHEN country_code NOT IN (SELECT country_code FROM stored_country) THEN 'orphan_country'
+            WHEN indicator_code NOT IN (SELECT indicator_code FROM stored_indicator)
+                THEN 'orphan_indicator'
+            WHEN sex_code NOT IN (SELECT sex_code FROM sex_codes) THEN 'orphan_sex'
+            WHEN value IS NULL THEN 'null_value' END AS fault,
+            max(id) OVER (PARTITION BY {sql.KEY}, value IS NULL) AS last_id
+        FROM stored_fact
+    )
+"""
+
+
+def apply_catalog_change(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Publish the warehouse under today's allowlist, and list its facts, marking the backfill."""
+    data = DataFolder(spark, data_dir)
+    folder = target_or_scratch(spark, target)
+    changed = maintenance.apply_catalog(data, data.feed, data.lookups, folder)
+    named = with_country(changed.fact, changed.countries, "country_name", how="left")
+    named = with_indicator(named, changed.indicators, "indicator_name", "domain", how="left")
+    backfilled = (named.id > revisions.highest_id(data.fact)).alias("backfilled")
+    figures = ("id", *NATURAL_KEY, "value", "lower_bound", "upper_bound")
+    return named.select(*figures, backfilled, "country_name", "indicator_name", "domain")
+
+
+APPLY_CATALOG_CHANGE_SQL = f"""
+    WITH backfill AS (
+        SELECT (SELECT coalesce(max(id), 0) FROM stored_fact) + row_number() OVER (ORDER BY seq),
+               * EXCLUDE (seq), true AS backfilled
+        FROM {sql.TYPED_FEED} ANTI JOIN stored_fact USING (indicator_code)
+    )
+    SELECT id, {sql.KEY}, value, lower_bound, upper_bound, backfilled,
+           coalesce(c.country_name, new_c.country_name) AS country_name,
+           coalesce(i.indicator_name, new_i.indicator_name) AS indicator_name,
+           if(i.domain IS NULL, new_i.domain, indicator_catalog.domain) AS domain
+    FROM (SELECT *, false AS backfilled FROM stored_fact UNION ALL FROM backfill)
+    JOIN indicator_catalog USING (indicator_code)
+    LEFT JOIN stored_country c USING (country_code)
+    LEFT JOIN stored_indicator i USING (indicator_code)
+    LEFT JOIN (FROM {sql.FEED_COUNTRIES} SEMI JOIN backfill USING (country_code)) new_c
+        USING (country_code)
+    LEFT JOIN (FROM {sql.FEED_INDICATORS} SEMI JOIN backfill USING (indicator_code)) new_i
+        USING (indicator_code)
+"""

@@ -22,6 +22,11 @@ def test_load_query_revise_and_report(spark, export, target, tmp_path, awkward_d
     assert "Thailand" in capsys.readouterr().out
     assert main(["query", "period_change", target]) == 0
     assert "-25.0" in capsys.readouterr().out
+    subject = ["--indicator", "CME_MRY0T4", "--year", "2014"]
+    assert main(["query", "indicator_snapshot", target, *subject]) == 0
+    assert "20.0" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="takes no --year"):
+        main(["query", "null_profile", target, "--year", "2014"])
     statement = "SELECT sum(value) FROM fact_observation JOIN dim_sex USING (sex_code)"
     assert main(["sql", target, statement]) == 0
     assert "35.0" in capsys.readouterr().out

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from indicator_mart import schemas
-from indicator_mart.errors import BadRows, BrokenConstraints, MissingColumns
+from indicator_mart.errors import BadQuote, BadRows, BrokenConstraints, MissingColumns
 from indicator_mart.operators import coverage
 from indicator_mart.plans import load, marts, reports
 from indicator_mart.plans.load import LoadOptions, load_export, load_feed
@@ -65,7 +65,12 @@ def test_an_export_becomes_a_star_schema(spark, lookups, tmp_path, target):
     assert [count for _, count in rows_of(loaded.row_counts())] == [3, 2, 1, 3, 11, 1]
     assert {name: rows_of(report) for name, report in loaded.reports().items()} == {
         "extract_funnel": [(5, 4, 1)],
+        "members": [("THA", "Thailand", 1), ("ZZZ", "Else: where", 1)],
         "domain_counts": [("Child Health", 4)],
+        "reconciliation": [
+            (domain, *((4, 1, 3, 2, 1) if domain in (None, "Child Health") else [0] * 5), True)
+            for domain in [None, *sorted(dict(rows_of(lookups.programme_map)))]
+        ],
         "mortality_check": [("Thailand", 1.5)],
     }
 
@@ -90,6 +95,14 @@ def test_a_strict_load_refuses_bad_rows_and_says_why(spark, lookups, live):
     assert_untouched(spark, live)
 
 
+def test_an_unclosed_quote_cannot_truncate_the_warehouse(spark, lookups, live, tmp_path):
+    export = tmp_path / "export.csv"
+    export.write_text(csv_text(*[feed_row(data_source="CELL")] * 5).replace("CELL", '"open', 1))
+    with pytest.raises(BadQuote):
+        load_export(spark, str(export), lookups, live, LoadOptions(strict=True))
+    assert_untouched(spark, live)
+
+
 @pytest.mark.parametrize("lookup", ["catalog", "country_meta", "sex_codes"])
 def test_a_repeated_lookup_key_fails_the_load(spark, lookups, live, lookup):
     table = getattr(lookups, lookup)
@@ -156,7 +169,7 @@ def test_the_trend_report_replaces_its_predecessor_and_sets_bad_rows_aside(spark
     feed = feed_of(spark, feed_row(obs_value="9"), feed_row(ref_area=None))
     reports.trend_report_from_feed(feed, lookups.catalog, target)
     release = Target(spark, target).current()
-    assert rows_of(release.read(reports.TREND_REPORT)) == [(1, "Thailand", 2024, 9.0, None, None)]
+    assert rows_of(release.read(reports.TREND_REPORT)) == [("Thailand", 2024, 9.0, None, None)]
     rejected = release.read(load.REJECTED_ROWS)
     assert rows_of(rejected.select("seq", "reason")) == [(2, "country_label")]
 
