@@ -33,7 +33,7 @@ from indicator_mart.llm.columns import (
 )
 from indicator_mart.llm.components import connected_components
 from indicator_mart.llm.minhash import MinHash
-from indicator_mart.llm.workers import objects, slices
+from indicator_mart.llm.workers import objects, prefer_small_batches, slices
 from indicator_mart.models.batches import ship_with_tasks
 from indicator_mart.operators.joins import broadcast_if_small, lookup_join
 from indicator_mart.sources.scratch import materialize, materialize_outcome
@@ -83,6 +83,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _with_keepers(docs: DataFrame, minhash: MinHash, tile_nodes: int) -> DataFrame:
     """Each row's ``key`` and ``n_shingles``, and the ``keeper``: the first key of its group."""
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(document_key(), "text")
 
     def job() -> DataFrame:

@@ -15,7 +15,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.llm.workers import enumerate_runs, slices, text_bytes
+from indicator_mart.llm.workers import enumerate_runs, prefer_small_batches, slices, text_bytes
 from indicator_mart.models.batches import ship_with_tasks
 from indicator_mart.sources.scratch import materialize, scratch_scope
 
@@ -76,6 +76,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, training: Training = Trainin
     Null ids and null labels are ignored, and an id's repeated labels are averaged. Without any
     labelled text the network scores everything 0.5. The same rows always give the same network.
     """
+    prefer_small_batches(docs.sparkSession)
     with scratch_scope(docs.sparkSession):
         sample = _labelled_sample(docs, labels, training)
     random = np.random.default_rng(0)

@@ -16,6 +16,7 @@ from indicator_mart.llm.workers import (
     objects,
     offsets_of,
     per_worker,
+    prefer_small_batches,
     slices,
     text_bytes,
 )
@@ -36,6 +37,7 @@ def token_pieces(
     integers. Only a document of more than ``piece_tokens`` is cut, and only its last piece is
     shorter. A null or empty text is the end token alone. Every row counts, whatever its id.
     """
+    prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: TextEncoder(definition))
 

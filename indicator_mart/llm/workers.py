@@ -15,6 +15,16 @@ from indicator_mart.models.batches import ship_with_tasks
 Built = TypeVar("Built")
 
 _SLICE_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a slice at a time, unless it has chosen a size of its own.
+
+    A batch of text is buffered several times outside the heap, in the executor and in its worker.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
@@ -35,16 +45,17 @@ def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[],
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of rows that hold a few megabytes of text, plus at most one longer text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+    starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, end)
         release_freed_memory()
 
 
 def release_freed_memory() -> None:
-    """Arrow keeps what it frees, which counts against the executor for as long as workers live."""
+    """Allocators keep what they free, which counts against the executor while workers live."""
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
