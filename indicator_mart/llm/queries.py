@@ -21,7 +21,7 @@ from indicator_mart.llm import (
 from indicator_mart.llm.minhash import MinHash
 from indicator_mart.llm.sentence_pieces import SentencePieces
 from indicator_mart.llm.token_pieces import token_pieces
-from indicator_mart.llm.word_cache import tokenizer_file
+from indicator_mart.llm.word_cache import CACHE_BYTES, tokenizer_file
 from indicator_mart.sources.scratch import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -142,9 +142,10 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", F.size("encoded.ids").cast("long").alias("n_tokens"), "encoded.*")
 
 
-def checksummed_pieces(docs: DataFrame) -> DataFrame:
+def checksummed_pieces(docs: DataFrame, cache_bytes: int = CACHE_BYTES) -> DataFrame:
     """The documents as pieces of at most 4,096 tokens, with the CRC-32 of each piece's ids."""
-    pieces = token_pieces(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    vocabulary = tokenizer_file(PACKING_TOKENIZER)
+    pieces = token_pieces(docs, vocabulary, END_OF_DOCUMENT, cache_bytes=cache_bytes)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -99,13 +99,13 @@ class Encoder:
         self._tokenizer = parse_model(content).tokenizer()
         self._original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._by_word = by_word
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         data, offsets = text_bytes(texts)
         is_gap = _lone_spaces(data, offsets) if self._by_word else np.zeros(len(data), bool)
         words, word_offsets = split_words(data, offsets, is_gap)
-        encoded = self._cache.look_up(words)
+        encoded = self._cache.look_up(words, self._encode_words)
         ids = encoded["ids"]
         ids = pa.ListArray.from_arrays(ids.offsets.take(word_offsets), ids.values)
         parity = np.diff(offsets_of(objects(encoded["differs"]))[word_offsets]) == 0

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from indicator_mart.llm.word_cache import WordCache, split_words
+from indicator_mart.llm.word_cache import CACHE_BYTES, WordCache, split_words
 from indicator_mart.llm.workers import (
     binaries,
     enumerate_runs,
@@ -29,17 +29,22 @@ _PROBE_WORDS = ("New", "York", "of", "the", "it", "'s", "12", "3", "?", "!", "é
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str | Path, end_id: int, piece_tokens: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer_file: str | Path,
+    end_id: int,
+    piece_tokens: int = SEQUENCE_TOKENS,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Tokenize ``(doc_id, text)`` with a ``tokenizers`` JSON file, and end each with ``end_id``.
 
     Returns doc_id, piece, start, length and ids, the last as little-endian unsigned 32-bit
     integers. Only a document of more than ``piece_tokens`` is cut, and only its last piece is
     shorter. A null or empty text is the end token alone. Every row counts, whatever its id.
+    ``cache_bytes`` of words that each worker remembers trade memory for speed.
     """
     prefer_small_batches(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    encoder = per_worker(docs.sparkSession, lambda: TextEncoder(definition))
+    encoder = per_worker(docs.sparkSession, lambda: TextEncoder(definition, cache_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
@@ -64,7 +69,7 @@ def token_pieces(
 class TextEncoder:
     """One worker's tokenizer. If it drops white space, each distinct word is encoded only once."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cache_bytes: int):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -72,7 +77,7 @@ class TextEncoder:
         if self._drops_white_space():
             # With the space as a token, one call encodes many words and shows where each ends.
             self._tokenizer.add_tokens([AddedToken(" ", normalized=False)])
-            self._cache = WordCache(self._encode_words)
+            self._cache = WordCache(cache_bytes)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets that separate them."""
@@ -81,7 +86,7 @@ class TextEncoder:
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
         data, offsets = text_bytes(texts)
         words, word_offsets = split_words(data, offsets, (data == ord(" ")) | (data == ord("\n")))
-        ids = self._cache.look_up(words)["ids"]
+        ids = self._cache.look_up(words, self._encode_words)["ids"]
         return ids.values.to_numpy(), ids.offsets.to_numpy()[word_offsets]
 
     def _drops_white_space(self) -> bool:

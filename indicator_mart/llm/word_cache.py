@@ -12,10 +12,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from indicator_mart.llm.workers import binaries, objects, release_freed_memory
+from indicator_mart.llm.workers import binaries, objects
 from indicator_mart.models.batches import ship_with_tasks
 
-_CAPACITY_BYTES = 64 * 1024 * 1024
+Encode = Callable[[list[str]], pa.RecordBatch]
+
+CACHE_BYTES = 64 * 1024 * 1024
+
 _WORDS_AT_ONCE = 16_384
 
 
@@ -39,19 +42,20 @@ def split_words(
 
 
 class WordCache:
-    """Remembers what ``encode`` returns for words, a row for each. It starts anew when full."""
+    """Remembers a row for each word. It starts anew when it is full."""
 
-    def __init__(
-        self, encode: Callable[[list[str]], pa.RecordBatch], capacity_bytes: int = _CAPACITY_BYTES
-    ):
-        self._encode = encode
+    def __init__(self, capacity_bytes: int = CACHE_BYTES):
         self._capacity_bytes = capacity_bytes
-        self._known = self._encoded(pa.array([], pa.string()))
+        self._known = None
+
+    def look_up(self, words: pa.Array, encode: Encode) -> pa.RecordBatch:
+        """The row of each word, in the words' order. ``encode`` makes those of new words."""
 
-    def look_up(self, words: pa.Array) -> pa.RecordBatch:
-        """The row of each word, in the words' order."""
-        if self._known.nbytes > self._capacity_bytes:
-            self._known = self._encoded(words[:0])
+        def encoded(new: pa.Array) -> pa.RecordBatch:
+            return encode(objects(new).tolist()).append_column("word", new)
+
+        if self._known is None or self._known.nbytes > self._capacity_bytes:
+            self._known = encoded(words[:0])
         coded = words.dictionary_encode()
         wanted = pc.index_in(self._known["word"], coded.dictionary)
         rows = np.full(len(coded.dictionary), -1, np.int32)
@@ -60,14 +64,9 @@ class WordCache:
         new = coded.dictionary.filter(rows < 0)
         rows[rows < 0] = len(self._known) + np.arange(len(new))
         starts = range(0, len(new), _WORDS_AT_ONCE)
-        added = [self._encoded(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
-        release_freed_memory()
+        added = [encoded(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
         self._known = pa.concat_batches([self._known, *added])
-        release_freed_memory()
         return self._known.drop_columns("word").take(rows).take(coded.indices)
 
-    def _encoded(self, words: pa.Array) -> pa.RecordBatch:
-        return self._encode(objects(words).tolist()).append_column("word", words)
-
 
 ship_with_tasks(__name__)

@@ -107,9 +107,9 @@ def test_a_full_cache_starts_anew_without_changing_results():
         asked.extend(words)
         return pa.record_batch({"size": pa.array(map(len, words), pa.int64())})
 
-    cache = WordCache(lengths, capacity_bytes=35)
+    cache = WordCache(capacity_bytes=35)
     for batch in (["a", "bb", "a"], ["ccc", "bb"], ["a"]):
-        assert cache.look_up(pa.array(batch))["size"].to_pylist() == list(map(len, batch))
+        assert cache.look_up(pa.array(batch), lengths)["size"].to_pylist() == list(map(len, batch))
     assert asked == ["a", "bb", "ccc", "a"]
 
 
