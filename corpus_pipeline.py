@@ -16,6 +16,9 @@ from indicator_mart.llm import line_dedup, near_dedup, packing, quality, queries
 from indicator_mart.session import build_session
 from indicator_mart.sources.scratch import materialize_outcome
 
+# The earlier stages leave the executors' heaps at full size, so workers must make do with less.
+WORD_CACHE_BYTES = 16 * 1024 * 1024
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network trained on the folder's labels rejects."""
@@ -39,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence."""
-    return packing.pack(queries.checksummed_pieces(docs))
+    return packing.pack(queries.checksummed_pieces(docs, WORD_CACHE_BYTES))
 
 
 STAGES = [
