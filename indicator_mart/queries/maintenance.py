@@ -193,8 +193,7 @@ def apply_catalog_change(
     named = with_country(changed.fact, changed.countries, "country_name", how="left")
     named = with_indicator(named, changed.indicators, "indicator_name", "domain", how="left")
     backfilled = (named.id > revisions.highest_id(data.fact)).alias("backfilled")
-    figures = ("id", *NATURAL_KEY, "value", "lower_bound", "upper_bound")
-    return named.select(*figures, backfilled, "country_name", "indicator_name", "domain")
+    return named.select(*FACT.columns, backfilled, "country_name", "indicator_name", "domain")
 
 
 APPLY_CATALOG_CHANGE_SQL = f"""
@@ -203,7 +202,7 @@ APPLY_CATALOG_CHANGE_SQL = f"""
                * EXCLUDE (seq), true AS backfilled
         FROM {sql.TYPED_FEED} ANTI JOIN stored_fact USING (indicator_code)
     )
-    SELECT id, {sql.KEY}, value, lower_bound, upper_bound, backfilled,
+    SELECT id, {_OBSERVATION}, backfilled,
            coalesce(c.country_name, new_c.country_name) AS country_name,
            coalesce(i.indicator_name, new_i.indicator_name) AS indicator_name,
            if(i.domain IS NULL, new_i.domain, indicator_catalog.domain) AS domain
