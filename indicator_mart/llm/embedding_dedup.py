@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from indicator_mart.llm.columns import every_part, own_part, parts_for
 from indicator_mart.llm.components import connected_components, smallest_reachable
@@ -34,10 +35,12 @@ from indicator_mart.models.batches import ship_with_tasks
 from indicator_mart.operators.joins import broadcast_if_small, lookup_join
 from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.scratch import materialize, materialize_outcome
+from indicator_mart.sources.tables import inline_table
 
 _ATTEMPTS = 3
 _AUDIT_ID_STEP = 50
 _AUDIT_BLOCK_ROWS = 1024
+_LINKS = "node long, other long, found long"
 
 # The search runs in single precision, so its range is a little wider than the verified one.
 _ROUNDING_SLACK = 1e-4
@@ -76,15 +79,16 @@ def near_duplicate_vectors(embeddings: DataFrame, index: GraphIndex = GraphIndex
     id that links lead to. ``recall`` is the mean share of their true links that the audited vectors
     found, or null if none of them has any.
 
-    A vector links with nothing if it is null, empty or zero, holds a null or non-finite number, or
-    is not of the table's most common length. Repeated rows link with each other. A null id ranks
-    last, so it names a component only if no member has an id.
+    A vector links with nothing if it is null, empty or zero, or holds a null or non-finite number.
+    Vectors of unequal length have no cosine, so each length is indexed and audited by itself, and
+    ``recall`` is the lowest. Repeated rows link with each other. A null id ranks last, so it names
+    a component only if no member has an id.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding")
 
     def job() -> DataFrame:
         nodes = materialize(_nodes(rows), "nodes")
-        links, recall = _audited_links(nodes, index)
+        links, recall = _links_of_all_lengths(nodes, index)
         grouped = materialize(_grouped_nodes(nodes, links), "grouped")
         first = grouped.groupBy("component").agg(F.min("vec_id").alias("first_id"))
         outcomes = materialize(lookup_join(grouped.drop("vec_id"), first, "component"), "outcomes")
@@ -103,12 +107,10 @@ def near_duplicate_vectors(embeddings: DataFrame, index: GraphIndex = GraphIndex
 def _nodes(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda number: F.abs(number) < math.inf)
     usable = rows.where(is_finite & F.exists("embedding", lambda number: number != 0))
-    length = usable.agg(F.mode(F.size("embedding"), deterministic=True)).scalar()
     return (
-        usable.where(F.size("embedding") == length)
-        .groupBy("embedding")
+        usable.groupBy("embedding")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumns({"node": F.monotonically_increasing_id(), "length": F.size("embedding")})
     )
 
 
@@ -125,6 +127,15 @@ def _grouped_nodes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _links_of_all_lengths(nodes: DataFrame, index: GraphIndex) -> tuple[DataFrame, float | None]:
+    links, recalls = inline_table(nodes.sparkSession, [], StructType.fromDDL(_LINKS)), set()
+    for length, _ in nodes.groupBy("length").count().where(F.col("count") > 1).collect():
+        found, recall = _audited_links(nodes.where(F.col("length") == length), index)
+        links = links.union(found)
+        recalls.add(recall)
+    return links, min(recalls - {None}, default=None)
+
+
 def _audited_links(nodes: DataFrame, index: GraphIndex) -> tuple[DataFrame, float | None]:
     true_counts = materialize(_true_counts(nodes, index), "audit")
     for _ in range(_ATTEMPTS):
@@ -199,13 +210,11 @@ def _links(nodes: DataFrame, index: GraphIndex) -> DataFrame:
     met = in_shards(placed.join(graph, "node")).withColumn("met", F.explode(every_part("shards")))
     sides = {"searched": F.greatest("shard", "met"), "asking": F.least("shard", "met")}
     tiles = by_group(met.withColumns(sides), "cluster", *sides)
-    return tiles.applyInArrow(search, "node long, other long, found long")
+    return tiles.applyInArrow(search, _LINKS)
 
 
 def _clusters_of(nodes: DataFrame, index: GraphIndex) -> Column:
     count = nodes.count()
-    if not count:
-        return F.array().cast("array<long>")
     # Clusters are uneven. Half a shard on average leaves most of them in one piece.
     clusters = math.ceil(2 * count * index.overlap / index.shard_rows)
     sample = _unit_vectors(_sample(nodes, index.sample_rows, count)["embedding"])

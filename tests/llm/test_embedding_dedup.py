@@ -64,7 +64,7 @@ def test_a_failed_audit_widens_the_search_and_finally_raises(spark):
 
 
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0] * 3]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = list(enumerate([*unusable, *unusable, [-1.0, 0.0]], start=100))
     linked = [(5, [1.0, 0.0]), (5, [1.0, 0.0]), (3, [1e300, 1e299]), (None, [1e-300, 0.0])]
     chained = [(9, [1.0, 0.4])]
@@ -73,6 +73,15 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     assert_same_rows(found, expected + [(vec_id, 0, vec_id, True) for vec_id, _ in alone])
 
 
+def test_vectors_of_a_rarer_length_link_with_their_like_and_with_no_others(spark):
+    flat = [(1, [1.0, 1.0]), (2, [1.0, 1.1]), (3, [-1.0, 0.0]), (4, [0.0, -1.0])]
+    solid = [(5, [1.0, 1.0, 0.0]), (6, [1.0, 1.0, 0.1])]
+    copies = [(7, [1.0] * 4), (8, [1.0] * 4)]
+    found = near_duplicate_vectors(vectors_of(spark, [*flat, *solid, *copies, (9, [1.0])]))
+    pairs = [(first + later, 1, first, not later) for first in (1, 5, 7) for later in (0, 1)]
+    assert_same_rows(found.drop("recall"), pairs + [(own, 0, own, True) for own in (3, 4, 9)])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
 def test_tables_without_a_pair_are_handled(spark, rows):
     found = near_duplicate_vectors(vectors_of(spark, rows))
