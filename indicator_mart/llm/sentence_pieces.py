@@ -6,6 +6,7 @@ multithreaded batches, and holds every one of those encodings against SentencePi
 
 import codecs
 import os
+from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,10 +18,11 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.piece_model import BYTE, CONTROL, SPACE_MARKER, UNKNOWN, Piece, parse_model
-from indicator_mart.llm.word_cache import WordCache, split_words
+from indicator_mart.llm.word_cache import CACHE_BYTES, WordCache, slice_bytes_for, split_words
 from indicator_mart.llm.workers import objects, offsets_of, per_worker, slices, text_bytes
 from indicator_mart.models.batches import ship_with_tasks
 
+_SLICE_BYTES = slice_bytes_for(CACHE_BYTES)
 _SPACE = ord(" ")
 _MARKER_END = SPACE_MARKER.encode()[-1]
 _REPLACE_EACH_BYTE = "indicator_mart.replace_each_byte"
@@ -57,7 +59,7 @@ class SentencePieces:
 
         @F.arrow_udf("ids array<int>, parity boolean")
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([encoder().encode(texts[rows]) for rows in slices(texts)])
+            return pa.concat_arrays([encoder().encode(some) for some in _sliced(texts)])
 
         return encode(text)
 
@@ -85,7 +87,7 @@ class SentencePieces:
 
         @F.arrow_udf("ids array<int>, parity boolean, round_trip boolean")
         def encode_and_check(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([checked(texts[rows]) for rows in slices(texts)])
+            return pa.concat_arrays([checked(some) for some in _sliced(texts)])
 
         return encode_and_check(text)
 
@@ -163,6 +165,10 @@ class Decoder:
         return special.get(kind, text.replace(SPACE_MARKER, " ")).encode()
 
 
+def _sliced(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts[rows] for rows in slices(texts, _SLICE_BYTES))
+
+
 def _lone_spaces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The spaces that the prefix of the following word can stand in for.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from indicator_mart.llm.word_cache import CACHE_BYTES, WordCache, split_words
+from indicator_mart.llm.word_cache import CACHE_BYTES, WordCache, slice_bytes_for, split_words
 from indicator_mart.llm.workers import (
     binaries,
     enumerate_runs,
@@ -42,12 +42,13 @@ def token_pieces(
     shorter. A null or empty text is the end token alone. Every row counts, whatever its id.
     ``cache_bytes`` of words that each worker remembers trade memory for speed.
     """
-    prefer_small_batches(docs.sparkSession)
+    size = slice_bytes_for(cache_bytes)
+    prefer_small_batches(docs.sparkSession, size)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = per_worker(docs.sparkSession, lambda: TextEncoder(definition, cache_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for batch in (batch[rows] for batch in batches for rows in slices(batch["text"], size)):
             ids, offsets = encoder().encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             row, piece = enumerate_runs(-(-sizes // piece_tokens))

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from indicator_mart.llm.workers import binaries, objects
+from indicator_mart.llm.workers import SLICE_BYTES, binaries, objects
 from indicator_mart.models.batches import ship_with_tasks
 
 Encode = Callable[[list[str]], pa.RecordBatch]
@@ -30,6 +30,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def slice_bytes_for(cache_bytes: int) -> int:
+    """How much text to look up at once. Each look-up scans the cache, so a large one takes more."""
+    return max(SLICE_BYTES, cache_bytes // 8)
+
+
 def split_words(
     data: np.ndarray, offsets: np.ndarray, is_gap: np.ndarray
 ) -> tuple[pa.Array, np.ndarray]:

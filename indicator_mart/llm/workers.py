@@ -14,17 +14,17 @@ from indicator_mart.models.batches import ship_with_tasks
 
 Built = TypeVar("Built")
 
-_SLICE_BYTES = 8 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def prefer_small_batches(spark: SparkSession) -> None:
+def prefer_small_batches(spark: SparkSession, slice_bytes: int = SLICE_BYTES) -> None:
     """Have the session send Python a slice at a time, unless it has chosen a size of its own.
 
     A batch of text is buffered several times outside the heap, in the executor and in its worker.
     """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, slice_bytes)
 
 
 def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
@@ -43,10 +43,10 @@ def per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[],
     return built
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of rows that hold a few megabytes of text, plus at most one longer text."""
     starts = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // slice_bytes)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield slice(start, end)
         release_freed_memory()
