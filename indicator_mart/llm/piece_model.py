@@ -1,12 +1,13 @@
 """Reading a SentencePiece model file and rebuilding it for the ``tokenizers`` library."""
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
+from indicator_mart.llm.character_map import CharacterMap
 from indicator_mart.models.batches import ship_with_tasks
 
 SPACE_MARKER = "▁"
@@ -52,7 +53,12 @@ class PieceModel:
         may_make_spaces = bool(self.character_map) and not self.collapses_spaces
         return self.adds_prefix and not spans_words and not may_make_spaces
 
+    def rewriter(self) -> Callable[[str], str]:
+        """The model's character rules, which come before the tokenizer's handling of spaces."""
+        return CharacterMap(self.character_map, self._user_symbols()) if self.character_map else str
+
     def tokenizer(self) -> Tokenizer:
+        """The tokenizer of rewritten texts."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._pair_merger())
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         if symbols := self._symbols_apart():
@@ -61,11 +67,13 @@ class PieceModel:
             tokenizer.pre_tokenizer = pre_tokenizers.Split(longest_first, "isolated")
         return tokenizer
 
+    def _user_symbols(self) -> set[str]:
+        return {text for text, _, kind in self.pieces if kind == USER_DEFINED}
+
     def _symbols_apart(self) -> set[str]:
         """What never joins its neighbours: user symbols, and unknown parts of a byte's name."""
-        symbols = {text for text, _, kind in self.pieces if kind == USER_DEFINED}
         in_byte_names = {c for text, _, kind in self.pieces if kind == BYTE for c in text}
-        return symbols | in_byte_names - {piece.text for piece in self.pieces}
+        return self._user_symbols() | in_byte_names - {piece.text for piece in self.pieces}
 
     def _spellings(self) -> list[str]:
         """No normalised text holds a space, so a leading one keeps a piece from being matched."""
@@ -73,8 +81,6 @@ class PieceModel:
         return [f" {text}" if kind in hidden else text for text, _, kind in self.pieces]
 
     def _normalizers(self) -> Iterator[normalizers.Normalizer]:
-        if self.character_map:
-            yield normalizers.Precompiled(self.character_map)
         if self.collapses_spaces:
             yield normalizers.Replace(Regex(" {2,}"), " ")
             yield normalizers.Replace(Regex(rf"\A |[ {SPACE_MARKER}]+\z"), "")

@@ -98,7 +98,8 @@ class Encoder:
     def __init__(self, content: bytes, threads: int, by_word: bool):
         # The library reads these when it first starts its pool of threads.
         os.environ.update(RAYON_NUM_THREADS=str(threads), TOKENIZERS_PARALLELISM="true")
-        self._tokenizer = parse_model(content).tokenizer()
+        model = parse_model(content)
+        self._rewrite, self._tokenizer = model.rewriter(), model.tokenizer()
         self._original = sentencepiece.SentencePieceProcessor(model_proto=content)
         self._by_word = by_word
         self._cache = WordCache()
@@ -114,7 +115,8 @@ class Encoder:
         return pa.StructArray.from_arrays([ids, pa.array(parity)], ["ids", "parity"])
 
     def _encode_words(self, words: list[str]) -> pa.RecordBatch:
-        encodings = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        rewritten = list(map(self._rewrite, words))
+        encodings = self._tokenizer.encode_batch_fast(rewritten, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         expected = self._original.encode(words, num_threads=1)
         differs = pa.array([ours != theirs for ours, theirs in zip(ids, expected)], pa.bool_())

@@ -1,10 +1,11 @@
 import random
 import struct
+import unicodedata
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from indicator_mart.llm import piece_model, queries
 from indicator_mart.llm.piece_model import (
@@ -34,7 +35,7 @@ def field(number, value):
     """One protocol buffer field: a small integer, a float, or bytes."""
 
     def varint(whole):
-        return bytes([whole & 127 | 128, whole >> 7] if whole > 127 else [whole])
+        return bytes([whole & 127 | 128]) + varint(whole >> 7) if whole > 127 else bytes([whole])
 
     if isinstance(value, float):
         return varint(8 * number + 5) + struct.pack("<f", value)
@@ -43,17 +44,23 @@ def field(number, value):
     return varint(8 * number) + varint(value)
 
 
-def handwritten_model(algorithm, byte_fallback=True, adds_prefix=True, collapses_spaces=True):
+def handwritten_model(
+    algorithm, byte_fallback=True, adds_prefix=True, collapses_spaces=True, rules=None
+):
     rng = random.Random(2)
     pieces = [("<unk>", UNKNOWN), ("<s>", CONTROL), ("</s>", CONTROL), ("[sep]", USER_DEFINED)]
     pieces += [(f"<0x{byte:02X}>", BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, NORMAL) for text in [*"▁abcthes<>", *"ab ▁a bc ▁ab th ▁th ▁the".split()]]
+    pieces += [("【ｘ】", USER_DEFINED)]
     scored = (
         field(1, text.encode()) + field(2, -rng.uniform(1, 9)) + field(3, kind)
         for text, kind in pieces
     )
     trainer = field(3, algorithm) + field(35, byte_fallback)
     normalizer = field(3, adds_prefix) + field(4, collapses_spaces)
+    if rules:
+        built_in = SentencePieceNormalizer(rule_name=rules)
+        normalizer = built_in.serialized_normalizer_spec() + normalizer
     return b"".join(field(1, piece) for piece in scored) + field(2, trainer) + field(3, normalizer)
 
 
@@ -87,6 +94,17 @@ def test_handwritten_models_are_rebuilt_exactly(algorithm, off):
     assert_parity(handwritten_model(algorithm, **options), awkward_texts(1000))
 
 
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("rules", ["nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+def test_character_rules_match_the_longest_sequence_and_spare_user_symbols(algorithm, rules):
+    rng = random.Random(4)
+    decomposed = unicodedata.normalize("NFD", "Việt 한국 ᾄδω")
+    characters = [*map(chr, range(0x3400)), *map(chr, range(0xF900, 0xFFF0)), *decomposed * 300]
+    texts = ["".join(rng.choices(characters, k=12)) for _ in range(3000)]
+    texts += [decomposed, "ｶﾞ ﬁ ①", "a【ｘ】ｘ", *awkward_texts(1000)]
+    assert_parity(handwritten_model(algorithm, rules=rules), texts)
+
+
 def test_an_unsupported_model_is_refused():
     with pytest.raises(ValueError, match="unigram and BPE"):
         piece_model.parse_model(handwritten_model(algorithm=4))
