@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from indicator_mart.llm.workers import distinct, objects, per_worker
+from indicator_mart.llm.workers import distinct, objects, per_worker, prefer_small_batches
 from indicator_mart.models.batches import ship_with_tasks
 from indicator_mart.operators.joins import lookup_join
 from indicator_mart.sources.scratch import materialize, scratch_scope
@@ -30,6 +30,7 @@ _HASH_BITS = 20
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 _MATRIX_CELLS = 2_000_000
 _GRAMS_AT_ONCE = 8192
+_CHARACTERS_AT_ONCE = 262_144
 _FITTING_TASKS = 8
 
 
@@ -61,8 +62,9 @@ class LanguageModel:
         was learned. Of languages that tie, the first in alphabetical order wins.
         """
         undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-        if not self.languages:
+        if not len(self.languages):
             return undetermined
+        prefer_small_batches(spark)
         shared = per_worker(spark, lambda: self)
 
         @F.arrow_udf("lang string, score double")
@@ -97,14 +99,21 @@ def fit_languages(docs: DataFrame, training: Training = Training()) -> LanguageM
     return LanguageModel(languages, landmarks.grams, weights.astype(np.float32))
 
 
-def gram_set(text: str) -> np.ndarray:
-    """The sorted hashes of the n-grams of a text in lower case, with a space at either end."""
-    characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
-    grams, hashes = [], np.ones(len(characters) + 1, np.uint32)
-    for length in range(_LONGEST_GRAM):
-        hashes = (hashes[:-1] + characters[length:]) * _GOLDEN_RATIO
-        grams.append(hashes >> (32 - _HASH_BITS))
-    return distinct(np.concatenate(grams))
+def gram_set(text: str, window: int = _CHARACTERS_AT_ONCE) -> np.ndarray:
+    """The sorted hashes of the n-grams of a text in lower case, with a space at either end.
+
+    The text is hashed in overlapping windows, so the working arrays do not grow with its length.
+    """
+    text, grams = f" {text.lower()} ", []
+    for start in range(0, len(text), window):
+        some = text[start : start + window + _LONGEST_GRAM - 1]
+        characters = np.frombuffer(some.encode("utf-32-le"), np.uint32)
+        hashes = np.ones(len(characters) + 1, np.uint32)
+        for length in range(_LONGEST_GRAM):
+            hashes = (hashes[:-1] + characters[length:]) * _GOLDEN_RATIO
+            grams.append(hashes >> (32 - _HASH_BITS))
+        grams = [distinct(np.concatenate(grams))]
+    return grams[0]
 
 
 class _Landmarks:

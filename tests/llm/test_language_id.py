@@ -47,6 +47,12 @@ def test_the_kernel_counts_each_gram_of_every_length_once():
     assert len(gram_set("ABab")) == len(grams)
 
 
+@pytest.mark.parametrize("window", [1, 2, 3, 7, 50])
+def test_no_gram_is_lost_or_invented_at_the_edge_of_a_window(window):
+    text = sentence(random.Random(3), "bb", 30) + " 語言文字 İ"
+    assert gram_set(text, window).tolist() == gram_set(text).tolist()
+
+
 def test_a_rare_language_is_learned_beside_a_hot_one_and_odd_texts_are_defined(unbroadcast):
     rng = random.Random(2)
     rows = [(sentence(rng, lang, 20), lang) for lang in ["aa"] * 500 + ["bb"] * 20 + ["cc"]]
