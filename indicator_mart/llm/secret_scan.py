@@ -6,13 +6,15 @@ however often that owner repeats it. Only hashes of candidates are shuffled, sto
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from indicator_mart.llm.columns import document_key, keyed, let
-from indicator_mart.operators.joins import broadcast_if_small, lookup_join
+from indicator_mart.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from indicator_mart.sources.scratch import materialize, materialize_outcome
 
 
@@ -74,20 +76,37 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     may overlap. Null and empty texts have no secrets, texts of any length are read whole, and
     repeated rows get the same result without adding to any count.
     """
-    return _with_secrets(docs, ownership).select("key.doc_id", "secrets")
+    return _attached(docs, _secrets(docs, ownership)).select("key.doc_id", "secrets")
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """All rows and columns, with a marker in place of each secret that says whether it was live.
 
-    Overlapping secrets share the marker of the first.
+    Overlapping secrets share the marker of the first. If there are too many secrets to broadcast,
+    only the texts that some pattern matches are shuffled to meet them.
     """
+    secrets = _secrets(docs, ownership)
+    if fits_broadcast(secrets):
+        return _redacted(docs, secrets)
+    has_match = reduce(or_, (F.col("text").rlike(kind.pattern) for kind in _KINDS))
+    clean = docs.where(F.isnull("text") | ~has_match)
+    return clean.union(_redacted(docs.where(has_match), secrets))
+
+
+def _redacted(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     text = F.when(F.size("secrets") > 0, _redacted_text()).otherwise(F.col("row.text"))
     redacted = F.col("row").withField("text", text)
-    return _with_secrets(docs, ownership).select(redacted.alias("row")).select("row.*")
+    return _attached(docs, secrets).select(redacted.alias("row")).select("row.*")
+
 
+def _attached(docs: DataFrame, secrets: DataFrame) -> DataFrame:
+    scanned = keyed(docs).join(broadcast_if_small(secrets), "key", "left")
+    return scanned.withColumn("secrets", F.ifnull("secrets", F.array()))
+
+
+def _secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
+    """The ``key`` and the ``secrets`` of each document that has any."""
 
-def _with_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
     def job() -> DataFrame:
         matches = materialize(_matches(docs, ownership), "matches")
         spread = (
@@ -111,9 +130,7 @@ def _with_secrets(docs: DataFrame, ownership: Ownership) -> DataFrame:
         in_order = F.collect_list(F.struct("start", rank, F.struct(*fields).alias("secret")))
         return reported.groupBy("key").agg(F.sort_array(in_order)["secret"].alias("secrets"))
 
-    secrets = materialize_outcome(docs.sparkSession, job, "secrets")
-    scanned = keyed(docs).join(broadcast_if_small(secrets), "key", "left")
-    return scanned.withColumn("secrets", F.ifnull("secrets", F.array()))
+    return materialize_outcome(docs.sparkSession, job, "secrets")
 
 
 def _matches(docs: DataFrame, ownership: Ownership) -> DataFrame:
