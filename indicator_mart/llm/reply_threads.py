@@ -17,6 +17,7 @@ PART_MESSAGES = 256
 
 _MESSAGE = ["conv_id", "turn"]
 _QUOTE_MARKS = r"^[\s>]*"
+_CHAT_MARKER = r"<\|(im_start|im_end)\|>"
 
 # How mail programs introduce a quote in English, German, French and Spanish.
 _ATTRIBUTION = r"(?i)\b(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?:$"
@@ -72,10 +73,14 @@ def reply_threads(messages: DataFrame, part_messages: int = PART_MESSAGES) -> Da
 
 
 def chat_text(messages: Column) -> Column:
-    """Messages with a ``role`` and a ``text`` in the ChatML layout."""
+    """Messages with a ``role`` and a ``text`` in the ChatML layout.
+
+    A marker that a message spells out loses its bars, so that no message can forge a turn.
+    """
 
     def rendered(message: Column) -> Column:
-        return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", message["role"], message["text"])
+        parts = (F.regexp_replace(message[name], _CHAT_MARKER, "<$1>") for name in ("role", "text"))
+        return F.format_string("<|im_start|>%s\n%s<|im_end|>\n", *parts)
 
     return F.array_join(F.transform(messages, rendered), "")
 
