@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT_DIR
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``.
+that the stage before it kept. All but the last return the columns of ``documents``. With
+``--stages-dir`` each stage's output is kept, and a stopped run goes on where it left off.
 """
 
 import argparse
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 
 from indicator_mart.llm import line_dedup, near_dedup, packing, quality, queries, secret_scan
 from indicator_mart.session import build_session
-from indicator_mart.sources.scratch import materialize_outcome
+from indicator_mart.sources.releases import Target
+from indicator_mart.sources.scratch import materialize_outcome, scratch_scope
 
 # The earlier stages leave the executors' heaps at full size, so workers must make do with less.
 WORD_CACHE_BYTES = 16 * 1024 * 1024
@@ -67,6 +69,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return materialize_outcome(spark, all_stages, "packed-corpus")
 
 
+def resume(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """As ``run``, but publish each stage under ``stages_dir`` and skip those that are there.
+
+    A stage that was stopped halfway is not published, and is done again. The folder belongs to one
+    state of one corpus, so take a new one when the documents or labels have changed.
+    """
+    docs = queries.read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        target = Target(spark, f"{stages_dir}/{name}")
+        if not target.releases():
+            with scratch_scope(spark):
+                target.publish("rows", stage(spark, docs, sf_dir))
+        docs = target.current().read("rows")
+    return docs
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
@@ -77,5 +95,7 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the sequences")
+    parser.add_argument("--stages-dir", help="where to keep each stage's output and resume from")
     options = parser.parse_args()
-    packing.sequences(run(build_session(), options.data_dir)).write.parquet(options.output_dir)
+    job = partial(resume, stages_dir=options.stages_dir) if options.stages_dir else run
+    packing.sequences(job(build_session(), options.data_dir)).write.parquet(options.output_dir)
