@@ -69,3 +69,24 @@ def test_the_whole_run_handles_empty_and_odd_tables(spark, target, texts, tokens
     write_folder(spark, target, texts, labels=[])
     packed = corpus_pipeline.run(spark, target)
     assert dict(packed.groupBy("doc_id").sum("length").collect()) == tokens
+
+
+def test_a_resumed_run_repeats_only_the_stage_that_failed(spark, target, monkeypatch):
+    write_folder(spark, target, [(1, "a"), (2, "b"), (3, "c")], labels=[])
+    started = []
+
+    def first(_, docs, sf_dir):
+        started.append("first")
+        return docs.where("doc_id > 1")
+
+    def second(_, docs, sf_dir):
+        started.append("second")
+        return docs.where("doc_id > 2" if len(started) > 2 else "isnull(assert_true(doc_id < 3))")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.resume(spark, target, f"{target}/stages")
+    for _ in range(2):
+        kept = corpus_pipeline.resume(spark, target, f"{target}/stages")
+        assert [row.doc_id for row in kept.collect()] == [3]
+    assert started == ["first", "second", "second"]
