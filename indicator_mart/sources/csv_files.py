@@ -13,6 +13,8 @@ with a quoted cell that is never closed, or that goes on after its closing quote
 into records safely. Whatever its size, it is marked ``bad_quote`` and otherwise reads as empty.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -59,6 +61,11 @@ def records_of_folder(
     the same records. A file's id is a hash of its path and content, so it stays the same from
     run to run until the file changes.
     """
+    return reduce(DataFrame.union, _records_by_size(spark, path, whole_file_bytes))
+
+
+def _records_by_size(spark: SparkSession, path: str, whole_file_bytes: int) -> list[DataFrame]:
+    """The records of the small files, and then any of large files, which are in scratch by now."""
     name, size = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size")
     texts = spark.read.text(path, wholetext=True)
     small = texts.where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))
@@ -72,7 +79,7 @@ def records_of_folder(
 
     lines = spark.read.text(path, lineSep="\n").where(size > whole_file_bytes)
     if lines.isEmpty():
-        return records
+        return [records]
     files, large = csv_blocks.records_of_lines(
         lines.select(
             F.xxhash64(name).alias("path_id"),
@@ -88,7 +95,7 @@ def records_of_folder(
     headers = materialize(_with_layout(files, F.col("record")), "csv-layouts")
     layouts = headers.select("path_id", *_FILE, *_LAYOUT)
     bodies = lookup_join(large.where("record_no > 0"), layouts, "path_id")
-    return records.union(headers.select(records.columns)).union(bodies.select(records.columns))
+    return [records, headers.select(records.columns), bodies.select(records.columns)]
 
 
 def has_required_headers() -> Column:
@@ -97,7 +104,8 @@ def has_required_headers() -> Column:
 
 def with_feed_columns(records: DataFrame) -> DataFrame:
     """Add the feed's ten columns to each record. Cells that are not there are empty."""
-    split = records.withColumn("cells", csv_text.quoted_cells(F.col("record")))
+    # Filters and joins are not pushed below an explode, where each would split the record anew.
+    split = records.withColumn("cells", F.explode(F.array(csv_text.quoted_cells(F.col("record")))))
     picked = split.withColumns(
         {name: F.get("cells", F.get("positions", place)) for place, name in enumerate(FEED_HEADERS)}
     )
@@ -140,10 +148,11 @@ def read_export(
 ) -> DataFrame:
     """One export, in one file or several, as a feed whose ``seq`` follows path and record order.
 
-    The text is parsed once, into scratch. Fails if a file has a bad quote or lacks a column.
+    Each record is copied to scratch once, so the feed stays as it was checked even if the files
+    change. Fails if a file has a bad quote or lacks a column.
     """
-    parsed = with_feed_columns(records_of_folder(spark, path, whole_file_bytes))
-    parsed = materialize(parsed, "export")
+    small, *large = map(with_feed_columns, _records_by_size(spark, path, whole_file_bytes))
+    parsed = reduce(DataFrame.union, large, materialize(small, "export"))
     headers = parsed.where("record_no = 0")
     # One row per file: no more than the listing that Spark holds in memory anyway.
     places = headers.withColumn("place", F.row_number().over(Window.orderBy("file_name")) - 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart import queries, schemas
 from indicator_mart.codes import MORTALITY
-from indicator_mart.operators import groups, ordering, revisions
+from indicator_mart.operators import groups, ordering, revisions, staging
 from indicator_mart.plans import marts
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Target
@@ -90,6 +90,15 @@ def test_the_lines_of_a_large_file_are_not_shuffled(plain, plans, tmp_path):
     assert all("FileScan text" in plan and "hashpartitioning" not in plan for plan in into_python)
 
 
+def test_a_large_export_is_copied_once_and_split_once_a_pass(plain, plans, small_dir, tmp_path):
+    (tmp_path / "large.csv").write_text(csv_text(*[feed_row()] * 10))
+    feed = csv_files.read_export(plain, str(tmp_path), whole_file_bytes=10)
+    assert all("EqualTo(record_no,0)" in scan for scan in scans(plans, "csv-records"))
+    staging.kept_rows(feed, DataFolder(plain, small_dir).catalog).collect()
+    # One split for the headers and one for the other records, and none in the allowlist's join.
+    assert plans[-1].count("regexp_extract_all") == plans[-1].count("Generate explode") == 2
+
+
 def test_the_view_spreads_a_hot_country(plain, unbroadcast, tmp_path):
     facts = [(n, "A", MORTALITY, "_T", 2024, 1.0) for n in range(2000)]
     stored = {"stored_fact": facts, "stored_country": [("A", "Alpha")]}
