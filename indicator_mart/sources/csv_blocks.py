@@ -58,7 +58,8 @@ def records_of_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     # One row per block is no more than Spark's own plan of the scan holds. Only a broadcast
     # leaves the lines in order.
     sound = F.broadcast(starts.where(~F.col("bad_quote")).select(*_BLOCK, "state", "before"))
-    pieces = materialize(lines.join(sound, _BLOCK).mapInArrow(_cut, _PIECES), "csv-records")
+    pieces = lines.join(sound, _BLOCK).mapInArrow(_cut, _PIECES)
+    pieces = materialize(pieces, "csv-records", compression="zstd")
     in_order = F.sort_array(F.collect_list(F.struct("block", "piece", "record")))
     rejoined = (
         pieces.where(~F.col("is_whole"))

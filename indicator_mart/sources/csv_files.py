@@ -29,6 +29,10 @@ from indicator_mart.sources.tables import inline_table
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+# The files that Spark decompresses as it reads, and the most that gzip can shrink a text by.
+_COMPRESSED_NAME = r"\.(gz|gzip|deflate|bz2|lz4|snappy|zst|zstd)$"
+_LARGEST_EXPANSION = 1032
+
 # Three times the 2 GiB that a table cell can hold.
 _NO_CELL_DOMINATES_BYTES = 6 * 1024**3
 _RECORDS_PER_DEAL = 256
@@ -64,7 +68,9 @@ def records_of_folder(
     return reduce(DataFrame.union, _records_by_size(spark, path, whole_file_bytes))
 
 
-def _records_by_size(spark: SparkSession, path: str, whole_file_bytes: int) -> list[DataFrame]:
+def _records_by_size(
+    spark: SparkSession, path: str, whole_file_bytes: Column | int
+) -> list[DataFrame]:
     """The records of the small files, and then any of large files, which are in scratch by now."""
     name, size = _file_name(F.col("_metadata.file_path")), F.col("_metadata.file_size")
     texts = spark.read.text(path, wholetext=True)
@@ -149,9 +155,12 @@ def read_export(
     """One export, in one file or several, as a feed whose ``seq`` follows path and record order.
 
     Each record is copied to scratch once, so the feed stays as it was checked even if the files
-    change. Fails if a file has a bad quote or lacks a column.
+    change. Fails if a file has a bad quote or lacks a column. A compressed file is judged by the
+    text that it may hold, so that a small archive of a long text is not read as one value.
     """
-    small, *large = map(with_feed_columns, _records_by_size(spark, path, whole_file_bytes))
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    limit = whole_file_bytes / F.when(is_compressed, _LARGEST_EXPANSION).otherwise(1)
+    small, *large = map(with_feed_columns, _records_by_size(spark, path, limit))
     parsed = reduce(DataFrame.union, large, materialize(small, "export"))
     headers = parsed.where("record_no = 0")
     # One row per file: no more than the listing that Spark holds in memory anyway.

@@ -1,5 +1,6 @@
 """How often whole jobs pass over their largest table, and how they spread a hot group."""
 
+import gzip
 import random
 import re
 from datetime import datetime, timedelta
@@ -99,6 +100,17 @@ def test_a_large_export_is_copied_once_and_split_once_a_pass(plain, plans, small
     assert plans[-1].count("regexp_extract_all") == plans[-1].count("Generate explode") == 2
 
 
+def test_a_small_archive_of_a_long_export_is_not_read_as_one_value(plain, plans, tmp_path):
+    sources = [f"survey\n{n}" for n in range(2000)]
+    text = csv_text(*[feed_row(data_source=source) for source in sources])
+    archive = gzip.compress(text.encode())
+    assert len(archive) < 50_000 < len(text)
+    (tmp_path / "export.csv.gz").write_bytes(archive)
+    feed = csv_files.read_export(plain, str(tmp_path), whole_file_bytes=50_000)
+    assert scans(plans, "csv-records")
+    assert_same_rows(feed.select("seq", "data_source"), list(enumerate(sources, start=1)))
+
+
 def test_the_view_spreads_a_hot_country(plain, unbroadcast, tmp_path):
     facts = [(n, "A", MORTALITY, "_T", 2024, 1.0) for n in range(2000)]
     stored = {"stored_fact": facts, "stored_country": [("A", "Alpha")]}
