@@ -6,6 +6,7 @@ border on a table of one or two rows per block. That table is cut up in turn if
 names a further, coarser level. The results are exact.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from indicator_mart.functions import bitsets
-from indicator_mart.operators.joins import broadcast_if_small
-from indicator_mart.session import shuffle_partitions
+from indicator_mart.operators.joins import fits_broadcast
+from indicator_mart.session import shuffle_partitions, sort_limit
 from indicator_mart.sources.scratch import materialize
 
 _ID_BLOCK_BITS = (16, 40)
@@ -101,7 +102,8 @@ def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
 
     A first pass turns that column into a bitset with running counts, from which any row can
     read off its number. The rows themselves are never sorted by it, and are not shuffled
-    either while the bitset is small enough to broadcast.
+    either while the bitset is small enough to broadcast. Beyond that they meet it in as many
+    tasks as keep each at about ``sort_limit`` rows or fewer.
     """
     in_words = rows.withColumn("_word", bitsets.word_of(order))
     bits = bitsets.word_bits(order)
@@ -109,7 +111,12 @@ def with_row_number(rows: DataFrame, order: str, name: str) -> DataFrame:
     counted = with_running_total(words, "_ids", group=(), order="_word", blocks=id_blocks("_word"))
     index = materialize(counted.select("_word", "_bits", "weight_before"), "row-numbers")
     number = F.col("weight_before") + bitsets.count_up_to("_bits", order)
-    indexed = in_words.join(broadcast_if_small(index), "_word")
+    if fits_broadcast(index):
+        indexed = in_words.join(F.broadcast(index), "_word")
+    else:
+        spark, total = rows.sparkSession, index.agg(F.sum(F.bit_count("_bits"))).first()[0] or 0
+        tasks = max(shuffle_partitions(spark), math.ceil(total / sort_limit(spark)))
+        indexed = in_words.repartition(tasks, "_word").join(index, "_word")
     return indexed.select(*rows.columns, number.alias(name))
 
 

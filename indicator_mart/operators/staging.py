@@ -18,6 +18,7 @@ from indicator_mart.errors import MissingColumns
 from indicator_mart.functions import cells
 from indicator_mart.operators.joins import with_indicator
 from indicator_mart.operators.ordering import with_row_number
+from indicator_mart.session import sort_limit
 from indicator_mart.sources.scratch import materialize
 
 # The feed columns that each dimension is read from.
@@ -95,13 +96,15 @@ def stage(feed: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse the feed in one scan, into scratch, for a job that needs it several times.
 
     Returns the loadable rows, typed and with ``seq`` and the cells that dimensions are read from,
-    and the rejected rows as ``rejected_rows`` gives them.
+    and the rejected rows as ``rejected_rows`` gives them. No scratch file holds more rows than
+    one task should sort.
     """
     complete = with_optional_columns(feed.withColumn("_cells", F.struct(*feed.columns)))
     checked = kept_rows(complete, catalog).withColumn("reason", fault())
     if_rejected = F.when(F.isnotnull("reason"), F.col("_cells")).alias("_cells")
     carried = ("seq", *COUNTRY_CELLS, *INDICATOR_CELLS, "reason", if_rejected)
-    staged = materialize(typed_observations(checked, *carried), "staged-feed")
+    typed = typed_observations(checked, *carried)
+    staged = materialize(typed, "staged-feed", maxRecordsPerFile=sort_limit(feed.sparkSession))
     loadable = staged.where("reason IS NULL").drop("reason", "_cells")
     return loadable, staged.where("reason IS NOT NULL").select("_cells.*", "reason")
 

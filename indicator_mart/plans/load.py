@@ -12,7 +12,7 @@ from indicator_mart.operators import comparisons, feed_audits, integrity, stagin
 from indicator_mart.operators.constraints import require_constraints
 from indicator_mart.plans import marts
 from indicator_mart.schemas import Table
-from indicator_mart.session import run_together
+from indicator_mart.session import one_file_per_task, run_together
 from indicator_mart.sources import csv_files
 from indicator_mart.sources.releases import Release, Target
 from indicator_mart.sources.scratch import materialize, scratch_scope
@@ -139,7 +139,9 @@ def _write_fact(release: Release, loadable: DataFrame, options: LoadOptions) ->
     if options.partition_by_indicator:
         release.write(schemas.FACT.name, marts.by_indicator(fact), ["indicator_code"])
     else:
-        release.write(schemas.FACT.name, fact.sortWithinPartitions("indicator_code"))
+        # A task sorts all that it reads, and a staged file is of bounded length.
+        with one_file_per_task(release.spark):
+            release.write(schemas.FACT.name, fact.sortWithinPartitions("indicator_code"))
 
 
 def _store_found_dimensions(release: Release, loadable: DataFrame, lookups: Lookups) -> None:

@@ -6,6 +6,7 @@ import re
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -13,14 +14,16 @@ from pyspark.sql import functions as F
 from indicator_mart import queries, schemas
 from indicator_mart.codes import MORTALITY
 from indicator_mart.operators import groups, ordering, revisions, staging
-from indicator_mart.plans import marts
+from indicator_mart.plans import load, marts
+from indicator_mart.session import SORT_LIMIT_SETTING
 from indicator_mart.sources import csv_files
+from indicator_mart.sources.default_lookups import default_lookups
 from indicator_mart.sources.releases import Target
 from indicator_mart.sources.tables import DataFolder
 from indicator_mart.streaming import revisions as streams
 from indicator_mart.streaming.runner import finish
 from tests import awkward_data
-from tests.building import csv_text, feed_row, observation, table_of
+from tests.building import csv_text, feed_of, feed_row, observation, table_of
 from tests.comparing import assert_same_rows, rows_of
 
 SENT = datetime(2025, 1, 1)
@@ -83,6 +86,27 @@ def test_a_merge_too_large_to_broadcast_shuffles_facts_once(plain, unbroadcast,
     assert len(scans([plan for plan in plans if "Sample" not in plan], "stored_fact")) == 1
 
 
+@pytest.mark.parametrize("session", ["own_session", "unbroadcast"])
+def test_a_load_sorts_few_facts_in_a_task_however_few_its_cores(request, session, target):
+    spark = request.getfixturevalue(session)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set(SORT_LIMIT_SETTING, "1000")
+    settings = spark.conf.getAll
+    codes = [MORTALITY, "IM_DTP3"] * 4000
+    feed = feed_of(spark, *(feed_row(indicator=f"{code}: Name") for code in codes))
+    fact = load.load_feed(feed, default_lookups(spark), target).warehouse.fact
+    assert_same_rows(fact.select("id", "indicator_code"), list(enumerate(codes, start=1)))
+    assert spark.conf.getAll == settings
+
+    files = list(Path(target).glob("*/fact_observation/part-*"))
+    assert len({file.name.split("-")[1] for file in files}) == len(files) >= 8
+    for file in files:
+        stored = pq.read_table(file)["indicator_code"].to_pylist()
+        assert len(stored) < 2000 and stored == sorted(stored)
+
+
 def test_the_lines_of_a_large_file_are_not_shuffled(plain, plans, tmp_path):
     (tmp_path / "large.csv").write_text(csv_text(*[feed_row()] * 10))
     csv_files.records_of_folder(plain, str(tmp_path), whole_file_bytes=10)
