@@ -1,5 +1,7 @@
 """Sets of integer ids as bits, 64 neighbours to a word, which shrinks dense ids by as much."""
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,13 @@ def word_bits(member: str) -> Column:
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(member)))
 
 
+def signature(key_hash: Column) -> Column:
+    """A word with up to three bits set, which the 18 highest bits of a 64-bit hash choose."""
+    places = [F.shiftright(key_hash, skip).bitwiseAND(63).cast("int") for skip in (46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places]
+    return reduce(lambda word, bit: word.bitwiseOR(bit), bits)
+
+
 def count_up_to(bits: str, member: str) -> Column:
     """How many ids of a word are at most the given one."""
     return F.bit_count(F.call_function("shiftleft", F.col(bits), 63 - _place(member)))

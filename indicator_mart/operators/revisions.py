@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from indicator_mart.operators.joins import fits_broadcast, lookup_join
+from indicator_mart.operators.joins import fits_broadcast, lookup_join, with_possible_match
 from indicator_mart.operators.ordering import with_neighbour, with_row_number
 from indicator_mart.schemas import FACT, FIGURES, NATURAL_KEY
 from indicator_mart.sources.scratch import materialize
@@ -38,13 +38,12 @@ def merge_revisions(fact: DataFrame, revisions: DataFrame) -> DataFrame:
     """The fact table after the revisions, each row with its ``change`` and ``source_id``.
 
     A winner replaces all stored rows of its key, with nothing if it is a withdrawal. While
-    the winners are few enough to broadcast, the fact table is not shuffled, and otherwise once.
+    the winners are few enough to broadcast, the fact table is not shuffled. Otherwise only the
+    facts that may have a winner are, once.
     """
     winners = materialize(winning_revisions(revisions), "winning-revisions")
     revised_keys = winners.select(*NATURAL_KEY, F.lit("updated").alias("change"))
-    marked = lookup_join(fact, revised_keys, NATURAL_KEY, "left")
-    if not fits_broadcast(revised_keys):
-        marked = materialize(marked, "marked-facts")
+    marked = _marked(fact, revised_keys)
     kept = marked.where("change IS NULL").withColumns(
         {"change": F.lit("kept"), "source_id": F.col("id")}
     )
@@ -59,6 +58,18 @@ def merge_revisions(fact: DataFrame, revisions: DataFrame) -> DataFrame:
     return kept.select(*columns).union(materialize(added.select(*columns), "added-facts"))
 
 
+def _marked(fact: DataFrame, revised_keys: DataFrame) -> DataFrame:
+    """Every fact, with the ``change`` of its key if that is revised. Cheap to read repeatedly."""
+    if fits_broadcast(revised_keys):
+        return lookup_join(fact, revised_keys, NATURAL_KEY, "left")
+    flagged = with_possible_match(fact, revised_keys, NATURAL_KEY, "_may_change")
+    flagged = materialize(flagged, "flagged-facts", compression="zstd")
+    joined = lookup_join(flagged.where("_may_change"), revised_keys, NATURAL_KEY, "left")
+    untouched = flagged.where("NOT _may_change")
+    marked = materialize(joined, "marked-facts").unionByName(untouched, allowMissingColumns=True)
+    return marked.drop("_may_change")
+
+
 def observations_as_of(fact: DataFrame, revisions: DataFrame, moment: datetime) -> DataFrame:
     """The fact table as it stood at a moment, each row with its ``origin`` and ``valid_from``."""
     is_issued = F.col("issued_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")

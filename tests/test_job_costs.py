@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicator_mart import queries, schemas
 from indicator_mart.codes import MORTALITY
-from indicator_mart.operators import groups, ordering, revisions, staging
+from indicator_mart.operators import groups, joins, ordering, revisions, staging
 from indicator_mart.plans import load, marts
 from indicator_mart.session import SORT_LIMIT_SETTING
 from indicator_mart.sources import csv_files
@@ -23,7 +23,7 @@ from indicator_mart.sources.tables import DataFolder
 from indicator_mart.streaming import revisions as streams
 from indicator_mart.streaming.runner import finish
 from tests import awkward_data
-from tests.building import csv_text, feed_of, feed_row, observation, table_of
+from tests.building import csv_text, fact_of, feed_of, feed_row, observation, table_of
 from tests.comparing import assert_same_rows, rows_of
 
 SENT = datetime(2025, 1, 1)
@@ -86,6 +86,29 @@ def test_a_merge_too_large_to_broadcast_shuffles_facts_once(plain, unbroadcast,
     assert len(scans([plan for plan in plans if "Sample" not in plan], "stored_fact")) == 1
 
 
+def test_a_merge_too_large_to_broadcast_joins_only_revised_facts(unbroadcast, monkeypatch):
+    joined = []
+
+    def counting_join(rows, *arguments):
+        joined.append(rows.count())
+        return joins.lookup_join(rows, *arguments)
+
+    monkeypatch.setattr(revisions, "lookup_join", counting_join)
+    fact = fact_of(unbroadcast, [observation(year=year) for year in range(1000)])
+    sent = dict(value=2, issued_at=SENT, received_at=SENT)
+    log = [observation(year=year, withdrawn=year == 990, **sent) for year in range(990, 1005)]
+    merged = revisions.merge_revisions(fact, table_of(unbroadcast, schemas.REVISIONS, log))
+    changes = merged.groupBy("change", "value").count()
+    assert_same_rows(changes, [("kept", 1.0, 990), ("updated", 2.0, 9), ("inserted", 2.0, 5)])
+    assert joined == [10]
+
+
+def test_a_possible_match_is_found_whatever_the_width_of_the_key(spark):
+    rows = spark.range(5000).select(F.col("id").cast("int"))
+    flagged = joins.with_possible_match(rows, spark.range(0, 5000, 7), ["id"], "found")
+    assert_same_rows(flagged, [(key, key % 7 == 0) for key in range(5000)])
+
+
 @pytest.mark.parametrize("session", ["own_session", "unbroadcast"])
 def test_a_load_sorts_few_facts_in_a_task_however_few_its_cores(request, session, target):
     spark = request.getfixturevalue(session)
