@@ -166,6 +166,14 @@ def test_the_view_spreads_a_hot_country(plain, unbroadcast, tmp_path):
     assert rows.count() == 2000 and largest_share(rows) < 1 / 3
 
 
+def test_the_view_does_not_broadcast_its_copies_of_the_countries(plain, plans, tmp_path):
+    facts = [(1, "A", MORTALITY, "_T", 2024, 1.0)]
+    stored = {"stored_fact": facts, "stored_country": [("A", "Alpha")]}
+    views = marts.define_benchmark(DataFolder(plain, awkward_data.write_folder(tmp_path, stored)))
+    assert rows_of(views.read(marts.BENCHMARK_VIEW)) == [("Alpha", 1.0, 1.0, "Below Average")]
+    assert "SortMergeJoin" in plans[-1] and "Broadcast" not in plans[-1]
+
+
 def test_crowded_values_fill_even_blocks_and_keep_exact_ranks(plain):
     values = [99 + n / 1e6 for n in random.Random(1).sample(range(2000), 2000)]
     rows = plain.createDataFrame([("all", value) for value in values], "team string, value double")
