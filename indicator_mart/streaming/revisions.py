Stop reshuffling all stored values in stream_revision_alerts

Symptom: stream_revision_alerts wrote and read 286 MB of shuffle for 41 MB of input.
Evidence: After their aggregation (81 MB), all 3.8 million current values were shuffled again to be stored in parts (79 MB) and again to meet the batch (104 MB).
Fix: The values stay where they were aggregated. Parts follow that shuffle's partitions, and a Bloom filter of bounded size lets only the values that a batch may revise into its join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 721 -> 589 s, shuffle 3.43 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.05 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 537 -> 772 MB; at 6 GB of input CPU 2446 -> 1828 s, shuffle 20.50 -> 8.84 GB, spill 4.79 -> 0.00 GB, read 6.22 -> 6.35 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 1040 -> 872 MB; with hot keys, at 1 GB of input CPU 790 -> 630 s, shuffle 2.90 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 1.02 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 470 -> 738 MB.

@@ -4,18 +4,21 @@ Results must not depend on how late a revision is, so these jobs set no watermar
 state grows with the number of revisions. It is kept on disk, in the RocksDB state store.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from indicator_mart.codes import FEMALE, MALE, MORTALITY, TOTAL
 from indicator_mart.functions.measures import percent_change
-from indicator_mart.operators.joins import estimated_bytes, lookup_join
+from indicator_mart.operators.joins import estimated_bytes, lookup_join, with_possible_match
 from indicator_mart.operators.observations import TOTAL_KEY, current_values, measured, observations
 from indicator_mart.operators.revisions import has_complete_key, latest_versions, winning_revisions
-from indicator_mart.schemas import NATURAL_KEY
+from indicator_mart.schemas import NATURAL_KEY, SERIES_KEY
+from indicator_mart.session import shuffle_partitions
 from indicator_mart.sources.releases import Release, Target
-from indicator_mart.sources.scratch import cached, materialize
+from indicator_mart.sources.scratch import cached, materialize, scratch_scope
 from indicator_mart.streaming import runner
 from indicator_mart.streaming.redelivery import first_deliveries
 
@@ -110,21 +113,23 @@ def start_alerts(
     """Append an alert for each revision that moves a stored value by more than a share of it.
 
     The fact table is read once at the start, into current values that are stored in many parts.
-    A batch reads only the parts that hold its keys. Restart the job after a new load.
+    A batch reads only the parts that hold its keys, and shuffles only the values that it may
+    revise. Restart the job after a new load.
     """
     figures = measured(revisions.where(has_complete_key() & ~F.col("withdrawn")))
     value, stored = F.col("value"), F.col("stored_value")
-    cores = fact.sparkSession.sparkContext.defaultParallelism
-    parts = min(max(cores, estimated_bytes(fact) // _BASELINE_PART_BYTES), _MOST_BASELINE_PARTS)
-    part = F.pmod(F.xxhash64("country_code", "indicator_code"), F.lit(parts)).alias("part")
+    part = _baseline_part(fact).alias("part")
     current = current_values(fact).select(*NATURAL_KEY, value.alias("stored_value"), part)
-    current = materialize(current.repartition("part"), "baseline", partition_by="part")
+    current = materialize(current, "baseline", partition_by="part")
 
     def write(batch: DataFrame, release: Release) -> None:
-        with cached(batch):
+        with cached(batch), scratch_scope(batch.sparkSession):
+            # A batch that stood on both sides of the join would miss its cache and be run again.
+            keys = materialize(batch.select(*NATURAL_KEY), "revised-keys")
             baseline = current.where(_is_touched(batch.select(part), "part"))
+            baseline = with_possible_match(baseline, keys, NATURAL_KEY, "may_change")
             alerts = (
-                lookup_join(batch, baseline, NATURAL_KEY)
+                lookup_join(batch, baseline.where("may_change"), NATURAL_KEY)
                 .where(F.abs(value - stored) > F.abs(stored) * min_move)
                 .select("revision_id", *NATURAL_KEY, stored, value)
                 .withColumn("pct_change", percent_change(value, stored))
@@ -237,6 +242,19 @@ def _write_averages(release: Release, cells: DataFrame, untouched: DataFrame | N
     release.write(_AVERAGES, averages)
 
 
+def _baseline_part(fact: DataFrame) -> Column:
+    """The part that holds a key's current value.
+
+    Parts subdivide the partitions of a shuffle by natural key, so the tasks that find the current
+    values write whole parts, one file each, without a further shuffle.
+    """
+    tasks = shuffle_partitions(fact.sparkSession)
+    wanted = min(max(1, estimated_bytes(fact) // _BASELINE_PART_BYTES), _MOST_BASELINE_PARTS)
+    # Equal years hash alike only if they are of one type.
+    key_hash = F.hash(*SERIES_KEY, F.col("year").try_cast("int"))
+    return F.pmod(key_hash, F.lit(tasks * math.ceil(wanted / tasks)))
+
+
 def _is_touched(batch: DataFrame, part: str) -> Column:
     """A filter for the parts, of a bounded number, that a batch has rows in. Scans can use it."""
     numbers = [str(number) for (number,) in batch.select(part).distinct().collect()]

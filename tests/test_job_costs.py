@@ -15,8 +15,8 @@ from indicator_mart import queries, schemas
 from indicator_mart.codes import MORTALITY
 from indicator_mart.operators import groups, joins, ordering, revisions, staging
 from indicator_mart.plans import load, marts
-from indicator_mart.session import SORT_LIMIT_SETTING
-from indicator_mart.sources import csv_files
+from indicator_mart.session import SORT_LIMIT_SETTING, shuffle_partitions
+from indicator_mart.sources import csv_files, scratch
 from indicator_mart.sources.default_lookups import default_lookups
 from indicator_mart.sources.releases import Target
 from indicator_mart.sources.tables import DataFolder
@@ -222,3 +222,37 @@ def test_a_small_batch_reads_and_rewrites_only_what_it_touches(plain, plans, tmp
     assert len(scans(plans, "stored_fact")) == 2
     assert Target(plain, target).current().read("cell_sums").count() < 640 / 16
     assert rows_of(streams.read_group_averages(plain, target)) == [("Low", 2024, 11.0, 640)]
+
+
+def test_alerts_shuffle_all_facts_once_and_join_only_revised_ones(
+    plain, unbroadcast, plans, tmp_path, target, monkeypatch
+):
+    joined = []
+
+    def counting_join(rows, lookup, *arguments):
+        joined.append(lookup.count())
+        return joins.lookup_join(rows, lookup, *arguments)
+
+    monkeypatch.setattr(streams, "lookup_join", counting_join)
+    facts = [(n, f"C{n}", MORTALITY, "_T", 2024, 10.0) for n in range(1000)]
+    log = [(n, SENT, SENT, False, f"C{n}", MORTALITY, "_T", 2024, 20.0) for n in range(950, 1010)]
+    tables = {"stored_fact": facts, "obs_revisions": log}
+    data = DataFolder(plain, awkward_data.write_folder(tmp_path, tables))
+    finish(running := streams.start_alerts(data.stream(schemas.REVISIONS), data.fact, target))
+    alerts = streams.read_alerts(plain, target)
+    assert_same_rows(alerts.select("revision_id"), [(n,) for n in range(950, 1000)])
+    assert [plan.count("Exchange") for plan in plans if "stored_fact" in plan] == [1]
+    assert joined == [50]
+    assert running.recentProgress[0].stateOperators[0].numRowsUpdated == len(log)
+
+
+def test_stored_values_get_more_parts_as_they_grow_and_one_file_in_each(
+    plain, tmp_path, target, monkeypatch
+):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path / "scratch"))
+    monkeypatch.setattr(streams, "_BASELINE_PART_BYTES", 1000)
+    facts = [(n, f"C{n % 50}", MORTALITY, "_T", 2000 + n // 50, 10.0) for n in range(1000)]
+    folder = awkward_data.write_folder(tmp_path / "data", {"stored_fact": facts})
+    queries.streams.stream_revision_alerts(plain, folder, target)
+    files = list(tmp_path.glob("scratch/baseline-*/rows/part=*/*.parquet"))
+    assert len({file.parent for file in files}) == len(files) > shuffle_partitions(plain)

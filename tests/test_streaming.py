@@ -1,10 +1,12 @@
 """Streams must end up with the batch result, whatever the batching, order and restarts."""
 
+import math
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from indicator_mart import queries, schemas
 from indicator_mart.queries import loads, streams
@@ -13,7 +15,7 @@ from indicator_mart.sources.tables import DataFolder
 from indicator_mart.streaming import feed, revisions
 from indicator_mart.streaming.runner import finish
 from tests import awkward_data
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 ARRIVING = ("raw_feed", "obs_revisions")
 PUBLISHING_RELEASES = [
@@ -122,3 +124,21 @@ def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path,
     assert revisions.read_latest_revisions(spark, target).first().revision_count == 1
     states = running.recentProgress[0].stateOperators
     assert sum(state.customMetrics.get("numDroppedDuplicateRows", 0) for state in states) == 2
+
+
+@pytest.mark.parametrize("year_type", ["int", "bigint"])
+def test_alerts_pass_over_null_keys_repeats_and_odd_values(spark, tmp_path, target, year_type):
+    sent = datetime(2025, 1, 1)
+    stored = [("A", 1.0), ("A", 10.0), ("A", None), ("A", math.inf), ("", 0.0), (None, 1.0)]
+    revised = [("A", 20.0), ("A", 12.5), ("A", None), ("", 1.0), (None, 9.0), ("NEW", 9.0)]
+    facts = [(n, code, "X", "_T", 2024, value) for n, (code, value) in enumerate(stored)]
+    log = [
+        (n, sent, sent, False, code, "X", "_T", 2024, value)
+        for n, (code, value) in enumerate(revised)
+    ]
+    tables = {"stored_fact": facts, "obs_revisions": log + log[::-1]}
+    data = DataFolder(spark, awkward_data.write_folder(tmp_path, tables))
+    fact = data.fact.withColumn("year", F.col("year").cast(year_type))
+    finish(revisions.start_alerts(data.stream(schemas.REVISIONS, 1), fact, target))
+    moves = revisions.read_alerts(spark, target).select("revision_id", "stored_value", "pct_change")
+    assert_same_rows(moves, [(0, 10.0, 100.0), (3, 0.0, None)])
