@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from indicator_mart.operators.joins import fits_broadcast, lookup_join, with_possible_match
 from indicator_mart.operators.ordering import with_neighbour, with_row_number
 from indicator_mart.schemas import FACT, FIGURES, NATURAL_KEY
+from indicator_mart.session import unsorted_partitioned_writes
 from indicator_mart.sources.scratch import materialize
 
 _COUNTRY_ATTRIBUTES = ("country_name", "region", "income_group")
@@ -39,7 +40,8 @@ def merge_revisions(fact: DataFrame, revisions: DataFrame) -> DataFrame:
 
     A winner replaces all stored rows of its key, with nothing if it is a withdrawal. While
     the winners are few enough to broadcast, the fact table is not shuffled. Otherwise only the
-    facts that may have a winner are, once.
+    facts that may have a winner are, once. Telling updates from inserts takes a pass over the
+    stored keys, which a reader is spared if it only asks whether a row was kept.
     """
     winners = materialize(winning_revisions(revisions), "winning-revisions")
     revised_keys = winners.select(*NATURAL_KEY, F.lit("updated").alias("change"))
@@ -47,15 +49,15 @@ def merge_revisions(fact: DataFrame, revisions: DataFrame) -> DataFrame:
     kept = marked.where("change IS NULL").withColumns(
         {"change": F.lit("kept"), "source_id": F.col("id")}
     )
-    replaced_keys = marked.where("change IS NOT NULL").select(revised_keys.columns).distinct()
+    replaced_keys = marked.where("change IS NOT NULL").select(*NATURAL_KEY).distinct()
     added = (
         winners.where("NOT withdrawn")
-        .join(replaced_keys, list(NATURAL_KEY), "left")
-        .fillna({"change": "inserted"})
+        .join(replaced_keys.withColumn("was_stored", F.lit(True)), list(NATURAL_KEY), "left")
+        .withColumn("change", F.when(F.col("was_stored"), "updated").otherwise("inserted"))
         .withColumnRenamed("revision_id", "source_id")
     )
     columns = ["change", "source_id", *NATURAL_KEY, *FIGURES]
-    return kept.select(*columns).union(materialize(added.select(*columns), "added-facts"))
+    return kept.select(*columns).union(added.select(*columns))
 
 
 def _marked(fact: DataFrame, revised_keys: DataFrame) -> DataFrame:
@@ -63,7 +65,8 @@ def _marked(fact: DataFrame, revised_keys: DataFrame) -> DataFrame:
     if fits_broadcast(revised_keys):
         return lookup_join(fact, revised_keys, NATURAL_KEY, "left")
     flagged = with_possible_match(fact, revised_keys, NATURAL_KEY, "_may_change")
-    flagged = materialize(flagged, "flagged-facts", compression="zstd")
+    with unsorted_partitioned_writes(fact.sparkSession, folders=2):
+        flagged = materialize(flagged, "flagged-facts", "_may_change", compression="zstd")
     joined = lookup_join(flagged.where("_may_change"), revised_keys, NATURAL_KEY, "left")
     untouched = flagged.where("NOT _may_change")
     marked = materialize(joined, "marked-facts").unionByName(untouched, allowMissingColumns=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from indicator_mart import queries, schemas
 from indicator_mart.codes import MORTALITY
 from indicator_mart.operators import groups, joins, ordering, revisions, staging
-from indicator_mart.plans import load, marts
+from indicator_mart.plans import load, maintenance, marts
 from indicator_mart.session import SORT_LIMIT_SETTING, shuffle_partitions
 from indicator_mart.sources import csv_files, scratch
 from indicator_mart.sources.default_lookups import default_lookups
@@ -74,6 +74,7 @@ def largest_share(rows) -> float:
         ("run_analysis_suite", "stored_fact", 3),
         ("orphan_audit", "stored_fact", 1),
         ("gap_row_pairs", "stored_fact", 1),
+        ("revise_warehouse", "stored_fact", 2),
     ],
 )
 def test_a_job_passes_over_its_large_table_few_times(plain, plans, small_dir, name, table, count):
@@ -103,6 +104,17 @@ def test_a_merge_too_large_to_broadcast_joins_only_revised_facts(unbroadcast, mo
     assert joined == [10]
 
 
+def test_a_merge_too_large_to_broadcast_reads_back_only_the_facts_it_needs(
+    plain, unbroadcast, plans, small_dir, target
+):
+    settings, data = plain.conf.getAll, DataFolder(plain, small_dir)
+    maintenance.revise_warehouse(data, data.revisions, target)
+    reads = scans(plans, "flagged-facts")
+    assert all(re.search(r"PartitionFilters: \[[^\]]*_may_change", scan) for scan in reads)
+    assert sum("NOT _may_change" in scan for scan in reads) == 1
+    assert plain.conf.getAll == settings
+
+
 def test_a_possible_match_is_found_whatever_the_width_of_the_key(spark):
     rows = spark.range(5000).select(F.col("id").cast("int"))
     flagged = joins.with_possible_match(rows, spark.range(0, 5000, 7), ["id"], "found")
@@ -174,6 +186,15 @@ def test_the_view_does_not_broadcast_its_copies_of_the_countries(plain, plans, t
     assert "SortMergeJoin" in plans[-1] and "Broadcast" not in plans[-1]
 
 
+@pytest.mark.parametrize("database", [None, "one_scan"])
+def test_the_view_scans_the_facts_once(own_session, small_dir, database):
+    views = marts.define_benchmark(DataFolder(own_session, small_dir), database)
+    rows = views.read(marts.BENCHMARK_VIEW)
+    assert rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[country_code#\d+, id#\d+L, value#\d+\]", plan)
+
+
 def test_crowded_values_fill_even_blocks_and_keep_exact_ranks(plain):
     values = [99 + n / 1e6 for n in random.Random(1).sample(range(2000), 2000)]
     rows = plain.createDataFrame([("all", value) for value in values], "team string, value double")

@@ -17,7 +17,7 @@ from indicator_mart.sources.scratch import materialize, materialize_outcome, scr
 from indicator_mart.sources.tables import DataFolder, Warehouse
 from tests import awkward_data
 from tests.building import feed_of, feed_row, observation, table_of
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -63,6 +63,37 @@ def test_a_view_stays_with_its_warehouse_until_a_full_refresh(spark, two_years,
     assert marts.stored_definition(refreshed.warehouse) is None
 
 
+def test_the_view_averages_null_keys_and_repeated_ids_but_names_no_null_country(spark, tmp_path):
+    rates = [(1, "A", 1.0), (1, "A", 1.0), (None, "", 9.0), (2, None, 5.0), (3, "A", None)]
+    stored = {
+        "stored_fact": [(n, code, MORTALITY, "_T", 2024, value) for n, code, value in rates],
+        "stored_country": [("A", "Alpha"), ("", "Blank"), (None, "Nowhere")],
+    }
+    data = DataFolder(spark.newSession(), awkward_data.write_folder(tmp_path, stored))
+    assert_same_rows(
+        marts.publish_benchmark(data).drop("status"),
+        [("Alpha", 1.0, 4.0), ("Alpha", 1.0, 4.0), ("Alpha", None, 4.0), ("Blank", 9.0, 4.0)],
+    )
+
+
+@pytest.mark.parametrize("session", ["own_session", "unbroadcast"])
+def test_revising_passes_over_null_keys_and_redeliveries(request, session, two_years, target):
+    spark = request.getfixturevalue(session)
+    sent = dict(issued_at=datetime(2025, 1, 1), received_at=datetime(2025, 1, 2), withdrawn=False)
+    revised = [("", 3), ("A", None), (None, 4)]
+    log = [observation(*figure, revision_id=n, **sent) for n, figure in enumerate(revised)] * 2
+    after = maintenance.revise_warehouse(two_years, table_of(spark, schemas.REVISIONS, log), target)
+    facts = after.fact.select("id", "country_code", "value")
+    assert_same_rows(facts, [(1, "A", 7.0), (3, "", 3.0), (4, "A", None)])
+
+
+def test_an_empty_warehouse_is_revised_without_a_broadcast(unbroadcast, empty_dir, target):
+    sent = dict(issued_at=datetime(2025, 1, 1), received_at=datetime(2025, 1, 2), withdrawn=False)
+    log = table_of(unbroadcast, schemas.REVISIONS, [observation("A", 8, **sent)])
+    after = maintenance.revise_warehouse(DataFolder(unbroadcast, empty_dir), log, target)
+    assert rows_of(after.fact.select("id", "value")) == [(1, 8.0)]
+
+
 def test_suites_for_two_years_in_one_session_each_publish_their_own_benchmarks(two_years, target):
     for year, rate in ((2024, 5.0), (2023, 7.0)):
         published = reports.run_suite(two_years, target, reports.SuiteSettings(snapshot_year=year))
