Keep one join store per partition in stream_sex_gap

Symptom: stream_sex_gap took 0.33 GB of disk and 40 CPU seconds for 3,661 revisions, and was stopped at the disk limit before it ended.
Evidence: The join opened and committed four RocksDB stores in each partition, however few rows it had. With the two deduplications that made 72 stores for 12 partitions.
Fix: A new stream on RocksDB uses the state format in which a join's four tables share one store. Sessions that name another store or format keep their choice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 698 -> 598 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2177 -> 1519 s, shuffle 2.26 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 718 -> 569 s, shuffle 0.39 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,14 +14,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from indicator_mart.session import SHUFFLE_PARTITIONS, is_single_machine
 from indicator_mart.sources.releases import Release, Target
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 # The state of the revision streams outgrows the heap.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# In this format, which only RocksDB supports, a join keeps one store per partition and not four.
+_ONE_STORE_PER_JOIN = {"spark.sql.streaming.join.stateFormatVersion": "3"}
+
 
 def append_to_table(rows: DataFrame, target: str, name: str, every: str | None) -> StreamingQuery:
     """Append to a Parquet table through Spark's file sink, whose log makes it exactly once."""
@@ -76,6 +80,8 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     in every batch, and Spark's default is 200 of them.
     """
     defaults = dict(_STATE_ON_DISK)
+    if spark.conf.get(_STATE_STORE, _ROCKSDB) == _ROCKSDB:
+        defaults |= _ONE_STORE_PER_JOIN
     if is_single_machine(spark):
         defaults[SHUFFLE_PARTITIONS] = spark.sparkContext.defaultParallelism
     unset = [name for name in defaults if spark.conf.get(name, None) is None]

@@ -223,6 +223,24 @@ def test_a_burst_is_paired_by_several_tasks_with_state_on_disk(plain, tmp_path,
     assert "rocksdbGetCount" in running.recentProgress[0].stateOperators[0].customMetrics
 
 
+@pytest.mark.parametrize("provider, stores", [(None, 1), ("HDFSBackedStateStoreProvider", 4)])
+def test_pairing_opens_as_few_stores_as_its_provider_allows(
+    own_session, tmp_path, target, provider, stores
+):
+    if provider:
+        name = f"org.apache.spark.sql.execution.streaming.state.{provider}"
+        own_session.conf.set("spark.sql.streaming.stateStore.providerClass", name)
+    settings = own_session.conf.getAll
+    pair = [(n, SENT, SENT, False, "A", "X", sex, 2024, 1.0) for n, sex in enumerate("MF")]
+    awkward_data.write_part(tmp_path, "obs_revisions", 0, pair)
+    stream = DataFolder(own_session, str(tmp_path)).stream(schemas.REVISIONS)
+    finish(running := streams.start_sex_gaps(stream, target))
+    assert streams.read_sex_gaps(own_session, target).count() == 1
+    join = running.recentProgress[0].stateOperators[0]
+    assert join.numStateStoreInstances == stores * join.numShufflePartitions
+    assert own_session.conf.getAll == settings
+
+
 def test_a_small_batch_reads_and_rewrites_only_what_it_touches(plain, plans, tmp_path, target):
     facts = [(n, f"C{n}", MORTALITY, "_T", 2024, 10.0) for n in range(640)]
     countries = [(f"C{n}", "Name", "Region", "Low") for n in range(640)]
