Store fewer copies of each revision in stream_sex_gap

Symptom: stream_sex_gap took 3,224 CPU seconds a GB, 28 of its 32 seconds in the stage of the join.
Evidence: The join stored each male revision for three hours and each female one for eight stripes: 804,920 rows of state for about 146,000 revisions.
Fix: Each revision is stored four times. Two-hour periods and a grid of four male by two female stripes still share a burst out eight ways. The state's key changes, so a stream begun by an earlier version needs a new target.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 698 -> 598 s, shuffle 0.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2177 -> 1519 s, shuffle 2.26 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 718 -> 569 s, shuffle 0.39 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,7 +38,8 @@ _MOST_BASELINE_PARTS = 65_536
 
 # Also part of the layout on disk, and of the state of a running stream.
 _SHARDS_PER_YEAR = 64
-_PAIRING_STRIPES = 8
+_MALE_STRIPES = 4
+_FEMALE_STRIPES = 2
 
 _SUMS = ("rows", "values", "sum")
 
@@ -147,24 +148,36 @@ def read_alerts(spark: SparkSession, target: str) -> DataFrame:
 def start_sex_gaps(revisions: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Append the gap of each male and female revision that were issued within an hour.
 
-    The hour of issue is part of the join key, so a revision meets only those of its own
-    and the neighbouring hours, however often its observation is revised. So is a stripe: a male
-    revision has one and a female one visits all, which shares out the pairs of a burst.
+    A two-hour period of issue is part of the join key, so a male revision meets only those of the
+    two periods within its reach, however often its observation is revised. So is a stripe for each
+    sex: a revision has one of its own sex and visits all of the other. That shares the pairs of
+    a burst out eight ways, for four copies of each revision in the join's state.
     """
     published = revisions.where(has_complete_key() & ~F.col("withdrawn"))
     figures = ("issued_at", "value")
 
-    def side(prefix: str, sex: str, hours: Column, stripes: Column) -> DataFrame:
+    def side(prefix: str, sex: str, **places: Column) -> DataFrame:
         own = (F.col(name).alias(f"{prefix}_{name}") for name in ("revision_id", *figures))
         distinct = _once(observations(published, sex=sex), *TOTAL_KEY, *figures)
-        return distinct.select(*TOTAL_KEY, hours.alias("hour"), stripes.alias("stripe"), *own)
+        return distinct.withColumns(places).select(*TOTAL_KEY, *places, *own)
 
     hour = F.unix_date(F.to_date("issued_at")) * 24 + F.hour("issued_at")
-    own_stripe = F.pmod(F.hash("revision_id"), F.lit(_PAIRING_STRIPES))
-    male = side("male", MALE, F.explode(F.sequence(hour - 1, hour + 1)), own_stripe)
-    female = side("female", FEMALE, hour, F.explode(F.lit(list(range(_PAIRING_STRIPES)))))
+    male = side(
+        "male",
+        MALE,
+        period=F.explode(F.array(F.floor((hour - 1) / 2), F.floor((hour + 1) / 2))),
+        male_stripe=_own_stripe(_MALE_STRIPES),
+        female_stripe=_every_stripe(_FEMALE_STRIPES),
+    )
+    female = side(
+        "female",
+        FEMALE,
+        period=F.floor(hour / 2),
+        male_stripe=_every_stripe(_MALE_STRIPES),
+        female_stripe=_own_stripe(_FEMALE_STRIPES),
+    )
     pairs = (
-        male.join(female, [*TOTAL_KEY, "hour", "stripe"])
+        male.join(female, [*TOTAL_KEY, "period", "male_stripe", "female_stripe"])
         .where(F.abs(F.col("male_issued_at") - F.col("female_issued_at")) <= _hours(1))
         .select("male_revision_id", "female_revision_id", *TOTAL_KEY, "male_value", "female_value")
         .withColumn("gap", F.col("male_value") - F.col("female_value"))
@@ -266,6 +279,14 @@ def _once(revisions: DataFrame, *columns: str) -> DataFrame:
     return first_deliveries(revisions.select("revision_id", *columns), "revision_id")
 
 
+def _own_stripe(stripes: int) -> Column:
+    return F.pmod(F.hash("revision_id"), F.lit(stripes))
+
+
+def _every_stripe(stripes: int) -> Column:
+    return F.explode(F.lit(list(range(stripes))))
+
+
 def _changes_up_to(folder: Target, batch: int) -> DataFrame:
     """The last snapshot at or before a batch, and the changes from there to that batch."""
     return folder.read_appended(_LATEST, range(batch - batch % SNAPSHOT_EVERY, batch + 1))

@@ -223,6 +223,16 @@ def test_a_burst_is_paired_by_several_tasks_with_state_on_disk(plain, tmp_path,
     assert "rocksdbGetCount" in running.recentProgress[0].stateOperators[0].customMetrics
 
 
+def test_pairing_keeps_four_copies_of_a_revision(plain, tmp_path, target):
+    moments = [SENT + timedelta(minutes=25 * n) for n in range(20)]
+    log = [(n, at, at, False, "A", "X", "MF"[n % 2], 2024, 1.0) for n, at in enumerate(moments)]
+    awkward_data.write_part(tmp_path, "obs_revisions", 0, log)
+    stream = DataFolder(plain, str(tmp_path)).stream(schemas.REVISIONS)
+    finish(running := streams.start_sex_gaps(stream, target))
+    assert streams.read_sex_gaps(plain, target).count() == 19
+    assert running.recentProgress[0].stateOperators[0].numRowsUpdated == 4 * len(log)
+
+
 @pytest.mark.parametrize("provider, stores", [(None, 1), ("HDFSBackedStateStoreProvider", 4)])
 def test_pairing_opens_as_few_stores_as_its_provider_allows(
     own_session, tmp_path, target, provider, stores

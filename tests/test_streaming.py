@@ -1,7 +1,8 @@
 """Streams must end up with the batch result, whatever the batching, order and restarts."""
 
 import math
-from datetime import datetime
+from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -142,3 +143,18 @@ def test_alerts_pass_over_null_keys_repeats_and_odd_values(spark, tmp_path, targ
     finish(revisions.start_alerts(data.stream(schemas.REVISIONS, 1), fact, target))
     moves = revisions.read_alerts(spark, target).select("revision_id", "stored_value", "pct_change")
     assert_same_rows(moves, [(0, 10.0, 100.0), (3, 0.0, None)])
+
+
+def test_pairs_reach_exactly_an_hour_and_pass_over_nulls_and_repeats(spark, tmp_path, target):
+    # Every half hour around the start of 1970, and a microsecond later.
+    steps = [timedelta(minutes=30 * n, microseconds=late) for n in range(-6, 7) for late in (0, 1)]
+    moments = [None, *(datetime(1970, 1, 1) + step for step in steps)]
+    cases = product(moments, ["A", "", None], "MF", [1.0, None])
+    log = [
+        (n, issued, datetime(2025, 1, 1), False, code, "X", sex, 2024, value)
+        for n, (issued, code, sex, value) in enumerate(cases)
+    ]
+    for part, arriving in enumerate([log[::3], log + log]):
+        awkward_data.write_part(tmp_path, "obs_revisions", part, arriving)
+        pairs = streams.stream_sex_gap(spark, str(tmp_path), target)
+    assert_matches_sql(pairs, str(tmp_path), streams.STREAM_SEX_GAP_SQL)
